@@ -32,6 +32,7 @@ def build_session(master: str = "local[*]", app_name: str = "strata",
     """A session with the settings the jobs expect; the web UI stays off."""
     builder = (SparkSession.builder.master(master).appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
     for key, value in {**REQUIRED_SQL_CONF, **RECOMMENDED_SQL_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
