@@ -172,7 +172,7 @@ class LayerJob:
             if name == self.gold_name:
                 return self.spark.read.parquet(self.path(name))
             for s in self.specs:
-                if quarantine_name(s) == name:
+                if quarantine_name(s) == name and s.quarantine_rules:
                     return read_layer(self.spark, self.path(name), self._schemas[s.table_name])
             raise
         if spec.layer == "raw":

@@ -257,8 +257,8 @@ SELECT '{n}' AS entity, CAST({k} AS VARCHAR) AS key_text, batch_id, id, timestam
                                            for n, t, k in _FEED_AUDIT_PARTS)
 
 FEED_REPLAY_AUDIT_SQL = " UNION ALL ".join(f"""
-SELECT '{n}' AS entity, batch_id, sum(copies) AS rows, count(*) AS distinct_rows,
-       sum(copies) - count(*) AS repeated
+SELECT '{n}' AS entity, batch_id, CAST(sum(copies) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(copies) - count(*) AS BIGINT) AS repeated
 FROM (SELECT *, count(*) AS copies FROM {t} GROUP BY ALL) GROUP BY batch_id"""
                                           for n, t, k in _FEED_AUDIT_PARTS)
 

@@ -13,12 +13,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from functools import reduce
+
 from strata.config import load_rules, load_specs
-from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS
+from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCT_FIXED_SCHEMA, PRODUCTS
 from strata.operators.joins import latest_per_key, star_join
+from strata.operators.audits import delay_seconds, infer_fields, repeated_ids
+from strata.operators.scd import ChangeFeed, scd_type2
 from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome, violation_counts
 from strata.plans.layers import LandingSource, LayerJob, entity_of_source
 from strata.session import new_workspace, prepare, read_table
+from strata.sources.landing import read_lines, typed_lines
+from strata.streaming.tables import path_exists
 
 SILVER = {"orders": "orders_silver", "customers": "customers_silver", "products": "products_silver"}
 BRONZE = {"orders": "orders_bronze", "customers": "customers_bronze", "products": "products_bronze"}
@@ -209,6 +215,16 @@ def config_layers_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read("gold_view")
 
 
+def customers_silver_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer version history built from silver customers, one landed line per state."""
+    job = layer_job(spark, tables_dir, "customers_silver_scd2")
+    job.refresh_with_upstream([SILVER["customers"]])
+    spec = ChangeFeed(keys=("customer_id",), sequence="timestamp",
+                      stored=("id", "customer_id", "customer_name", "email", "phone_number", "address"),
+                      tie_breakers=("id",), tracked=CUSTOMERS.tracked)
+    return scd_type2(job.read(SILVER["customers"]), spec)
+
+
 # -- configuration checks ------------------------------------------------------------------
 def quality_rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every configured rule checked against its target's resolved schema."""
@@ -234,4 +250,248 @@ def _sql_type(dt) -> str:
     return {"INTEGER": "INT", "LONG": "BIGINT"}.get(name, name)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["CUSTOMERS", "ORDERS", "PRODUCTS", "ENTITIES"]
+
+
+
+# -- landing audits ------------------------------------------------------------------------------
+def _typed_landing(spark, tables_dir):
+    for e in ENTITIES:
+        lines = read_lines(spark, tables_dir.rstrip("/"), f"{e.landing_table}.parquet")
+        yield e, typed_lines(lines, e.record_schema)
+
+
+def landing_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each landing folder's inferred JSON schema, saved beside its ingest progress.
+
+    The schema is inferred once from every landed line and stored under the raw
+    table's checkpoint folder, where later ingest runs can read it.
+    """
+    job = layer_job(spark, tables_dir, "landing_schema_inference")
+    parts = []
+    for e in ENTITIES:
+        lines = read_lines(spark, tables_dir.rstrip("/"), f"{e.landing_table}.parquet")
+        inferred = infer_fields(lines).select(F.lit(e.name).alias("entity"), "field", "data_type",
+                                              "lines_with_value")
+        target = f"{job.checkpoint(RAW[e.name])}/inferred_schema"
+        inferred.write.mode("overwrite").parquet(target)
+        parts.append(spark.read.parquet(target))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def products_fixed_schema_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed product line read with the declared schema (32-bit ids), misfits rescued."""
+    lines = read_lines(spark, tables_dir.rstrip("/"), f"{PRODUCTS.landing_table}.parquet")
+    typed = typed_lines(lines, PRODUCT_FIXED_SCHEMA, keep=("file_path", "line_no"))
+    return typed.drop("__is_object")
+
+
+def landing_rescued_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every landed line that cannot be stored cleanly, with its rescued fields or text."""
+    parts = []
+    for e, typed in _typed_landing(spark, tables_dir):
+        parts.append(typed.where(F.col("_rescued_data").isNotNull()).select(
+            F.lit(e.name).alias("entity"), "file_path", "line_no", "id",
+            F.when(F.col("__is_object"), "rescued").otherwise("unparsable").alias("reason"), "_rescued_data"))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def landing_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file: lines, unparsable lines, rescued lines and re-delivered record ids."""
+    parts = []
+    for e, typed in _typed_landing(spark, tables_dir):
+        flagged = repeated_ids(typed)
+        per_file = flagged.groupBy("file_path").agg(
+            F.min("landed_at").alias("landed_at"), F.count("*").alias("lines"),
+            F.count_if(~F.col("__is_object")).alias("unparsable_lines"),
+            F.count_if(F.col("__is_object") & F.col("_rescued_data").isNotNull()).alias("rescued_lines"),
+            F.count_if(F.col("__repeated")).alias("repeated_id_lines"))
+        parts.append(per_file.select(F.lit(e.name).alias("entity"), "file_path", "landed_at",
+                                     *[F.col(c).cast("bigint").alias(c) for c in
+                                       ("lines", "unparsable_lines", "rescued_lines", "repeated_id_lines")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def landing_late_records(spark: SparkSession, tables_dir: str, lateness_seconds: int = 3600) -> DataFrame:
+    """Landed lines whose own timestamp is more than ``lateness_seconds`` before landing."""
+    parts = []
+    for e, typed in _typed_landing(spark, tables_dir):
+        late = typed.where(F.col("timestamp").isNotNull()
+                           & (F.col("timestamp") < F.col("landed_at") - F.expr(f"INTERVAL {lateness_seconds} SECONDS")))
+        parts.append(late.select(F.lit(e.name).alias("entity"), "file_path", "line_no", "id", "timestamp",
+                                 "landed_at", delay_seconds("landed_at", "timestamp").alias("delay_seconds")))
+    return reduce(DataFrame.unionByName, parts)
+
+
+# -- reference SQL (DuckDB dialect) stating what the queries above return --------------------------
+_DUCK_ISO = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
+
+
+def _duck_value(x: str, t: str) -> str:
+    kind = f"json_type({x})"
+    s = f"({x} ->> '$')"
+    if t in ("BIGINT", "INT"):
+        cast = "BIGINT" if t == "BIGINT" else "INTEGER"
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST({s} AS {cast}) END"
+    if t == "DOUBLE":
+        return f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN TRY_CAST({s} AS DOUBLE) END"
+    if t == "STRING":
+        return f"CASE WHEN {kind} = 'VARCHAR' THEN {s} END"
+    if t == "TIMESTAMP":
+        return (f"CASE WHEN {kind} = 'VARCHAR' AND regexp_full_match({s}, '{_DUCK_ISO}') "
+                f"THEN TRY_CAST({s} AS TIMESTAMPTZ) END")
+    raise ValueError(t)
+
+
+def _typed_lines_sql(schema, table: str, keep: str = "file_path, line_no, landed_at") -> str:
+    cols = ",\n  ".join(f"{_duck_value(f'json_extract(j, {chr(39)}$.{n}{chr(39)})', t)} AS {n}" for n, t in schema)
+    misfit = " ".join(
+        f"WHEN '{n}' THEN NOT (json_type(json_extract(j, '$.\"' || k || '\"')) = 'NULL' OR "
+        f"({_duck_value(chr(106) + '_v', t)}) IS NOT NULL)".replace("j_v", "json_extract(j, '$.\"' || k || '\"')")
+        for n, t in schema)
+    return f"""(SELECT {keep}, j IS NOT NULL AS is_object,
+  {cols},
+  CASE WHEN j IS NULL THEN body ELSE (
+    SELECT nullif(CAST(json_group_object(k, json_extract(j, '$."' || k || '"')) AS VARCHAR), '{{}}')
+    FROM (SELECT unnest(json_keys(j)) AS k) WHERE CASE k {misfit} ELSE TRUE END) END AS _rescued_data
+FROM (SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(body AS JSON) END AS j
+      FROM {table}))"""
+
+
+def _raw_sql(e) -> str:
+    cols = ", ".join([n for n, _ in e.record_schema] + ["_rescued_data"])
+    return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY id "
+            f"ORDER BY landed_at, file_path, line_no) AS rn FROM {_typed_lines_sql(e.record_schema, e.landing_table)}) "
+            f"WHERE rn = 1")
+
+
+def _parts(ts: str = "timestamp") -> str:
+    utc = f"timezone('UTC', {ts})"
+    return (f"CAST(year({utc}) AS INTEGER) AS year, CAST(month({utc}) AS INTEGER) AS month, "
+            f"CAST(day({utc}) AS INTEGER) AS day, CAST(hour({utc}) AS INTEGER) AS hour")
+
+
+# The enabled silver rules, as configured: rows kept, and rows quarantined.
+_SILVER_KEEP = {
+    "orders": "order_id IS NOT NULL AND customer_id IS NOT NULL AND price >= 0 AND order_status = 'Completed'",
+    "customers": "customer_id IS NOT NULL AND address IS NOT NULL AND email IS NOT NULL",
+    "products": "product_id IS NOT NULL AND brand IS NOT NULL AND price >= 0",
+}
+_SILVER_QUARANTINE = {
+    "orders": "_rescued_data IS NOT NULL OR order_id IS NULL OR price IS NULL OR price < 0",
+    "customers": "_rescued_data IS NOT NULL OR customer_id IS NULL OR address IS NULL OR email IS NULL",
+    "products": "_rescued_data IS NOT NULL OR product_id IS NULL OR brand IS NULL OR price < 0",
+}
+_HOURLY = {"orders": True, "customers": True, "products": False}
+
+
+def _silver_select(entity: str) -> str:
+    return f"*, {_parts()}" if _HOURLY[entity] else "*"
+
+
+def _silver_sql(entity: str, quarantine_on: bool = False) -> str:
+    e = BY_NAME_ENTITY[entity]
+    keep = f"coalesce({_SILVER_KEEP[entity]}, false)"
+    if quarantine_on:
+        keep = f"NOT coalesce({_SILVER_QUARANTINE[entity]}, false) AND {keep}"
+    return f"SELECT {_silver_select(entity)} FROM ({_raw_sql(e)}) WHERE {keep}"
+
+
+def _quarantine_sql(entity: str) -> str:
+    e = BY_NAME_ENTITY[entity]
+    return (f"SELECT {_silver_select(entity)} FROM ({_raw_sql(e)}) "
+            f"WHERE coalesce({_SILVER_QUARANTINE[entity]}, false)")
+
+
+BY_NAME_ENTITY = {e.name: e for e in ENTITIES}
+
+ORDERS_RAW_INGEST_SQL = _raw_sql(ORDERS)
+CUSTOMERS_RAW_INGEST_SQL = _raw_sql(CUSTOMERS)
+PRODUCTS_RAW_INGEST_SQL = _raw_sql(PRODUCTS)
+ORDERS_BRONZE_SQL = ORDERS_RAW_INGEST_SQL
+CUSTOMERS_BRONZE_SQL = CUSTOMERS_RAW_INGEST_SQL
+PRODUCTS_BRONZE_SQL = PRODUCTS_RAW_INGEST_SQL
+ORDERS_SILVER_SQL = _silver_sql("orders")
+CUSTOMERS_SILVER_SQL = _silver_sql("customers")
+PRODUCTS_SILVER_SQL = _silver_sql("products")
+ORDERS_SILVER_QUARANTINE_ON_SQL = _silver_sql("orders", quarantine_on=True)
+ORDERS_QUARANTINE_SQL = _quarantine_sql("orders")
+CUSTOMERS_QUARANTINE_SQL = _quarantine_sql("customers")
+PRODUCTS_QUARANTINE_SQL = _quarantine_sql("products")
+
+ORDERS_RAW_DEDUP_24H_SQL = f"""
+SELECT id, order_id, customer_id, product_id, quantity, price, order_status, timestamp, _rescued_data FROM (
+  SELECT *, lag(landed_at) OVER (PARTITION BY id ORDER BY landed_at, file_path, line_no) AS prev
+  FROM {_typed_lines_sql(ORDERS.record_schema, ORDERS.landing_table)})
+WHERE prev IS NULL OR prev < landed_at - INTERVAL 24 HOUR"""
+
+GOLD_COMPLETED_ORDERS_SQL = f"""
+SELECT o.customer_id, c.customer_name, o.order_id, o.product_id, o.quantity, o.price, p.brand
+FROM ({ORDERS_SILVER_SQL}) o JOIN ({CUSTOMERS_SILVER_SQL}) c ON o.customer_id = c.customer_id
+     JOIN ({PRODUCTS_SILVER_SQL}) p ON o.product_id = p.product_id
+WHERE o.order_status <> 'Pending'"""
+CONFIG_LAYERS_FULL_RUN_SQL = GOLD_COMPLETED_ORDERS_SQL
+
+GOLD_COMPLETED_ORDERS_LATEST_DIMS_SQL = f"""
+WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
+             ORDER BY timestamp DESC NULLS LAST, id DESC) AS rn FROM ({CUSTOMERS_SILVER_SQL})
+             WHERE customer_id IS NOT NULL) WHERE rn = 1),
+     p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
+             ORDER BY timestamp DESC NULLS LAST, id DESC) AS rn FROM ({PRODUCTS_SILVER_SQL})
+             WHERE product_id IS NOT NULL) WHERE rn = 1)
+SELECT o.id, o.customer_id, c.customer_name, o.order_id, o.product_id, o.quantity, o.price, p.brand
+FROM ({ORDERS_SILVER_SQL}) o JOIN c ON o.customer_id = c.customer_id JOIN p ON o.product_id = p.product_id
+WHERE o.order_status <> 'Pending'"""
+
+SILVER_ROW_OUTCOMES_SQL = " UNION ALL ".join(f"""
+SELECT '{SILVER[n]}' AS table_name, o.outcome, CAST(count(r.outcome) AS BIGINT) AS rows
+FROM (SELECT unnest(['kept', 'quarantined', 'dropped']) AS outcome) o LEFT JOIN (
+  SELECT CASE WHEN coalesce({_SILVER_QUARANTINE[n]}, false) THEN 'quarantined'
+              WHEN coalesce({_SILVER_KEEP[n]}, false) THEN 'kept' ELSE 'dropped' END AS outcome
+  FROM ({_raw_sql(BY_NAME_ENTITY[n])})) r ON o.outcome = r.outcome GROUP BY o.outcome""" for n in SILVER)
+
+SILVER_PARTITION_INVENTORY_SQL = " UNION ALL ".join(
+    [f"""SELECT '{SILVER[n]}' AS table_name, year, month, day, hour, CAST(NULL AS VARCHAR) AS brand,
+       count(*) AS rows FROM ({_silver_sql(n)}) GROUP BY ALL""" for n in ("orders", "customers")]
+    + [f"""SELECT 'products_silver' AS table_name, CAST(NULL AS INTEGER) AS year, CAST(NULL AS INTEGER) AS month,
+       CAST(NULL AS INTEGER) AS day, CAST(NULL AS INTEGER) AS hour, nullif(brand, '') AS brand, count(*) AS rows
+       FROM ({_silver_sql('products')}) GROUP BY ALL"""])
+
+CUSTOMERS_SILVER_SCD2_SQL = f"""
+WITH s AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id, timestamp ORDER BY id DESC) AS rn
+           FROM ({CUSTOMERS_SILVER_SQL}) WHERE timestamp IS NOT NULL AND customer_id IS NOT NULL) WHERE rn = 1),
+f AS (SELECT *, CASE WHEN lag(timestamp) OVER w IS NULL
+                  OR row(customer_name, email, phone_number, address)
+                     IS DISTINCT FROM lag(row(customer_name, email, phone_number, address)) OVER w
+                THEN 1 ELSE 0 END AS opens
+      FROM s WINDOW w AS (PARTITION BY customer_id ORDER BY timestamp)),
+r AS (SELECT *, sum(opens) OVER (PARTITION BY customer_id ORDER BY timestamp ROWS UNBOUNDED PRECEDING) AS run FROM f),
+g AS (SELECT *, min(timestamp) OVER (PARTITION BY customer_id, run) AS valid_from,
+             row_number() OVER (PARTITION BY customer_id, run ORDER BY timestamp DESC) AS last_in_run FROM r)
+SELECT id, customer_id, customer_name, email, phone_number, address, valid_from,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY run) AS valid_to
+FROM g WHERE last_in_run = 1"""
+
+PRODUCTS_FIXED_SCHEMA_INGEST_SQL = (
+    "SELECT file_path, line_no, " + ", ".join(n for n, _ in PRODUCT_FIXED_SCHEMA)
+    + f", _rescued_data FROM {_typed_lines_sql(PRODUCT_FIXED_SCHEMA, PRODUCTS.landing_table, 'file_path, line_no')}")
+
+LANDING_RESCUED_FIELDS_SQL = " UNION ALL ".join(f"""
+SELECT '{e.name}' AS entity, file_path, line_no, id,
+       CASE WHEN is_object THEN 'rescued' ELSE 'unparsable' END AS reason, _rescued_data
+FROM {_typed_lines_sql(e.record_schema, e.landing_table)} WHERE _rescued_data IS NOT NULL""" for e in ENTITIES)
+
+LANDING_LATE_RECORDS_SQL = " UNION ALL ".join(f"""
+SELECT '{e.name}' AS entity, file_path, line_no, id, timestamp, landed_at,
+       CAST(floor(epoch_us(landed_at) / 1000000.0 - epoch_us(timestamp) / 1000000.0) AS BIGINT) AS delay_seconds
+FROM {_typed_lines_sql(e.record_schema, e.landing_table)}
+WHERE timestamp IS NOT NULL AND timestamp < landed_at - INTERVAL 1 HOUR""" for e in ENTITIES)
+
+LANDING_FILE_AUDIT_SQL = " UNION ALL ".join(f"""
+SELECT '{e.name}' AS entity, file_path, min(landed_at) AS landed_at, count(*) AS lines,
+       count(*) FILTER (WHERE NOT is_object) AS unparsable_lines,
+       count(*) FILTER (WHERE is_object AND _rescued_data IS NOT NULL) AS rescued_lines,
+       count(*) FILTER (WHERE id IS NOT NULL AND rn > 1) AS repeated_id_lines
+FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at, file_path, line_no) AS rn
+      FROM {_typed_lines_sql(e.record_schema, e.landing_table)}) GROUP BY file_path""" for e in ENTITIES)
+
+ORDERS_RAW_RESUME_AFTER_STOP_SQL = ORDERS_RAW_INGEST_SQL
