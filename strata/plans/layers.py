@@ -60,6 +60,8 @@ class LayerJob:
     write_quarantine: bool = False       # also write <entity>_quarantine tables
     exclude_quarantined: bool = False    # silver keeps only rows the quarantine rule does not match
     dedup_horizon_seconds: int | None = None
+    files_per_partition: int = 1         # writers per output partition value of a refresh
+    max_bytes_per_trigger: str | None = None   # bound on a micro-batch read from an upstream table
     gold_name: str = "gold_view"
     results: dict[str, RefreshResult] = field(default_factory=dict)
 
@@ -140,7 +142,8 @@ class LayerJob:
         self.results[name] = refresh_layer(
             self.spark, self.path(up.table_name), self._schemas[up.table_name], self.path(name),
             self.checkpoint(name), spec.select_columns, spec.rules, spec.partition_cols,
-            quarantine=quarantine_on, query_name=name)
+            quarantine=quarantine_on, query_name=name, files_per_partition=self.files_per_partition,
+            max_bytes_per_trigger=self.max_bytes_per_trigger)
         register_table(self.spark, self.namespace, name, self.path(name), comment=spec.comment,
                        properties=tags, partition_cols=spec.partition_cols)
         if self.write_quarantine and spec.quarantine_rules:

@@ -294,3 +294,4 @@ FROM o JOIN c ON o.customer_id = c.customer_id AND c.valid_from <= o.timestamp
        JOIN p ON o.product_id = p.product_id AND p.valid_from <= o.timestamp
                  AND (p.valid_to IS NULL OR o.timestamp < p.valid_to)
 WHERE o.order_status <> 'Pending'"""
+SCD_LAYERS_FULL_RUN_SQL = GOLD_CURRENT_ORDERS_SQL

@@ -495,3 +495,54 @@ FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY landed_at, file_path
       FROM {_typed_lines_sql(e.record_schema, e.landing_table)}) GROUP BY file_path""" for e in ENTITIES)
 
 ORDERS_RAW_RESUME_AFTER_STOP_SQL = ORDERS_RAW_INGEST_SQL
+
+# Enabled silver rules as (rule_id, target, name, action, predicate), as configured.
+_SILVER_RULES = [
+    (1, "orders_silver", "valid_order_id", "drop", "order_id IS NOT NULL"),
+    (2, "orders_silver", "valid_customer_id", "drop", "customer_id IS NOT NULL"),
+    (3, "orders_silver", "valid_price", "drop", "price >= 0"),
+    (4, "orders_silver", "valid_orders", "drop", "order_status = 'Completed'"),
+    (5, "orders_silver", "quarantine_rule", "quarantine", _SILVER_QUARANTINE["orders"]),
+    (6, "customers_silver", "valid_customer_id", "drop", "customer_id IS NOT NULL"),
+    (7, "customers_silver", "valid_address", "drop", "address IS NOT NULL"),
+    (8, "customers_silver", "valid_email", "drop", "email IS NOT NULL"),
+    (9, "customers_silver", "quarantine_rule", "quarantine", _SILVER_QUARANTINE["customers"]),
+    (10, "products_silver", "valid_product_id", "drop", "product_id IS NOT NULL"),
+    (11, "products_silver", "valid_brand", "drop", "brand IS NOT NULL"),
+    (12, "products_silver", "valid_price", "drop", "price >= 0"),
+    (13, "products_silver", "quarantine_rule", "quarantine", _SILVER_QUARANTINE["products"]),
+]
+
+SILVER_RULE_VIOLATIONS_SQL = " UNION ALL ".join(
+    f"SELECT CAST({i} AS INTEGER) AS rule_id, '{t}' AS target_table, '{n}' AS rule_name, '{a}' AS action, "
+    f"count(*) FILTER (WHERE {'NOT ' if a == 'drop' else ''}coalesce({p}, false)) AS rows "
+    f"FROM ({_raw_sql(BY_NAME_ENTITY[t.removesuffix('_silver')])})"
+    for i, t, n, a, p in _SILVER_RULES)
+
+LANDING_SCHEMA_INFERENCE_SQL = " UNION ALL ".join(f"""
+SELECT '{e.name}' AS entity, field,
+  CASE WHEN count(kind) = 0 THEN 'STRING'
+       WHEN count(*) FILTER (WHERE kind = 'integer') = count(kind) THEN 'BIGINT'
+       WHEN count(*) FILTER (WHERE kind IN ('integer', 'number')) = count(kind) THEN 'DOUBLE'
+       WHEN count(*) FILTER (WHERE kind = 'boolean') = count(kind) THEN 'BOOLEAN'
+       WHEN count(*) FILTER (WHERE kind = 'timestamp') = count(kind) THEN 'TIMESTAMP'
+       ELSE 'STRING' END AS data_type,
+  count(kind) AS lines_with_value
+FROM (
+  SELECT field, CASE
+      WHEN t = 'NULL' THEN NULL
+      WHEN t IN ('BIGINT', 'UBIGINT') AND TRY_CAST(v ->> '$' AS BIGINT) IS NOT NULL THEN 'integer'
+      WHEN t IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT') THEN 'number'
+      WHEN t = 'BOOLEAN' THEN 'boolean'
+      WHEN t = 'VARCHAR' AND regexp_full_match(v ->> '$',
+        '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}(:[0-9]{{2}}([.][0-9]{{1,9}})?)?(Z|[+-][0-9]{{2}}(:?[0-9]{{2}})?)$')
+        AND TRY_CAST(v ->> '$' AS TIMESTAMPTZ) IS NOT NULL THEN 'timestamp'
+      WHEN t = 'VARCHAR' THEN 'string'
+      ELSE 'other' END AS kind
+  FROM (SELECT field, json_extract(j, '$."' || field || '"') AS v,
+               json_type(json_extract(j, '$."' || field || '"')) AS t
+        FROM (SELECT j, unnest(json_keys(j)) AS field
+              FROM (SELECT CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT'
+                                THEN TRY_CAST(body AS JSON) END AS j FROM {e.landing_table})
+              WHERE j IS NOT NULL)))
+GROUP BY field""" for e in ENTITIES)

@@ -50,12 +50,40 @@ def quarantine_frame(df: DataFrame, select_columns: Sequence[str], rules: Sequen
     return project(df, select_columns).where(quarantine_match(rules))
 
 
-def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Incremental read of a stored table folder; only new committed files each refresh."""
-    df = spark.readStream.schema(schema).parquet(path)
+def stream_table(spark: SparkSession, path: str, schema: StructType,
+                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+    """Incremental read of a stored table folder; only new committed files each refresh.
+
+    ``max_bytes_per_trigger`` (for example ``"8g"``) splits a large backlog, such
+    as a first backfill, into several micro-batches of bounded size.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+    df = reader.parquet(path)
     return df.drop(RUN_COLUMN) if RUN_COLUMN in df.columns else df
 
 
+def cluster_for_partitions(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int = 1) -> DataFrame:
+    """Shuffle rows so each output partition is written by ``files_per_partition`` tasks.
+
+    Without it every task writes a file into every partition it sees (tasks x
+    partitions small files). The salt spreads one partition value over several
+    writers, so a hot hour or brand never lands on a single task; raise it with
+    the data volume per refresh.
+    """
+    if not partition_cols:
+        return df
+    # An explicit count: adaptive execution would otherwise coalesce a small
+    # refresh into one task that writes every partition's file in turn.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(c) for c in partition_cols]
+    if files_per_partition <= 1:
+        return df.repartition(n, *cols)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
+    return df.repartition(n, *cols, salt)
+
+
 def run_to_table(df: DataFrame, target: str, checkpoint: str, partition_cols: Sequence[str] = (),
                  query_name: str | None = None, metrics_name: str | None = None) -> RefreshResult:
     """Append a streaming frame to ``target`` with a triggered (``availableNow``) run."""
@@ -87,19 +115,20 @@ def run_to_table(df: DataFrame, target: str, checkpoint: str, partition_cols: Se
 def refresh_layer(spark: SparkSession, source_path: str, source_schema: StructType, target: str,
                   checkpoint: str, select_columns: Sequence[str], rules: Sequence[Rule] = (),
                   partition_cols: Sequence[str] = (), quarantine: bool = False,
-                  query_name: str | None = None) -> RefreshResult:
+                  query_name: str | None = None, files_per_partition: int = 1,
+                  max_bytes_per_trigger: str | None = None) -> RefreshResult:
     """Refresh one bronze or silver table from its upstream table folder.
 
     Per-rule violation counts of the refresh's input are published as observed
     metrics (named ``<query>_rules``) and returned summed over its batches.
     """
-    src = stream_table(spark, source_path, source_schema)
+    src = stream_table(spark, source_path, source_schema, max_bytes_per_trigger)
     metrics_name = f"{query_name or 'layer'}_rules"
     observed = observe_violations(project(src, select_columns), rules, metrics_name)
     out = observed
     if quarantine:
         out = out.where(~quarantine_match(rules))
-    out = apply_drop_rules(out, rules)
+    out = cluster_for_partitions(apply_drop_rules(out, rules), partition_cols, files_per_partition)
     return run_to_table(out, target, checkpoint, partition_cols, query_name, metrics_name)
 
 

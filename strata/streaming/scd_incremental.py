@@ -6,8 +6,7 @@ Each refresh (one micro-batch of the staged feed, via ``foreachBatch``):
 1. reduces the new rows to the valid ones and finds the buckets they touch;
 2. reads only those buckets of the stored state (partition pruning);
 3. recomputes them from stored state plus the new rows;
-4. cuts the lineage with ``checkpoint()`` (into ``spark.checkpoint.dir``) and
-   rewrites exactly those buckets with dynamic partition overwrite.
+4. rewrites exactly those buckets with dynamic partition overwrite.
 
 Recomputing from state plus input makes a refresh idempotent: a retried or
 replayed micro-batch yields the same buckets. Type 1 state is the target itself,
@@ -26,7 +25,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.operators.scd import DELETE, ChangeFeed, scd_type2, valid_changes
-from strata.session import state_root
 from strata.streaming.tables import read_parquet_or_none
 
 BUCKET = "__bucket"
@@ -41,7 +39,6 @@ class _BucketedTable:
                  source_schema: StructType):
         self.spark, self.spec, self.path, self.buckets = spark, spec, path, buckets
         self.source_schema = source_schema
-        state_root(spark)   # make sure checkpoint() has a folder
 
     def _empty(self, extra: dict[str, str]) -> DataFrame:
         fields = {f.name: f.dataType.simpleString() for f in self.source_schema.fields}
@@ -52,19 +49,27 @@ class _BucketedTable:
     def exists(self) -> bool:
         return read_parquet_or_none(self.spark, self.path) is not None
 
-    def _touched(self, rows: DataFrame) -> list[int]:
-        # At most ``buckets`` small integers reach the driver.
-        return sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+    def _stored(self, path: str, rows: DataFrame) -> DataFrame | None:
+        """Stored rows of the buckets that ``rows`` touch.
 
-    def _stored(self, path: str, touched: list[int]) -> DataFrame | None:
+        The touched bucket numbers (at most ``buckets`` values, a fixed bound) are
+        broadcast, so Spark prunes the stored partitions at run time and never
+        shuffles the stored side.
+        """
         df = read_parquet_or_none(self.spark, path)
         if df is None:
             return None
-        return df.where(F.col(BUCKET).isin(touched))
+        touched = F.broadcast(rows.select(BUCKET).distinct())
+        return df.join(touched, BUCKET, "left_semi")
 
     def _overwrite(self, df: DataFrame, path: str) -> None:
-        (df.checkpoint(eager=True).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+        """Replace exactly the buckets present in ``df`` (dynamic partition overwrite).
+
+        New files are staged and renamed into place at commit, after every task
+        has read its input, so reading the buckets being replaced is safe.
+        """
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BUCKET).parquet(path))
 
 
 class Type1Table(_BucketedTable):
@@ -78,10 +83,7 @@ class Type1Table(_BucketedTable):
         valid = valid_changes(changes, spec).withColumn(
             DELETE, F.coalesce(F.expr(spec.delete_when), F.lit(False)) if spec.delete_when else F.lit(False))
         rows = valid.select(*spec.keys, *self._payload()).withColumn(BUCKET, bucket_of(spec, self.buckets))
-        touched = self._touched(rows)
-        if not touched:
-            return
-        old = self._stored(self.path, touched)
+        old = self._stored(self.path, rows)
         both = rows if old is None else rows.unionByName(old)
         order = F.struct(*[F.col(c) for c in [spec.sequence, *spec.tie_breakers]])
         best = F.max_by(F.struct(*[F.col(c) for c in self._payload()]), order).alias("__w")
@@ -112,19 +114,17 @@ class Type2Table(_BucketedTable):
     def process(self, changes: DataFrame) -> None:
         spec = self.spec
         # Tie-breakers survive in the log so a later tie is decided the same way.
-        fresh_rows = (valid_changes(changes, spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
-                      .select(BUCKET, *spec.keys, spec.sequence,
-                              *_unique([*spec.values, *spec.tie_breakers])))
-        touched = self._touched(fresh_rows)
-        if not touched:
-            return
-        old = self._stored(self.log_path, touched)
-        both = fresh_rows if old is None else fresh_rows.unionByName(old)
-        log = _one_row_per_sequence(both, spec)
-        log = log.checkpoint(eager=True)
-        log.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(self.log_path)
-        history = scd_type2(log.drop(BUCKET), spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
-        self._overwrite(history, self.path)
+        fresh = (valid_changes(changes, spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
+                 .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers])))
+        old = self._stored(self.log_path, fresh)
+        both = fresh if old is None else fresh.unionByName(old)
+        log = _one_row_per_sequence(both, spec).persist()
+        try:
+            self._overwrite(log, self.log_path)
+            history = scd_type2(log.drop(BUCKET), spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
+            self._overwrite(history, self.path)
+        finally:
+            log.unpersist()
 
     def table(self) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.path)
