@@ -50,7 +50,8 @@ class ChangeFeed:
         return list(self.tracked) if self.tracked is not None else self.values
 
 
-def _delete_flag(spec: ChangeFeed) -> Column:
+def delete_flag(spec: ChangeFeed) -> Column:
+    """TRUE for rows the feed marks as deletes (never NULL)."""
     if spec.delete_when is None:
         return F.lit(False)
     return F.coalesce(F.expr(spec.delete_when), F.lit(False))
@@ -82,7 +83,7 @@ def scd_type1(feed: DataFrame, spec: ChangeFeed, keep_sequence: str | None = Non
 
     ``keep_sequence`` names an output column carrying the winner's sequence value.
     """
-    valid = valid_changes(feed, spec).withColumn(DELETE, _delete_flag(spec))
+    valid = valid_changes(feed, spec).withColumn(DELETE, delete_flag(spec))
     payload = spec.values + [DELETE] + ([spec.sequence] if keep_sequence else [])
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), _order(spec)).alias("__w")
     out = valid.groupBy(*spec.keys).agg(best).where(~F.col(f"__w.{DELETE}"))
@@ -98,7 +99,7 @@ def one_per_sequence(feed: DataFrame, spec: ChangeFeed) -> DataFrame:
     The feed is hash-partitioned by key once; this aggregation and every later
     step of type 2 reuse that partitioning.
     """
-    valid = valid_changes(feed, spec).withColumn(DELETE, _delete_flag(spec))
+    valid = valid_changes(feed, spec).withColumn(DELETE, delete_flag(spec))
     payload = spec.values + [DELETE]
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), _order(spec, with_sequence=False))
     return (valid.repartition(*spec.keys).groupBy(*spec.keys, spec.sequence).agg(best.alias("__w"))

@@ -19,12 +19,14 @@ holds.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
-from strata.operators.scd import DELETE, ChangeFeed, scd_type2, valid_changes
+from strata.operators.scd import DELETE, ChangeFeed, delete_flag, scd_type2, valid_changes
 from strata.streaming.tables import read_parquet_or_none
 
 BUCKET = "__bucket"
@@ -80,8 +82,7 @@ class Type1Table(_BucketedTable):
 
     def process(self, changes: DataFrame) -> None:
         spec = self.spec
-        valid = valid_changes(changes, spec).withColumn(
-            DELETE, F.coalesce(F.expr(spec.delete_when), F.lit(False)) if spec.delete_when else F.lit(False))
+        valid = valid_changes(changes, spec).withColumn(DELETE, delete_flag(spec))
         rows = valid.select(*spec.keys, *self._payload()).withColumn(BUCKET, bucket_of(spec, self.buckets))
         old = self._stored(self.path, rows)
         both = rows if old is None else rows.unionByName(old)
@@ -113,15 +114,18 @@ class Type2Table(_BucketedTable):
 
     def process(self, changes: DataFrame) -> None:
         spec = self.spec
-        # Tie-breakers survive in the log so a later tie is decided the same way.
+        # Tie-breakers survive in the log so a later tie is decided the same way,
+        # and the delete flag is evaluated once, on the row as delivered.
         fresh = (valid_changes(changes, spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
-                 .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers])))
+                 .withColumn(DELETE, delete_flag(spec))
+                 .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers]), DELETE))
         old = self._stored(self.log_path, fresh)
         both = fresh if old is None else fresh.unionByName(old)
         log = _one_row_per_sequence(both, spec).persist()
         try:
             self._overwrite(log, self.log_path)
-            history = scd_type2(log.drop(BUCKET), spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
+            logged = replace(spec, delete_when=DELETE)
+            history = scd_type2(log.drop(BUCKET), logged).withColumn(BUCKET, bucket_of(spec, self.buckets))
             self._overwrite(history, self.path)
         finally:
             log.unpersist()
