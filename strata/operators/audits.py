@@ -62,10 +62,13 @@ def repeated_ids(typed: DataFrame, key: str = "id", order=ARRIVAL_ORDER) -> Data
     is then compared with it after a join on the key.
     """
     arrival = F.struct(*[F.col(c) for c in order])
-    firsts = (typed.where(F.col(key).isNotNull()).groupBy(key)
-              .agg(F.min(arrival).alias("__first")))
-    joined = typed.join(firsts, key, "left")
-    return joined.withColumn("__repeated", F.coalesce(arrival > F.col("__first"), F.lit(False))).drop("__first")
+    keyed = typed.where(F.col(key).isNotNull())
+    firsts = keyed.groupBy(key).agg(F.min(arrival).alias("__first"))
+    flagged = (keyed.join(firsts, key, "inner")
+               .withColumn("__repeated", arrival > F.col("__first")).drop("__first"))
+    # Lines without a key are never repeats; they skip the join, so they are
+    # not all hashed to the one partition of the NULL key.
+    return flagged.unionByName(typed.where(F.col(key).isNull()).withColumn("__repeated", F.lit(False)))
 
 
 def delay_seconds(later: str, earlier: str):

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.operators.segmented import day_segment, split_lag
+
 
 def first_arrival(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per distinct ``keys`` value (NULL is a value): the row smallest in ``order``."""
@@ -50,9 +52,10 @@ def within_horizon(df: DataFrame, keys: Sequence[str], order: Sequence[str], tim
     ``earlier`` optionally supplies, per key, the latest ``time_col`` seen in
     earlier refreshes (columns: keys + ``__last_seen``); it is consulted for a
     key's first row here. Every row, kept or dropped, counts as an earlier row
-    for the ones after it.
+    for the ones after it. The previous row is found per (key, day) with a carry
+    across days, so a hot key (such as the NULL key) is spread over its days.
     """
-    prev = previous_in_order(df, keys, order, time_col, "__prev")
+    prev = split_lag(df, keys, order, time_col, "__prev", day_segment(time_col))
     if earlier is not None:
         e = earlier.alias("e")
         prev = prev.alias("p").join(e, null_safe_on(prev.alias("p"), e, keys), "left") \

@@ -13,7 +13,7 @@ def test_asof_lookup_matches_brute_force(spark):
     versions = [(1, "a", 5, 20), (1, "b", 20, 30), (1, "c", 35, None), (2, "z", 8, None)]
     ev = spark.createDataFrame(events, "eid INT, k INT, t INT")
     ve = spark.createDataFrame(versions, "k INT, v STRING, valid_from INT, valid_to INT")
-    got = rows(asof_lookup(ev, "k", "t", ve, "k", ["v"]))
+    got = rows(asof_lookup(ev, "k", "t", ve, "k", ["v"], segment=10))
     expected = []
     for eid, k, t in events:
         for vk, v, a, b in versions:
@@ -22,6 +22,27 @@ def test_asof_lookup_matches_brute_force(spark):
     assert got == sorted(expected, key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_asof_lookup_random_against_brute_force(spark, seed):
+    import random
+    rnd = random.Random(seed)
+    versions = []
+    for k in range(1, 4):
+        t = rnd.randint(0, 5)
+        while t < 60:
+            end = t + rnd.randint(1, 15)
+            gap = rnd.random() < 0.2
+            versions.append((k, f"v{k}-{t}", t, None if end >= 60 else end))
+            t = end + (rnd.randint(1, 5) if gap else 0)
+    events = [(i, rnd.choice([1, 2, 3, 4, None]), rnd.randint(0, 70)) for i in range(80)]
+    ev = spark.createDataFrame(events, "eid INT, k INT, t INT")
+    ve = spark.createDataFrame(versions, "k INT, v STRING, valid_from INT, valid_to INT")
+    got = rows(asof_lookup(ev, "k", "t", ve, "k", ["v"], segment=7))
+    expected = [(eid, k, t, v) for eid, k, t in events for vk, v, a, b in versions
+                if k is not None and vk == k and a <= t and (b is None or t < b)]
+    assert got == sorted(expected, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 @pytest.mark.parametrize("name", ["landing_rescued_fields", "landing_late_records", "landing_file_audit",
                                   "products_fixed_schema_ingest", "landing_schema_inference"])
 def test_landing_audits_match_reference_sql(spark, sf0001, name):
