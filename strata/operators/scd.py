@@ -93,24 +93,32 @@ def scd_type1(feed: DataFrame, spec: ChangeFeed, keep_sequence: str | None = Non
     return out.select(*cols)
 
 
-def one_per_sequence(feed: DataFrame, spec: ChangeFeed) -> DataFrame:
+def one_per_sequence(feed: DataFrame, spec: ChangeFeed, cluster: Sequence[str] = ()) -> DataFrame:
     """Valid rows reduced to one per key and sequence value (greater tie-breakers win).
 
-    The feed is hash-partitioned by key once; this aggregation and every later
-    step of type 2 reuse that partitioning.
+    The feed is hash-partitioned once by the key, and this aggregation and
+    every later step of type 2 reuse that partitioning. With ``cluster``
+    (columns that are a function of the key, such as a key bucket) the caller
+    has already partitioned the feed by them, and no shuffle is added here.
     """
     valid = valid_changes(feed, spec).withColumn(DELETE, delete_flag(spec))
     payload = spec.values + [DELETE]
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), _order(spec, with_sequence=False))
-    return (valid.repartition(*spec.keys).groupBy(*spec.keys, spec.sequence).agg(best.alias("__w"))
-            .select(*spec.keys, spec.sequence, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+    clustered = valid if cluster else valid.repartition(*spec.keys)
+    return (clustered.groupBy(*cluster, *spec.keys, spec.sequence).agg(best.alias("__w"))
+            .select(*cluster, *spec.keys, spec.sequence, *[F.col(f"__w.{c}").alias(c) for c in payload]))
 
 
 def scd_type2(feed: DataFrame, spec: ChangeFeed, valid_from: str = "valid_from",
-              valid_to: str = "valid_to") -> DataFrame:
-    """Every version per key with ``[valid_from, valid_to)`` intervals (NULL ``valid_to``: current)."""
-    rows = one_per_sequence(feed, spec)
-    w = Window.partitionBy(*spec.keys).orderBy(spec.sequence)
+              valid_to: str = "valid_to", cluster: Sequence[str] = ()) -> DataFrame:
+    """Every version per key with ``[valid_from, valid_to)`` intervals (NULL ``valid_to``: current).
+
+    ``cluster`` names columns that are a function of the key (for example a key
+    bucket); they are kept in the output and the single shuffle is on them.
+    """
+    rows = one_per_sequence(feed, spec, cluster)
+    part = [*cluster, *spec.keys]
+    w = Window.partitionBy(*part).orderBy(spec.sequence)
     tracked = F.struct(*[F.col(c) for c in spec.tracked_columns])
     prev_tracked = F.lag(tracked).over(w)
     prev_delete = F.lag(DELETE).over(w)
@@ -118,16 +126,17 @@ def scd_type2(feed: DataFrame, spec: ChangeFeed, valid_from: str = "valid_from",
     opens = (prev_delete.isNull() | (is_delete != prev_delete)
              | (~is_delete & ~tracked.eqNullSafe(prev_tracked)))
     flagged = rows.withColumn("__opens", opens.cast("int"))
-    running = Window.partitionBy(*spec.keys).orderBy(spec.sequence).rowsBetween(
+    running = Window.partitionBy(*part).orderBy(spec.sequence).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     runs = flagged.withColumn("__run", F.sum("__opens").over(running))
     last = F.max_by(F.struct(*[F.col(c) for c in spec.values]), F.col(spec.sequence))
-    versions = runs.groupBy(*spec.keys, "__run").agg(
+    versions = runs.groupBy(*part, "__run").agg(
         F.min(spec.sequence).alias(valid_from), last.alias("__last"), F.max(DELETE).alias(DELETE))
-    nxt = Window.partitionBy(*spec.keys).orderBy("__run")
+    nxt = Window.partitionBy(*part).orderBy("__run")
     closed = versions.withColumn(valid_to, F.lead(valid_from).over(nxt))
     return (closed.where(~F.col(DELETE))
-            .select(*[F.col(c) if c in spec.keys else F.col(f"__last.{c}").alias(c) for c in spec.stored],
+            .select(*cluster,
+                    *[F.col(c) if c in spec.keys else F.col(f"__last.{c}").alias(c) for c in spec.stored],
                     valid_from, valid_to))
 
 

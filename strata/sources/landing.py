@@ -38,10 +38,23 @@ def stream_lines(spark: SparkSession, folder: str, glob: str | None = None,
     return reader.parquet(folder)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input over every core when it arrives in fewer partitions.
+
+    JSON typing is CPU-bound; a landing file stored as one Parquet row group is a
+    single split, which would leave one task parsing every line. Large inputs
+    already have enough splits and are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def typed_lines(lines: DataFrame, schema: Sequence[tuple[str, str]],
                 keep: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
     """Arrival columns, typed record fields, ``_rescued_data`` and ``__is_object``."""
-    return type_records(lines, "body", schema, keep=keep)
+    return type_records(spread(lines), "body", schema, keep=keep)
 
 
 def typed_entity_lines(lines: DataFrame, entity: Entity) -> DataFrame:

@@ -88,7 +88,9 @@ class Type1Table(_BucketedTable):
         both = rows if old is None else rows.unionByName(old)
         order = F.struct(*[F.col(c) for c in [spec.sequence, *spec.tie_breakers]])
         best = F.max_by(F.struct(*[F.col(c) for c in self._payload()]), order).alias("__w")
-        merged = (both.groupBy(BUCKET, *spec.keys).agg(best)
+        # One shuffle by bucket serves the aggregation and the write: each bucket
+        # is then written by exactly one task (one file per bucket and refresh).
+        merged = (both.repartition(BUCKET).groupBy(BUCKET, *spec.keys).agg(best)
                   .select(BUCKET, *spec.keys, *[F.col(f"__w.{c}").alias(c) for c in self._payload()]))
         self._overwrite(merged, self.path)
 
@@ -121,11 +123,11 @@ class Type2Table(_BucketedTable):
                  .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers]), DELETE))
         old = self._stored(self.log_path, fresh)
         both = fresh if old is None else fresh.unionByName(old)
-        log = _one_row_per_sequence(both, spec).persist()
+        log = _one_row_per_sequence(both.repartition(BUCKET), spec).persist()
         try:
             self._overwrite(log, self.log_path)
             logged = replace(spec, delete_when=DELETE)
-            history = scd_type2(log.drop(BUCKET), logged).withColumn(BUCKET, bucket_of(spec, self.buckets))
+            history = scd_type2(log, logged, cluster=(BUCKET,))
             self._overwrite(history, self.path)
         finally:
             log.unpersist()
