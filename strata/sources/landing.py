@@ -59,3 +59,32 @@ def typed_lines(lines: DataFrame, schema: Sequence[tuple[str, str]],
 
 def typed_entity_lines(lines: DataFrame, entity: Entity) -> DataFrame:
     return typed_lines(lines, entity.record_schema)
+
+
+def stream_json_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Landed JSON files as landed lines: one row per line, read incrementally.
+
+    Drops are folders of part files, so the folder is searched recursively.
+    Each file is read whole and split into numbered lines; its modification
+    time is the time it landed.
+    """
+    reader = (spark.readStream.format("text").option("wholetext", "true")
+              .option("recursiveFileLookup", "true"))
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return _file_lines(reader.load(folder))
+
+
+def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch form of ``stream_json_files``."""
+    files = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(folder)
+    return _file_lines(files)
+
+
+def _file_lines(files: DataFrame) -> DataFrame:
+    from pyspark.sql import functions as F
+    lines = files.select(F.col("_metadata.file_path").alias("file_path"),
+                         F.col("_metadata.file_modification_time").alias("landed_at"),
+                         F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\n")).alias("pos", "body"))
+    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
+                        F.col("landed_at").cast("timestamp"), "body")
