@@ -95,10 +95,15 @@ def observe_violations(df: DataFrame, rules: Sequence[Rule], name: str) -> DataF
     exprs = []
     for r in enabled:
         hit = F.coalesce(F.expr(r.predicate), F.lit(False))
-        exprs.append(F.count_if(~hit if r.action == "drop" else hit).alias(r.rule_name + f"#{r.rule_id}"))
+        exprs.append(F.count_if(~hit if r.action == "drop" else hit).alias(metric_name(r)))
     return df.observe(name, *exprs)
 
 
+def metric_name(rule: Rule) -> str:
+    """Name of a rule's observed metric."""
+    return f"rule_{rule.rule_id}"
+
+
 def _q(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 

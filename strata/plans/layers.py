@@ -11,12 +11,13 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.config import TableSpec
 from strata.entities import ENTITIES, Entity
 from strata.operators.joins import star_join
-from strata.operators.quality import require_valid
+from strata.operators.quality import metric_name, require_valid
 from strata.sources.landing import stream_lines
 from strata.streaming.ingest import RawIngest
 from strata.streaming.refresh import (RefreshResult, output_schema, read_layer, refresh_layer,
@@ -146,6 +147,7 @@ class LayerJob:
             max_bytes_per_trigger=self.max_bytes_per_trigger)
         register_table(self.spark, self.namespace, name, self.path(name), comment=spec.comment,
                        properties=tags, partition_cols=spec.partition_cols)
+        self._publish_metrics(spec, self.results[name])
         if self.write_quarantine and spec.quarantine_rules:
             qname = quarantine_name(spec)
             self.results[qname] = refresh_quarantine(
@@ -155,6 +157,29 @@ class LayerJob:
                            comment=f"Rows of {up.table_name} set aside by the quarantine rule of {name}",
                            properties={"quality": "quarantine"})
 
+    def metrics_path(self) -> str:
+        return f"{self.workspace}/tables/quality_metrics"
+
+    def _publish_metrics(self, spec: TableSpec, result: RefreshResult) -> None:
+        """Store the rule counts observed in each micro-batch of a refresh (a few rows per batch)."""
+        by_name = {metric_name(r): r for r in spec.rules if r.enabled}
+        rows = [(spec.table_name, batch, r.rule_id, r.rule_name, r.action, int(values.get(m, 0)))
+                for batch, values in result.batch_metrics for m, r in by_name.items()]
+        if rows:
+            (self.spark.createDataFrame(rows, "table_name STRING, batch_id BIGINT, rule_id INT, rule_name STRING, "
+                                              "action STRING, rows BIGINT")
+             .write.mode("append").parquet(self.metrics_path()))
+
+    def quality_metrics(self) -> DataFrame:
+        """Violation counts per rule, accumulated over every refresh so far.
+
+        A micro-batch retried after its metrics were stored appears twice with
+        the same batch id; such repeats are counted once.
+        """
+        df = self.spark.read.parquet(self.metrics_path())
+        once = df.dropDuplicates(["table_name", "batch_id", "rule_id"])
+        return once.groupBy("rule_id", "table_name", "rule_name", "action").agg(F.sum("rows").alias("rows"))
+
     def refresh_gold(self) -> None:
         """Recompute the gold view from silver snapshots and overwrite it."""
         names = ("orders_silver", "customers_silver", "products_silver")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from strata.entities import BY_NAME, CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
+from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from strata.operators.asof import asof_lookup
 from strata.operators.joins import GOLD_COLUMNS
 from strata.operators.scd import as_of, feed_for, rejected_changes
@@ -202,8 +202,6 @@ def feed_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-__all__ = [n for n in dir() if not n.startswith("_")] + ["BY_NAME"]
-
 
 # -- reference SQL (DuckDB dialect) stating what the queries above return -------------------------
 def _scd1_sql(e: Entity, feed: str, delete_when: str | None = None) -> str:

@@ -10,21 +10,20 @@ partitioning, comments and rules.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from functools import reduce
-
 from strata.config import load_rules, load_specs
 from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCT_FIXED_SCHEMA, PRODUCTS
-from strata.operators.joins import latest_per_key, star_join
 from strata.operators.audits import delay_seconds, infer_fields, repeated_ids
+from strata.operators.joins import latest_per_key, star_join
+from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome
 from strata.operators.scd import ChangeFeed, scd_type2
-from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome, violation_counts
 from strata.plans.layers import LandingSource, LayerJob, entity_of_source
 from strata.session import new_workspace, prepare, read_table
 from strata.sources.landing import read_lines, typed_lines
-from strata.streaming.tables import path_exists
 
 SILVER = {"orders": "orders_silver", "customers": "customers_silver", "products": "products_silver"}
 BRONZE = {"orders": "orders_bronze", "customers": "customers_bronze", "products": "products_bronze"}
@@ -156,20 +155,16 @@ def silver_row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def silver_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per enabled rule, the bronze rows violating it (drop) or matching it (quarantine)."""
+    """Per enabled rule, the bronze rows violating it (drop) or matching it (quarantine).
+
+    The counts are the metrics each silver refresh publishes: observed on the
+    streaming input of the refresh, stored per micro-batch and summed.
+    """
     job = layer_job(spark, tables_dir, "silver_rule_violations")
-    job.refresh_with_upstream(list(BRONZE.values()))
-    parts = []
-    for entity, silver in SILVER.items():
-        spec = next(s for s in job.specs if s.table_name == silver)
-        bronze = job.read(BRONZE[entity]).selectExpr(*spec.select_columns)
-        parts.append(violation_counts(bronze, spec.rules))
-    other = [r for s in job.specs if s.table_name not in SILVER.values() for r in s.rules if r.enabled]
-    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    for r in other:
-        spec = next(s for s in job.specs if s.table_name.lower() == r.target_table.lower())
-        out = out.unionByName(violation_counts(job.read(spec.source if spec.layer != "raw" else spec.table_name), [r]))
-    return out
+    job.refresh_with_upstream(list(SILVER.values()))
+    m = job.quality_metrics()
+    return m.select("rule_id", F.col("table_name").alias("target_table"), "rule_name", "action",
+                    F.col("rows").cast("bigint"))
 
 
 def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:

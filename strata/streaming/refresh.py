@@ -25,7 +25,8 @@ from strata.streaming.tables import RUN_COLUMN
 class RefreshResult:
     rows_written: int = 0
     batches: int = 0
-    metrics: dict = field(default_factory=dict)
+    metrics: dict = field(default_factory=dict)             # summed over the refresh's micro-batches
+    batch_metrics: list = field(default_factory=list)       # (micro-batch id, {metric: value})
 
 
 def project(df: DataFrame, select_columns: Sequence[str]) -> DataFrame:
@@ -99,16 +100,22 @@ def run_to_table(df: DataFrame, target: str, checkpoint: str, partition_cols: Se
     if q.exception():
         raise q.exception()
     result = RefreshResult()
-    for p in q.recentProgress:
+    progress = q.recentProgress
+    limit = int(df.sparkSession.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
+    if len(progress) >= limit:
+        raise RuntimeError(f"{query_name}: more micro-batches than kept progress updates ({limit}); "
+                           "raise spark.sql.streaming.numRecentProgressUpdates to keep every metric")
+    for p in progress:
         result.batches += 1
         result.rows_written += int(p["numInputRows"] or 0)
         observed = p["observedMetrics"] or {}
         for name, row in observed.items():
             if metrics_name and name != metrics_name:
                 continue
-            values = row.asDict() if hasattr(row, "asDict") else dict(row)
+            values = {k: int(v or 0) for k, v in (row.asDict() if hasattr(row, "asDict") else dict(row)).items()}
+            result.batch_metrics.append((int(p["batchId"]), values))
             for k, v in values.items():
-                result.metrics[k] = result.metrics.get(k, 0) + int(v or 0)
+                result.metrics[k] = result.metrics.get(k, 0) + v
     return result
 
 

@@ -9,7 +9,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from strata.config import Rule, TableSpec
 from strata.operators.quality import InvalidRuleError, violation_counts
@@ -163,4 +162,11 @@ def test_enabled_invalid_rule_fails_before_running(spark, scratch):
                  {})
     with pytest.raises(InvalidRuleError, match="typo"):
         j.run()
-    assert F is not None
+
+
+def test_published_metrics_equal_a_single_pass(job):
+    spec = next(s for s in job.specs if s.table_name == "orders_silver")
+    bronze = job.read("orders_bronze").selectExpr(*spec.select_columns)
+    single = {r.rule_id: r.rows for r in violation_counts(bronze, spec.rules).collect()}
+    published = {r.rule_id: r.rows for r in job.quality_metrics().where("table_name = 'orders_silver'").collect()}
+    assert published == single

@@ -5,7 +5,6 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from strata.operators.scd import ChangeFeed, rejected_changes, scd_type1, scd_type2
 from tests.helpers import rows
@@ -143,4 +142,3 @@ def test_type2_plans_one_shuffle_and_no_python(spark):
     plan = scd_type2(feed(spark), SPEC)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None
