@@ -18,11 +18,12 @@ from strata.config import TableSpec
 from strata.entities import ENTITIES, Entity
 from strata.operators.joins import star_join
 from strata.operators.quality import metric_name, require_valid
-from strata.sources.landing import stream_lines
+from strata.operators.audits import infer_fields
+from strata.sources.landing import read_lines, stream_lines
 from strata.streaming.ingest import RawIngest
 from strata.streaming.refresh import (RefreshResult, output_schema, read_layer, refresh_layer,
                                       refresh_quarantine)
-from strata.streaming.tables import read_stored, register_table
+from strata.streaming.tables import path_exists, read_stored, register_table
 
 
 @dataclass(frozen=True)
@@ -37,6 +38,13 @@ def raw_schema(entity: Entity) -> StructType:
     return StructType.fromDDL(ddl)
 
 
+def load_record_schema(spark: SparkSession, path: str) -> tuple[tuple[str, str], ...]:
+    """A stored inferred schema as (field, SQL type) pairs, ``id`` first, then by name."""
+    rows = spark.read.parquet(path).select("field", "data_type").collect()
+    fields = sorted(((r.field, r.data_type) for r in rows), key=lambda f: (f[0] != "id", f[0]))
+    return tuple(fields)
+
+
 def entity_of_source(source: str) -> Entity:
     leaf = source.rstrip("/").rsplit("/", 1)[-1].lower()
     for e in ENTITIES:
@@ -61,6 +69,7 @@ class LayerJob:
     write_quarantine: bool = False       # also write <entity>_quarantine tables
     exclude_quarantined: bool = False    # silver keeps only rows the quarantine rule does not match
     dedup_horizon_seconds: int | None = None
+    infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
     files_per_partition: int = 1         # writers per output partition value of a refresh
     max_bytes_per_trigger: str | None = None   # bound on a micro-batch read from an upstream table
     gold_name: str = "gold_view"
@@ -68,13 +77,30 @@ class LayerJob:
 
     def __post_init__(self):
         self._schemas: dict[str, StructType] = {}
+        self._record_schemas: dict[str, tuple[tuple[str, str], ...]] = {}
         for spec in self.specs:
             if spec.layer == "raw":
-                self._schemas[spec.table_name] = raw_schema(entity_of_source(spec.source))
+                record = self._record_schema(spec)
+                self._record_schemas[spec.table_name] = record
+                self._schemas[spec.table_name] = StructType.fromDDL(
+                    ", ".join(f"`{n}` {t}" for n, t in record) + ", _rescued_data STRING")
             else:
                 up = self._schemas[self._spec(spec.source).table_name]
                 self._schemas[spec.table_name] = output_schema(self.spark, up, spec.select_columns)
 
+    def inferred_schema_path(self, raw_table: str) -> str:
+        return f"{self.checkpoint(raw_table)}/inferred_schema"
+
+    def _record_schema(self, spec: TableSpec) -> tuple[tuple[str, str], ...]:
+        """The declared record schema, or the inferred one kept beside the ingest progress."""
+        if not self.infer_schemas:
+            return entity_of_source(spec.source).record_schema
+        path = self.inferred_schema_path(spec.table_name)
+        if not path_exists(self.spark, path) and spec.source in self.landing:
+            src = self.landing[spec.source]
+            infer_fields(read_lines(self.spark, src.folder, src.glob)).write.mode("overwrite").parquet(path)
+        return load_record_schema(self.spark, path)
+
     # -- names and places --------------------------------------------------------------
     def _spec(self, name: str) -> TableSpec:
         for s in self.specs:
@@ -132,7 +158,7 @@ class LayerJob:
         tags = {"quality": spec.layer}
         if spec.layer == "raw":
             src = self.landing[spec.source]
-            ingest = RawIngest(self.spark, entity_of_source(spec.source).record_schema, self.path(name),
+            ingest = RawIngest(self.spark, self._record_schemas[name], self.path(name),
                                self.checkpoint(name), spec.dedup_keys or ("id",), self.dedup_horizon_seconds)
             ingest.refresh(stream_lines(self.spark, src.folder, src.glob), query_name=name)
             register_table(self.spark, self.namespace, name, self.path(name), comment=spec.comment,

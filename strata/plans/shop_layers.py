@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strata.config import load_rules, load_specs
 from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCT_FIXED_SCHEMA, PRODUCTS
-from strata.operators.audits import delay_seconds, infer_fields, repeated_ids
+from strata.operators.audits import delay_seconds, repeated_ids
 from strata.operators.joins import latest_per_key, star_join
 from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome
 from strata.operators.scd import ChangeFeed, scd_type2
@@ -259,17 +259,14 @@ def landing_schema_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landing folder's inferred JSON schema, saved beside its ingest progress.
 
     The schema is inferred once from every landed line and stored under the raw
-    table's checkpoint folder, where later ingest runs can read it.
+    table's checkpoint folder; a layer job built with ``infer_schemas=True``
+    types its raw tables with it on every later run.
     """
-    job = layer_job(spark, tables_dir, "landing_schema_inference")
+    job = layer_job(spark, tables_dir, "landing_schema_inference", infer_schemas=True)
     parts = []
     for e in ENTITIES:
-        lines = read_lines(spark, tables_dir.rstrip("/"), f"{e.landing_table}.parquet")
-        inferred = infer_fields(lines).select(F.lit(e.name).alias("entity"), "field", "data_type",
-                                              "lines_with_value")
-        target = f"{job.checkpoint(RAW[e.name])}/inferred_schema"
-        inferred.write.mode("overwrite").parquet(target)
-        parts.append(spark.read.parquet(target))
+        stored = spark.read.parquet(job.inferred_schema_path(RAW[e.name]))
+        parts.append(stored.select(F.lit(e.name).alias("entity"), "field", "data_type", "lines_with_value"))
     return reduce(DataFrame.unionByName, parts)
 
 

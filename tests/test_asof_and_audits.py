@@ -68,3 +68,17 @@ def test_gold_join_filters_reach_the_scan_and_stay_in_the_jvm(spark, sf0001):
     plan = star_join(o, c, p)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_status), Not(EqualTo(order_status,Pending))" in plan
     assert "EvalPython" not in plan
+
+
+def test_inferred_schema_is_stored_and_types_the_raw_table(spark, sf0001):
+    from strata.plans.shop_layers import RAW, layer_job
+    job = layer_job(spark, sf0001, "inferred", infer_schemas=True)
+    schema = dict(job._record_schemas[RAW["orders"]])
+    assert schema["id"] == "BIGINT" and schema["price"] == "STRING" and schema["timestamp"] == "TIMESTAMP"
+    job.refresh_with_upstream([RAW["orders"]])
+    raw = job.read(RAW["orders"])
+    assert "coupon" in raw.columns and raw.schema["quantity"].dataType.simpleString() == "string"
+    # A later run of the job finds the stored schema; it needs no landing folder to infer it again.
+    from strata.plans.layers import LayerJob
+    later = LayerJob(spark, job.specs, job.workspace, {}, infer_schemas=True)
+    assert later._record_schemas[RAW["orders"]] == job._record_schemas[RAW["orders"]]
