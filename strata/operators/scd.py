@@ -22,12 +22,14 @@ the key partitioning.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from strata.operators.segmented import split_lag, split_lead, split_running_sum
+
 DELETE = "__is_delete"
 
 
@@ -40,6 +42,7 @@ class ChangeFeed:
     tie_breakers: tuple[str, ...] = ()       # greater wins when sequences tie
     tracked: tuple[str, ...] | None = None   # None: every stored non-key column
     delete_when: str | None = None           # SQL predicate marking a delete
+    segment: str | None = None               # split each key's history by this time unit (hot keys)
 
     @property
     def values(self) -> list[str]:
@@ -115,7 +118,10 @@ def scd_type2(feed: DataFrame, spec: ChangeFeed, valid_from: str = "valid_from",
 
     ``cluster`` names columns that are a function of the key (for example a key
     bucket); they are kept in the output and the single shuffle is on them.
+    With ``spec.segment`` set, the plan in ``_scd_type2_segmented`` is used.
     """
+    if spec.segment:
+        return _scd_type2_segmented(feed, spec, valid_from, valid_to, cluster)
     rows = one_per_sequence(feed, spec, cluster)
     part = [*cluster, *spec.keys]
     w = Window.partitionBy(*part).orderBy(spec.sequence)
@@ -153,3 +159,56 @@ def feed_for(entity, delete_when: str | None = None, tracked: Sequence[str] | No
                       tie_breakers=("batch_id", "id"),
                       tracked=tuple(tracked) if tracked is not None else tuple(entity.tracked),
                       delete_when=delete_when)
+
+
+def _scd_type2_segmented(feed: DataFrame, spec: ChangeFeed, valid_from: str, valid_to: str,
+                         cluster: Sequence[str]) -> DataFrame:
+    """Type 2 for feeds where one key may hold a large share of all rows.
+
+    Every per-key sequential step (previous row, run numbering, next version's
+    start) runs per (key, segment of the sequence) and carries its one value
+    across segment boundaries from a per-(key, segment) aggregate, so no task
+    receives more than one segment of one key. The result equals ``scd_type2``.
+    """
+    keys = [*cluster, *spec.keys]
+    valid = valid_changes(feed, spec).withColumn(DELETE, delete_flag(spec))
+    payload = spec.values + [DELETE]
+    best = F.max_by(F.struct(*[F.col(c) for c in payload]), _order(spec, with_sequence=False))
+    rows = (valid.groupBy(*keys, spec.sequence).agg(best.alias("__w"))
+            .select(*keys, spec.sequence, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+    seg = F.date_trunc(spec.segment, F.col(spec.sequence))
+    state = F.struct(F.struct(*[F.col(c) for c in spec.tracked_columns]).alias("t"), F.col(DELETE).alias("d"))
+    rows = split_lag(rows.withColumn("__state", state), keys, [spec.sequence], "__state", "__prev", seg)
+    is_delete = F.col(DELETE)
+    opens = (F.col("__prev").isNull() | (is_delete != F.col("__prev.d"))
+             | (~is_delete & ~F.col("__state.t").eqNullSafe(F.col("__prev.t"))))
+    rows = rows.withColumn("__opens", opens.cast("int")).drop("__state", "__prev")
+    rows = split_running_sum(rows, keys, [spec.sequence], "__opens", "__run", seg)
+    last = F.max_by(F.struct(*[F.col(c) for c in spec.values]), F.col(spec.sequence))
+    versions = rows.groupBy(*keys, "__run").agg(
+        F.min(spec.sequence).alias(valid_from), last.alias("__last"), F.max(DELETE).alias(DELETE))
+    closed = split_lead(versions, keys, ["__run"], valid_from, valid_to, F.date_trunc(spec.segment, F.col(valid_from)))
+    return (closed.where(~F.col(DELETE))
+            .select(*cluster,
+                    *[F.col(c) if c in spec.keys else F.col(f"__last.{c}").alias(c) for c in spec.stored],
+                    valid_from, valid_to))
+
+
+# Rows of one key that a single task sorts and scans comfortably; above it the
+# key's history is split by day.
+HOT_KEY_ROWS = 5_000_000
+
+
+def split_hot_keys(feed: DataFrame, spec: ChangeFeed, max_rows_per_key: int = HOT_KEY_ROWS,
+                   unit: str = "DAY") -> ChangeFeed:
+    """``spec``, with ``segment`` set when some key holds more than ``max_rows_per_key`` rows.
+
+    One aggregation (pre-aggregated on every task) measures the largest key;
+    only its count reaches the driver. Sequences that are not timestamps or
+    dates are never split.
+    """
+    if spec.segment or feed.schema[spec.sequence].dataType.typeName() not in ("timestamp", "timestamp_ntz", "date"):
+        return spec
+    largest = (valid_changes(feed, spec).groupBy(*spec.keys).count()
+               .agg(F.max("count")).first()[0]) or 0
+    return replace(spec, segment=unit) if largest > max_rows_per_key else spec

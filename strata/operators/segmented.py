@@ -41,12 +41,43 @@ def split_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str
     """
     d = df.withColumn(SEG, segment)
     w = Window.partitionBy(*keys, SEG).orderBy(*order)
-    d = d.withColumn("__lag", F.lag(col).over(w)).withColumn("__first", F.row_number().over(w) == 1)
-    last = d.groupBy(*keys, SEG).agg(F.max_by(F.col(col), F.struct(*[F.col(c) for c in order])).alias("__last"))
-    carry = (last.withColumn("__carry", F.lag("__last").over(Window.partitionBy(*keys).orderBy(SEG)))
-             .drop("__last"))
+    d = d.withColumn("__seg_lag", F.lag(col).over(w)).withColumn("__seg_is_first", F.row_number().over(w) == 1)
+    last = d.groupBy(*keys, SEG).agg(F.max_by(F.col(col), F.struct(*[F.col(c) for c in order])).alias("__seg_last"))
+    carry = (last.withColumn("__seg_carry", F.lag("__seg_last").over(Window.partitionBy(*keys).orderBy(SEG)))
+             .drop("__seg_last"))
     a, b = d.alias("a"), carry.alias("b")
     joined = a.join(b, _on(a, b, keys, [SEG]), "left").select(
-        "a.*", F.col("b.__carry").alias("__carry"))
-    return (joined.withColumn(name, F.when(F.col("__first"), F.col("__carry")).otherwise(F.col("__lag")))
-            .drop("__lag", "__first", "__carry", SEG))
+        "a.*", F.col("b.__seg_carry").alias("__seg_carry"))
+    return (joined.withColumn(name, F.when(F.col("__seg_is_first"), F.col("__seg_carry")).otherwise(F.col("__seg_lag")))
+            .drop("__seg_lag", "__seg_is_first", "__seg_carry", SEG))
+
+
+def split_lead(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, name: str,
+               segment: Column) -> DataFrame:
+    """Add ``name`` = ``lead(col)`` over rows of the same ``keys`` ordered by ``order``, split by ``segment``."""
+    d = df.withColumn(SEG, segment)
+    w = Window.partitionBy(*keys, SEG).orderBy(*order)
+    d = (d.withColumn("__seg_lead", F.lead(col).over(w))
+         .withColumn("__seg_is_last", F.row_number().over(Window.partitionBy(*keys, SEG).orderBy(
+             *[F.col(c).desc() for c in order])) == 1))
+    first = d.groupBy(*keys, SEG).agg(F.min_by(F.col(col), F.struct(*[F.col(c) for c in order])).alias("__seg_first"))
+    nxt = (first.withColumn("__seg_next", F.lead("__seg_first").over(Window.partitionBy(*keys).orderBy(SEG)))
+           .drop("__seg_first"))
+    a, b = d.alias("a"), nxt.alias("b")
+    joined = a.join(b, _on(a, b, keys, [SEG]), "left").select("a.*", F.col("b.__seg_next").alias("__seg_next"))
+    return (joined.withColumn(name, F.when(F.col("__seg_is_last"), F.col("__seg_next")).otherwise(F.col("__seg_lead")))
+            .drop("__seg_lead", "__seg_is_last", "__seg_next", SEG))
+
+
+def split_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, name: str,
+                      segment: Column) -> DataFrame:
+    """Add ``name`` = running sum of ``col`` over rows of the same ``keys`` in ``order``, split by ``segment``."""
+    d = df.withColumn(SEG, segment)
+    w = Window.partitionBy(*keys, SEG).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    d = d.withColumn("__seg_local", F.sum(col).over(w))
+    totals = d.groupBy(*keys, SEG).agg(F.sum(col).alias("__seg_total"))
+    before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.withColumn("__seg_offset", F.coalesce(F.sum("__seg_total").over(before), F.lit(0))).drop("__seg_total")
+    a, b = d.alias("a"), offsets.alias("b")
+    joined = a.join(b, _on(a, b, keys, [SEG]), "left").select("a.*", F.col("b.__seg_offset").alias("__seg_offset"))
+    return joined.withColumn(name, F.col("__seg_local") + F.col("__seg_offset")).drop("__seg_local", "__seg_offset", SEG)

@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
-from strata.operators.scd import DELETE, ChangeFeed, delete_flag, scd_type2, valid_changes
+from strata.operators.scd import (DELETE, HOT_KEY_ROWS, ChangeFeed, delete_flag, scd_type2,
+                                  split_hot_keys, valid_changes)
 from strata.streaming.tables import read_parquet_or_none
 
 BUCKET = "__bucket"
@@ -110,9 +111,10 @@ class Type2Table(_BucketedTable):
     """Version history per key, recomputed for the touched buckets from a sequenced log."""
 
     def __init__(self, spark: SparkSession, spec: ChangeFeed, path: str, buckets: int,
-                 source_schema: StructType):
+                 source_schema: StructType, max_rows_per_key: int = HOT_KEY_ROWS):
         super().__init__(spark, spec, path, buckets, source_schema)
         self.log_path = f"{path}__log"
+        self.max_rows_per_key = max_rows_per_key
 
     def process(self, changes: DataFrame) -> None:
         spec = self.spec
@@ -126,7 +128,7 @@ class Type2Table(_BucketedTable):
         log = _one_row_per_sequence(both.repartition(BUCKET), spec).persist()
         try:
             self._overwrite(log, self.log_path)
-            logged = replace(spec, delete_when=DELETE)
+            logged = split_hot_keys(log, replace(spec, delete_when=DELETE), self.max_rows_per_key)
             history = scd_type2(log, logged, cluster=(BUCKET,))
             self._overwrite(history, self.path)
         finally:
