@@ -174,7 +174,7 @@ def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFram
     parts = []
     for silver in SILVER.values():
         spec = next(s for s in job.specs if s.table_name == silver)
-        df = spark.read.parquet(job.path(silver))   # partition values as stored
+        df = job.read(silver)   # partition values typed as declared, never re-inferred
         cols = {c: (F.col(c).cast("int") if c in spec.partition_cols else F.lit(None).cast("int"))
                 for c in ("year", "month", "day", "hour")}
         brand = F.col("brand").cast("string") if "brand" in spec.partition_cols else F.lit(None).cast("string")
