@@ -194,15 +194,23 @@ def feed_replay_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed rows the SCD tables reject: NULL key or NULL sequence timestamp."""
+    """Feed rows the SCD refreshes reject (NULL key or NULL sequence timestamp).
+
+    The rows are the ones each SCD refresh writes to its side table while it
+    maintains the type 1 tables.
+    """
+    job = feed_job(spark, tables_dir, "feed_rejected_rows", type2=False)
     parts = []
-    for e, feed in _feeds(spark, tables_dir):
-        parts.append(rejected_changes(feed, feed_for(e)).select(
-            F.lit(e.name).alias("entity"), "batch_id", "id", "reason"))
+    for e in ENTITIES:
+        job.stage(e.name)
+        job.maintain(e.name)
+        rejected = job.maintainers[e.name].rejected()
+        if rejected is None:
+            rejected = rejected_changes(job.staged(e.name).limit(0), feed_for(e))
+        parts.append(rejected.select(F.lit(e.name).alias("entity"), "batch_id", "id", "reason"))
     return reduce(DataFrame.unionByName, parts)
 
 
-
 # -- reference SQL (DuckDB dialect) stating what the queries above return -------------------------
 def _scd1_sql(e: Entity, feed: str, delete_when: str | None = None) -> str:
     cols = ", ".join(e.stored)

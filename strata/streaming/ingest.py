@@ -87,14 +87,16 @@ class RawIngest:
         if state is not None:
             low = typed.agg(F.min("landed_at")).first()[0]
             if low is not None:
-                earlier = (state.where((F.col(RUN_COLUMN) < run) &
-                                       (F.col("__last_seen") >= F.lit(low) - F.expr(f"INTERVAL {self.horizon} SECONDS")))
+                since = F.lit(low) - F.expr(f"INTERVAL {self.horizon} SECONDS")
+                # The day partition prunes state older than the horizon before any file is read.
+                earlier = (state.where((F.col(RUN_COLUMN) < run) & (F.col("__day") >= F.to_date(since))
+                                       & (F.col("__last_seen") >= since))
                            .groupBy(*self.keys).agg(F.max("__last_seen").alias("__last_seen")))
         kept = within_horizon(typed, self.keys, ARRIVAL_ORDER, "landed_at", self.horizon, earlier)
         (typed.groupBy(*self.keys).agg(F.max("landed_at").alias("__last_seen"))
-         .withColumn(RUN_COLUMN, F.lit(run))
+         .withColumn("__day", F.to_date("__last_seen")).withColumn(RUN_COLUMN, F.lit(run))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(RUN_COLUMN).parquet(self.state))
+         .partitionBy("__day", RUN_COLUMN).parquet(self.state))
         return kept
 
     # -- a triggered refresh ----------------------------------------------------------

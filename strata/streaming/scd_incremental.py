@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
-from strata.operators.scd import (DELETE, HOT_KEY_ROWS, ChangeFeed, delete_flag, scd_type2,
-                                  split_hot_keys, valid_changes)
-from strata.streaming.tables import read_parquet_or_none
+from strata.operators.scd import (DELETE, HOT_KEY_ROWS, ChangeFeed, delete_flag, rejected_changes,
+                                  scd_type2, split_hot_keys, valid_changes)
+from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
 
 BUCKET = "__bucket"
 
@@ -165,20 +165,31 @@ class ScdMaintainer:
         self.type2 = (Type2Table(spark, spec, f"{workspace}/tables/{name}_type2", buckets, source_schema)
                       if type2 else None)
         self.checkpoint = f"{workspace}/checkpoints/{name}_scd"
+        self.rejected_path = f"{workspace}/tables/{name}_rejected"
 
-    def process(self, changes: DataFrame) -> None:
+    def process(self, changes: DataFrame, run: int | None = None) -> None:
+        """Apply one refresh's new rows; rejected rows go to the side table under ``run``."""
         changes = changes.persist()
         try:
             if self.type1 is not None:
                 self.type1.process(changes)
             if self.type2 is not None:
                 self.type2.process(changes)
+            if run is not None:
+                (rejected_changes(changes, self.spec).withColumn(RUN_COLUMN, F.lit(run))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy(RUN_COLUMN).parquet(self.rejected_path))
         finally:
             changes.unpersist()
 
+    def rejected(self) -> DataFrame | None:
+        """Rows the refreshes rejected (NULL key or NULL sequence), with ``reason``."""
+        df = read_parquet_or_none(self.spark, self.rejected_path)
+        return None if df is None else df.drop(RUN_COLUMN)
+
     def refresh(self, staged_stream: DataFrame, query_name: str | None = None) -> None:
         """Apply every staged row not yet processed, then stop (``availableNow``)."""
-        writer = (staged_stream.writeStream.foreachBatch(lambda df, _bid: self.process(df))
+        writer = (staged_stream.writeStream.foreachBatch(lambda df, bid: self.process(df, int(bid)))
                   .option("checkpointLocation", self.checkpoint).trigger(availableNow=True))
         if query_name:
             writer = writer.queryName(query_name)
