@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from strata.session import state_root
+
 RUN_COLUMN = "ingest_run"
 
 
@@ -39,7 +41,7 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str, *,
 
     The table is external: dropping the name never removes the data.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{_q(state_root(spark))}/catalog/{namespace}.db'")
     full = f"`{namespace}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     props = ", ".join(f"'{k}' = '{_q(str(v))}'" for k, v in (properties or {}).items())
