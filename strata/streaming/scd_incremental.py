@@ -89,11 +89,12 @@ class Type1Table(_BucketedTable):
         both = rows if old is None else rows.unionByName(old)
         order = F.struct(*[F.col(c) for c in [spec.sequence, *spec.tie_breakers]])
         best = F.max_by(F.struct(*[F.col(c) for c in self._payload()]), order).alias("__w")
-        # One shuffle by bucket serves the aggregation and the write: each bucket
-        # is then written by exactly one task (one file per bucket and refresh).
-        merged = (both.repartition(BUCKET).groupBy(BUCKET, *spec.keys).agg(best)
+        # Aggregate first (pre-aggregated on every task, so a key with a large share
+        # of the rows shrinks to one row per task), then cluster the much smaller
+        # result by bucket so each bucket is written by one task as one file.
+        merged = (both.groupBy(BUCKET, *spec.keys).agg(best)
                   .select(BUCKET, *spec.keys, *[F.col(f"__w.{c}").alias(c) for c in self._payload()]))
-        self._overwrite(merged, self.path)
+        self._overwrite(merged.repartition(BUCKET), self.path)
 
     def table(self, keep_sequence: str | None = None) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.path)
