@@ -209,6 +209,8 @@ def split_hot_keys(feed: DataFrame, spec: ChangeFeed, max_rows_per_key: int = HO
     """
     if spec.segment or feed.schema[spec.sequence].dataType.typeName() not in ("timestamp", "timestamp_ntz", "date"):
         return spec
-    largest = (valid_changes(feed, spec).groupBy(*spec.keys).count()
-               .agg(F.max("count")).first()[0]) or 0
+    valid = valid_changes(feed, spec)
+    if valid.count() <= max_rows_per_key:
+        return spec
+    largest = valid.groupBy(*spec.keys).count().agg(F.max("count")).first()[0] or 0
     return replace(spec, segment=unit) if largest > max_rows_per_key else spec

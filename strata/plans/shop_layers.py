@@ -21,7 +21,7 @@ from strata.operators.audits import delay_seconds, repeated_ids
 from strata.operators.joins import latest_per_key, star_join
 from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome
 from strata.operators.scd import ChangeFeed, scd_type2
-from strata.plans.layers import LandingSource, LayerJob, entity_of_source
+from strata.plans.layers import LandingSource, LayerJob, entity_of_source, quarantine_name
 from strata.session import new_workspace, prepare, read_table
 from strata.sources.landing import read_lines, typed_lines
 
@@ -538,3 +538,30 @@ FROM (
                                 THEN TRY_CAST(body AS JSON) END AS j FROM {e.landing_table})
               WHERE j IS NOT NULL)))
 GROUP BY field""" for e in ENTITIES)
+
+
+def layer_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every table the configured job writes, with the tag, comment and partitioning it registered.
+
+    The layer tag and comment are read back from the session catalog, so the
+    report shows what a catalog user sees; row counts come from one union of
+    per-table counts.
+    """
+    job = layer_job(spark, tables_dir, "layer_table_catalog", write_quarantine=True)
+    job.run()
+    names = [s.table_name for s in job.specs] + [job.gold_name] + \
+        [quarantine_name(s) for s in job.specs if s.layer == "silver" and s.quarantine_rules]
+    meta = []
+    for name in names:
+        full = f"`{job.namespace}`.`{name}`"
+        props = dict((r[0], r[1]) for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect())
+        info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
+        spec = next((s for s in job.specs if s.table_name == name), None)
+        parts = ",".join(spec.partition_cols) if spec else ""
+        meta.append((name, props.get("quality"), info.get("Comment"), parts))
+    counts = reduce(DataFrame.unionByName, [job.read(n).select(F.lit(n).alias("table_name")) for n in names])
+    counted = counts.groupBy("table_name").count()
+    described = spark.createDataFrame(meta, "table_name STRING, quality STRING, comment STRING, partition_cols STRING")
+    return (described.join(counted, "table_name", "left")
+            .select("table_name", "quality", "comment", "partition_cols",
+                    F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rows")))

@@ -82,3 +82,13 @@ def test_inferred_schema_is_stored_and_types_the_raw_table(spark, sf0001):
     from strata.plans.layers import LayerJob
     later = LayerJob(spark, job.specs, job.workspace, {}, infer_schemas=True)
     assert later._record_schemas[RAW["orders"]] == job._record_schemas[RAW["orders"]]
+
+
+def test_layer_table_catalog_reports_configured_tags_and_comments(spark, sf0001):
+    specs = {r.table_name: r for r in spark.read.parquet(f"{sf0001}/layer_specs.parquet").collect()}
+    report = {r.table_name: r for r in shop_layers.layer_table_catalog(spark, sf0001).collect()}
+    for name, spec in specs.items():
+        assert report[name].quality == spec.layer and report[name].comment == spec.comment
+        assert report[name].partition_cols == ",".join(spec.partition_cols)
+    assert report["gold_view"].quality == "gold"
+    assert report["orders_raw_view"].rows == shop_layers.orders_raw_ingest(spark, sf0001).count()
