@@ -172,12 +172,15 @@ class ScdMaintainer:
         """Apply one refresh's new rows; rejected rows go to the side table under ``run``."""
         changes = changes.persist()
         try:
+            if changes.isEmpty():
+                return
             if self.type1 is not None:
                 self.type1.process(changes)
             if self.type2 is not None:
                 self.type2.process(changes)
-            if run is not None:
-                (rejected_changes(changes, self.spec).withColumn(RUN_COLUMN, F.lit(run))
+            rejected = rejected_changes(changes, self.spec)
+            if run is not None and not rejected.isEmpty():
+                (rejected.withColumn(RUN_COLUMN, F.lit(run))
                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
                  .partitionBy(RUN_COLUMN).parquet(self.rejected_path))
         finally:
