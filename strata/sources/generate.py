@@ -40,6 +40,11 @@ def pick(words: Sequence[str], u: Column) -> Column:
     return F.element_at(F.array(*[F.lit(w) for w in words]), (F.floor(u * len(words)) + 1).cast("int"))
 
 
+def written_at(at: str | None) -> Column:
+    """The write time stamped on generated rows: the given instant, or now."""
+    return F.current_timestamp() if at is None else F.to_timestamp(F.lit(at))
+
+
 def between(u: Column, low: int, high: int) -> Column:
     """An integer in [low, high] from the draw ``u``."""
     return (F.floor(u * (high - low + 1)) + low).cast("int")
@@ -53,7 +58,7 @@ def uuid_from(seed: int, run: int, row: Column, column: str) -> Column:
 
 
 def orders(spark: SparkSession, n: int, *, run: int = 0, start_id: int = 0, customers: int = 1000,
-           products: int = 100, seed: int = 7, at: str = "2026-03-01T00:00:00Z") -> DataFrame:
+           products: int = 100, seed: int = 7, at: str | None = "2026-03-01T00:00:00Z") -> DataFrame:
     """``n`` orders whose customer and product keys always resolve (``id`` modulo the key counts)."""
     rows = spark.range(start_id, start_id + n)
     i = F.col("id")
@@ -64,19 +69,20 @@ def orders(spark: SparkSession, n: int, *, run: int = 0, start_id: int = 0, cust
         (F.round(q * 9) + 1).cast("int").alias("quantity"),
         F.round(F.lit(10.0) + draw(seed, run, i, "price") * 490, 2).alias("price"),
         F.when(draw(seed, run, i, "status") < 0.9, "Completed").otherwise("Pending").alias("order_status"),
-        F.to_timestamp(F.lit(at)).alias("timestamp"))
+        written_at(at).alias("timestamp"))
 
 
 def customers(spark: SparkSession, n: int, *, run: int = 0, start_id: int = 0, seed: int = 7,
-              domain: str = "example.com", at: str = "2026-03-01T00:00:00Z") -> DataFrame:
+              domain: str = "example.com", at: str | None = "2026-03-01T00:00:00Z") -> DataFrame:
     """``n`` customers (``customer_id`` = row id) with name, derived email, phone and address."""
     rows = spark.range(start_id, start_id + n)
     i = F.col("id")
     first = pick(FIRST_NAMES, draw(seed, run, i, "first"))
     last = pick(LAST_NAMES, draw(seed, run, i, "last"))
     name = F.concat_ws(" ", first, last)
-    phone = F.format_string("+1-%03d-%03d-%04d", between(draw(seed, run, i, "p1"), 200, 999),
-                            between(draw(seed, run, i, "p2"), 0, 999), between(draw(seed, run, i, "p3"), 0, 9999))
+    phone = F.concat(F.lit("+1-"), between(draw(seed, run, i, "p1"), 200, 999).cast("string"), F.lit("-"),
+                     F.lpad(between(draw(seed, run, i, "p2"), 0, 999).cast("string"), 3, "0"), F.lit("-"),
+                     F.lpad(between(draw(seed, run, i, "p3"), 0, 9999).cast("string"), 4, "0"))
     address = F.format_string("%d %s, %s, %s", between(draw(seed, run, i, "number"), 100, 9999),
                               pick(STREETS, draw(seed, run, i, "street")), pick(CITIES, draw(seed, run, i, "city")),
                               pick(ZIPS, draw(seed, run, i, "zip")))
@@ -84,11 +90,11 @@ def customers(spark: SparkSession, n: int, *, run: int = 0, start_id: int = 0, s
         i.alias("id"), i.alias("customer_id"), name.alias("customer_name"),
         F.lower(F.concat(F.get(F.split(name, " "), 0), F.lit("."), F.get(F.split(name, " "), 1),
                          F.lit("@" + domain))).alias("email"),
-        phone.alias("phone_number"), address.alias("address"), F.to_timestamp(F.lit(at)).alias("timestamp"))
+        phone.alias("phone_number"), address.alias("address"), written_at(at).alias("timestamp"))
 
 
 def products(spark: SparkSession, n: int, *, run: int = 0, start_id: int = 0, seed: int = 7,
-             at: str = "2026-03-01T00:00:00Z") -> DataFrame:
+             at: str | None = "2026-03-01T00:00:00Z") -> DataFrame:
     """``n`` products (``product_id`` = row id) with name, category, price and brand."""
     rows = spark.range(start_id, start_id + n)
     i = F.col("id")
@@ -98,11 +104,11 @@ def products(spark: SparkSession, n: int, *, run: int = 0, start_id: int = 0, se
         i.alias("id"), i.alias("product_id"), name.alias("product_name"),
         pick(CATEGORIES, draw(seed, run, i, "category")).alias("category"),
         F.round(F.lit(50.0) + draw(seed, run, i, "price") * 950, 2).alias("price"),
-        pick(BRANDS, draw(seed, run, i, "brand")).alias("brand"), F.to_timestamp(F.lit(at)).alias("timestamp"))
+        pick(BRANDS, draw(seed, run, i, "brand")).alias("brand"), written_at(at).alias("timestamp"))
 
 
 def feed_run(spark: SparkSession, run: int, *, orders_per_run: int, customers_n: int, products_n: int,
-             seed: int = 7, at: str = "2026-03-01T00:00:00Z") -> dict[str, DataFrame]:
+             seed: int = 7, at: str | None = "2026-03-01T00:00:00Z") -> dict[str, DataFrame]:
     """One run of the change feeds: new orders, and a new version of every customer and product.
 
     Order ids continue from earlier runs, so runs never collide; customers and
@@ -122,6 +128,20 @@ def append_to_table(df: DataFrame, name: str) -> None:
     df.write.mode("append").format("parquet").saveAsTable(name)
 
 
+def publish_run(frames: dict[str, DataFrame], table_prefix: str = "", suffix: str = "_source") -> list[str]:
+    """Append one generated run to its source tables and expose each as a temporary view.
+
+    Returns the table names; the views carry the same names without a database.
+    """
+    names = []
+    for entity, df in frames.items():
+        table = f"{table_prefix}{entity}{suffix}"
+        append_to_table(df, table)
+        df.createOrReplaceTempView(f"{entity}{suffix}_run")
+        names.append(table)
+    return names
+
+
 MICROS_ISO = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 

@@ -63,3 +63,15 @@ def test_streaming_ingest_of_json_drops_dedups_across_restarts(spark, scratch):
     out = ingest.table()
     assert out.count() == 30 and out.select("id").distinct().count() == 30
     assert rows(out.where("id < 20").select(*ORDERS.columns)) == rows(first)
+
+
+def test_publish_run_appends_and_registers_views(spark, scratch):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS gen_test LOCATION '{scratch}/gen_test.db'")
+    for run in (1, 2):
+        G.publish_run(G.feed_run(spark, run, orders_per_run=5, customers_n=3, products_n=2, at=None),
+                      table_prefix="gen_test.")
+    assert spark.table("gen_test.orders_source").count() == 10
+    assert spark.table("gen_test.customers_source").select("batch_id").distinct().count() == 2
+    assert spark.table("customers_source_run").count() == 3
+    phone = spark.table("customers_source_run").first().phone_number
+    assert len(phone) == 15 and phone.startswith("+1-")
