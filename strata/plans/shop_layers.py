@@ -20,7 +20,7 @@ from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCT_FIXED_SCHEMA, P
 from strata.operators.audits import delay_seconds, repeated_ids
 from strata.operators.joins import latest_per_key, star_join
 from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome
-from strata.operators.scd import ChangeFeed, scd_type2
+from strata.operators.scd import ChangeFeed, scd_type2, split_hot_keys
 from strata.plans.layers import LandingSource, LayerJob, entity_of_source, quarantine_name
 from strata.session import new_workspace, prepare, read_table
 from strata.sources.landing import read_lines, typed_lines
@@ -217,7 +217,8 @@ def customers_silver_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = ChangeFeed(keys=("customer_id",), sequence="timestamp",
                       stored=("id", "customer_id", "customer_name", "email", "phone_number", "address"),
                       tie_breakers=("id",), tracked=CUSTOMERS.tracked)
-    return scd_type2(job.read(SILVER["customers"]), spec)
+    silver = job.read(SILVER["customers"])
+    return scd_type2(silver, split_hot_keys(silver, spec))
 
 
 # -- configuration checks ------------------------------------------------------------------

@@ -126,12 +126,22 @@ class Type2Table(_BucketedTable):
                  .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers]), DELETE))
         old = self._stored(self.log_path, fresh)
         both = fresh if old is None else fresh.unionByName(old)
-        log = _one_row_per_sequence(both.repartition(BUCKET), spec).persist()
+        logged = split_hot_keys(both, replace(spec, delete_when=DELETE), self.max_rows_per_key)
+        if logged.segment is None:
+            # One shuffle by bucket serves the log, the history windows and both writes.
+            log = _one_row_per_sequence(both.repartition(BUCKET), spec).persist()
+            log_out, history_writers = log, None
+        else:
+            # A key above the per-task budget: aggregate spread over (key, sequence),
+            # run the segmented history, and write each bucket from one task per day.
+            log = _one_row_per_sequence(both, spec).persist()
+            day = F.date_trunc(logged.segment, F.col(spec.sequence))
+            log_out = log.repartition(BUCKET, day)
+            history_writers = [F.col(BUCKET), F.date_trunc(logged.segment, F.col("valid_from"))]
         try:
-            self._overwrite(log, self.log_path)
-            logged = split_hot_keys(log, replace(spec, delete_when=DELETE), self.max_rows_per_key)
+            self._overwrite(log_out, self.log_path)
             history = scd_type2(log, logged, cluster=(BUCKET,))
-            self._overwrite(history, self.path)
+            self._overwrite(history.repartition(*history_writers) if history_writers else history, self.path)
         finally:
             log.unpersist()
 

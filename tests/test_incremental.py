@@ -47,3 +47,18 @@ def test_streaming_refreshes_resume_from_checkpoint(spark, scratch):
         m.refresh(spark.readStream.schema(df.schema).parquet(src))
     m.refresh(spark.readStream.schema(df.schema).parquet(src))
     assert rows(m.type2.table()) == rows(scd_type2(df, SPEC))
+
+
+def test_hot_key_refreshes_equal_batch(spark, scratch):
+    import datetime as dt
+    from strata.operators.scd import scd_type2 as batch_type2
+    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    # One key with rows over several days and a few ordinary keys, made up for the test.
+    data = [(1 + s // 20, 1, "a", "x" if s % 4 else "y", t0 + dt.timedelta(hours=5 * s), "U") for s in range(60)]
+    data += [(1, k, "b", "z", t0 + dt.timedelta(hours=k), "U") for k in range(2, 5)]
+    df = spark.createDataFrame(data, "batch INT, k INT, name STRING, city STRING, seq TIMESTAMP, op STRING")
+    m = ScdMaintainer(spark, SPEC, df.schema, scratch, "hot", buckets=4, type1=False)
+    m.type2.max_rows_per_key = 10
+    for b in (1, 2, 3):
+        m.process(df.where(F.col("batch") == b))
+        assert rows(m.type2.table()) == rows(batch_type2(df.where(F.col("batch") <= b), SPEC))
