@@ -35,8 +35,8 @@ class ChangeFeedJob:
     sources: dict[str, FeedSource]           # entity name -> where its feed lands
     entities: dict[str, Entity]
     specs: dict[str, ChangeFeed]             # entity name -> how to apply its changes
-    type1: bool = True
-    type2: bool = True
+    type1: bool | set[str] = True            # True/False for every feed, or the entity names that get one
+    type2: bool | set[str] = True
     buckets: int = 64
     namespace: str = "strata"
     gold_name: str = "gold_materialized_view"
@@ -46,7 +46,12 @@ class ChangeFeedJob:
         self._schemas = {n: feed_schema(self.spark, s.folder, s.glob) for n, s in self.sources.items()}
         for name in self.sources:
             self.maintainers[name] = ScdMaintainer(self.spark, self.specs[name], self._schemas[name],
-                                                   self.workspace, name, self.buckets, self.type1, self.type2)
+                                                   self.workspace, name, self.buckets,
+                                                   self._wants(self.type1, name), self._wants(self.type2, name))
+
+    @staticmethod
+    def _wants(kind: bool | set[str], name: str) -> bool:
+        return kind if isinstance(kind, bool) else name in kind
 
     def staging_path(self, name: str) -> str:
         return f"{self.workspace}/tables/{name}_source_view"
@@ -72,7 +77,8 @@ class ChangeFeedJob:
                                properties={"quality": kind}, partition_cols=("__bucket",))
 
     def refresh_gold(self) -> None:
-        if not (self.type1 and {"orders", "customers", "products"} <= set(self.sources)):
+        needed = {"orders", "customers", "products"}
+        if not (needed <= set(self.sources) and all(self._wants(self.type1, n) for n in needed)):
             return
         g = star_join(self.type1_table("orders"), self.type1_table("customers"), self.type1_table("products"))
         path = f"{self.workspace}/tables/{self.gold_name}"

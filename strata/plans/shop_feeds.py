@@ -141,7 +141,8 @@ def scd_layers_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-pending orders with the customer name and brand valid when the order last changed."""
-    job = feed_job(spark, tables_dir, "gold_orders_point_in_time")
+    job = feed_job(spark, tables_dir, "gold_orders_point_in_time", type1={"orders"},
+                   type2={"customers", "products"})
     for name in job.sources:
         job.stage(name)
         job.maintain(name)
