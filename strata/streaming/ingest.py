@@ -8,9 +8,10 @@ overwrite, so a retried micro-batch replaces its own earlier attempt instead of
 appending twice: the refresh is exactly-once.
 
 Dedup state is the stored table itself: the ids of earlier refreshes are
-scanned column-pruned and semi-joined to the micro-batch's ids, which are
-broadcast when their count is below a checked bound. The history side is never
-shuffled. With a horizon (``dedup_horizon_seconds``), only state younger than
+scanned column-pruned, bounded by the micro-batch's id range (each refresh
+writes its ids sorted, so Parquet statistics skip files outside the range), and
+semi-joined to the micro-batch's ids, which are broadcast when their count is
+below a checked bound. The history side is never shuffled. With a horizon (``dedup_horizon_seconds``), only state younger than
 the horizon is consulted, which bounds both state and work.
 """
 
@@ -58,7 +59,7 @@ class RawIngest:
             out = self._first_time_seen(typed, run)
         else:
             out = self._outside_horizon(typed, run)
-        (out.select(*self.columns).withColumn(RUN_COLUMN, F.lit(run))
+        (out.select(*self.columns).withColumn(RUN_COLUMN, F.lit(run)).sortWithinPartitions(*self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_COLUMN).parquet(self.target))
         for df in self._cached:
@@ -73,6 +74,13 @@ class RawIngest:
             return first
         batch_keys = first.select(*self.keys)
         earlier = stored.where(F.col(RUN_COLUMN) < run).select(*self.keys)
+        if len(self.keys) == 1 and dict(first.dtypes)[self.keys[0]] in ("bigint", "int"):
+            # Refreshes write their ids sorted, so Parquet min/max statistics let the
+            # scan skip every file and row group outside this micro-batch's id range.
+            k = F.col(self.keys[0])
+            lo, hi = first.agg(F.min(k), F.max(k)).first()
+            if lo is not None:
+                earlier = earlier.where(k.between(lo, hi) | k.isNull())
         bk = _keys_side(batch_keys)
         seen = earlier.alias("s").join(bk.alias("b"), null_safe_on(earlier.alias("s"), bk.alias("b"), self.keys),
                                        "left_semi")
