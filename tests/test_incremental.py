@@ -1,5 +1,7 @@
 """Incremental SCD maintenance equals the batch result after every refresh."""
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.operators.scd import ChangeFeed, scd_type1, scd_type2
@@ -62,3 +64,30 @@ def test_hot_key_refreshes_equal_batch(spark, scratch):
     for b in (1, 2, 3):
         m.process(df.where(F.col("batch") == b))
         assert rows(m.type2.table()) == rows(batch_type2(df.where(F.col("batch") <= b), SPEC))
+
+
+@settings(max_examples=2, deadline=None)
+@given(st.integers(min_value=0, max_value=10_000))
+def test_any_grouping_of_runs_gives_the_same_tables(spark, seed):
+    import random
+    from strata.session import new_workspace
+    from tests.test_scd import _random_feed
+    data = _random_feed(seed, n=50)
+    df = spark.createDataFrame(data, "batch INT, k INT, name STRING, city STRING, seq INT, op STRING, i INT")
+    spec = ChangeFeed(keys=("k",), sequence="seq", stored=("k", "name", "city"), tie_breakers=("batch", "i"),
+                      delete_when="op = 'D'")
+    runs = sorted({r[0] for r in data})
+    rnd = random.Random(seed)
+    groups, current = [], []
+    for r in runs:
+        current.append(r)
+        if rnd.random() < 0.5:
+            groups.append(current)
+            current = []
+    if current:
+        groups.append(current)
+    m = ScdMaintainer(spark, spec, df.schema, new_workspace(spark, "grouping"), "g", buckets=3)
+    for g in groups:
+        m.process(df.where(F.col("batch").isin(g)))
+    assert rows(m.type1.table()) == rows(scd_type1(df, spec))
+    assert rows(m.type2.table()) == rows(scd_type2(df, spec))
