@@ -566,3 +566,30 @@ def layer_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (described.join(counted, "table_name", "left")
             .select("table_name", "quality", "comment", "partition_cols",
                     F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("rows")))
+
+# Raw columns per landing folder, in order (the entities' record schemas plus the rescue column),
+# and the calendar parts that the configured silver select lists add.
+_RAW_COLUMNS_VALUES = ", ".join(
+    f"('raw/{e.name}', {i}, '{n}', '{t}')"
+    for e in ENTITIES for i, (n, t) in enumerate(list(e.record_schema) + [("_rescued_data", "STRING")], start=1))
+_CALENDAR_VALUES = "('year', 1), ('month', 2), ('day', 3), ('hour', 4)"
+
+LAYER_SPEC_RESOLUTION_SQL = f"""
+WITH raw_cols(source, position, column_name, data_type) AS (VALUES {_RAW_COLUMNS_VALUES}),
+calendar(column_name, k) AS (VALUES {_CALENDAR_VALUES}),
+raw AS (SELECT s.table_name, c.position, c.column_name, c.data_type, s.partition_cols
+        FROM layer_specs s JOIN raw_cols c ON s.source = c.source WHERE s.layer = 'raw'),
+bronze AS (SELECT s.table_name, r.position, r.column_name, r.data_type, s.partition_cols
+           FROM layer_specs s JOIN raw r ON s.source = r.table_name WHERE s.layer = 'bronze'),
+silver_star AS (SELECT s.table_name, b.position, b.column_name, b.data_type, s.partition_cols
+                FROM layer_specs s JOIN bronze b ON s.source = b.table_name WHERE s.layer = 'silver'),
+silver_parts AS (SELECT s.table_name,
+                        (SELECT max(position) FROM bronze b WHERE b.table_name = s.source) + c.k AS position,
+                        c.column_name, 'INT' AS data_type, s.partition_cols
+                 FROM layer_specs s JOIN calendar c
+                   ON list_contains(s.select_columns, c.column_name || '(timestamp) AS ' || c.column_name)
+                 WHERE s.layer = 'silver')
+SELECT table_name, CAST(position AS INTEGER) AS position, column_name, data_type,
+       list_contains(partition_cols, column_name) AS is_partition
+FROM (SELECT * FROM raw UNION ALL SELECT * FROM bronze UNION ALL SELECT * FROM silver_star
+      UNION ALL SELECT * FROM silver_parts)"""
