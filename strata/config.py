@@ -65,10 +65,3 @@ def load_specs(specs_df: DataFrame, rules: list[Rule] | None = None) -> list[Tab
                                tuple(r.partition_cols or []), tuple(r.dedup_keys or []),
                                r.comment or "", own))
     return sorted(specs, key=lambda s: (LAYER_ORDER.index(s.layer), s.table_name))
-
-
-def spec_by_name(specs: list[TableSpec], name: str) -> TableSpec:
-    for s in specs:
-        if s.table_name.lower() == name.lower():
-            return s
-    raise KeyError(f"no configured table named {name!r}")

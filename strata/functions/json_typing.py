@@ -112,11 +112,6 @@ def fields_map_is_object(fields: str = FIELDS) -> Column:
     return F.expr(f"{fields} IS NOT NULL").alias("__is_object")
 
 
-def is_json_object(body: str) -> Column:
-    """TRUE when the text parses as a JSON object."""
-    return F.expr(f"try_variant_get(try_parse_json({body}), '$', 'map<string, variant>') IS NOT NULL")
-
-
 def _spark_type(sql_type: str) -> str:
     return {"BIGINT": "bigint", "INT": "int", "DOUBLE": "double", "STRING": "string",
             "BOOLEAN": "boolean", "TIMESTAMP": "timestamp"}[sql_type.upper()]

@@ -12,7 +12,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from strata.operators.segmented import day_segment, split_lag
 
@@ -38,13 +37,6 @@ def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Colu
     return cond
 
 
-def previous_in_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str,
-                      name: str) -> DataFrame:
-    """Add ``name``: the value of ``col`` on the previous row of the same key in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn(name, F.lag(col).over(w))
-
-
 def within_horizon(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_col: str,
                    horizon_seconds: int, earlier: DataFrame | None = None) -> DataFrame:
     """Drop a row when the previous row of its key came at most ``horizon_seconds`` before it.

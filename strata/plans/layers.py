@@ -33,11 +33,6 @@ class LandingSource:
     glob: str | None = None
 
 
-def raw_schema(entity: Entity) -> StructType:
-    ddl = ", ".join(f"`{n}` {t}" for n, t in entity.record_schema) + ", _rescued_data STRING"
-    return StructType.fromDDL(ddl)
-
-
 def load_record_schema(spark: SparkSession, path: str) -> tuple[tuple[str, str], ...]:
     """A stored inferred schema as (field, SQL type) pairs, ``id`` first, then by name."""
     rows = spark.read.parquet(path).select("field", "data_type").collect()

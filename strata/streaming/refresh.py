@@ -34,19 +34,6 @@ def project(df: DataFrame, select_columns: Sequence[str]) -> DataFrame:
     return df.selectExpr(*select_columns)
 
 
-def layer_frame(df: DataFrame, select_columns: Sequence[str], rules: Sequence[Rule],
-                quarantine: bool = False) -> DataFrame:
-    """The rows a layer table keeps: projection, then quarantine exclusion, then drop rules.
-
-    Rules see the projected row. With quarantine on, rows matching the
-    quarantine rule are excluded here and written by ``quarantine_frame``.
-    """
-    out = project(df, select_columns)
-    if quarantine:
-        out = out.where(~quarantine_match(rules))
-    return apply_drop_rules(out, rules)
-
-
 def quarantine_frame(df: DataFrame, select_columns: Sequence[str], rules: Sequence[Rule]) -> DataFrame:
     return project(df, select_columns).where(quarantine_match(rules))
 
