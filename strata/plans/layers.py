@@ -48,6 +48,20 @@ def entity_of_source(source: str) -> Entity:
     raise KeyError(f"no entity for landing folder {source!r}")
 
 
+def restore_empty_partition_text(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Give back empty text that a partition value could not keep.
+
+    An empty string partition value is stored as the default partition and
+    reads back as NULL. When an enabled drop rule of the table guarantees the
+    column is never NULL, such a NULL can only have been empty text.
+    """
+    never_null = {r.predicate.strip().lower() for r in spec.drop_rules}
+    for c in spec.partition_cols:
+        if df.schema[c].dataType.typeName() == "string" and f"{c.lower()} is not null" in never_null:
+            df = df.withColumn(c, F.coalesce(F.col(c), F.lit("")))
+    return df
+
+
 def quarantine_name(spec: TableSpec) -> str:
     suffix = f"_{spec.layer}"
     base = spec.table_name[: -len(suffix)] if spec.table_name.endswith(suffix) else spec.table_name
@@ -226,4 +240,5 @@ class LayerJob:
             raise
         if spec.layer == "raw":
             return read_stored(self.spark, self.path(spec.table_name))
-        return read_layer(self.spark, self.path(spec.table_name), self._schemas[spec.table_name])
+        df = read_layer(self.spark, self.path(spec.table_name), self._schemas[spec.table_name])
+        return restore_empty_partition_text(df, spec)

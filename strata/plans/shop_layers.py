@@ -446,7 +446,7 @@ SILVER_PARTITION_INVENTORY_SQL = " UNION ALL ".join(
     [f"""SELECT '{SILVER[n]}' AS table_name, year, month, day, hour, CAST(NULL AS VARCHAR) AS brand,
        count(*) AS rows FROM ({_silver_sql(n)}) GROUP BY ALL""" for n in ("orders", "customers")]
     + [f"""SELECT 'products_silver' AS table_name, CAST(NULL AS INTEGER) AS year, CAST(NULL AS INTEGER) AS month,
-       CAST(NULL AS INTEGER) AS day, CAST(NULL AS INTEGER) AS hour, nullif(brand, '') AS brand, count(*) AS rows
+       CAST(NULL AS INTEGER) AS day, CAST(NULL AS INTEGER) AS hour, brand, count(*) AS rows
        FROM ({_silver_sql('products')}) GROUP BY ALL"""])
 
 CUSTOMERS_SILVER_SCD2_SQL = f"""
