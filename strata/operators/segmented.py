@@ -77,7 +77,9 @@ def split_running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     d = d.withColumn("__seg_local", F.sum(col).over(w))
     totals = d.groupBy(*keys, SEG).agg(F.sum(col).alias("__seg_total"))
     before = Window.partitionBy(*keys).orderBy(SEG).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.withColumn("__seg_offset", F.coalesce(F.sum("__seg_total").over(before), F.lit(0))).drop("__seg_total")
+    offsets = (totals.withColumn("__seg_offset", F.coalesce(F.sum("__seg_total").over(before), F.lit(0)))
+               .drop("__seg_total"))
     a, b = d.alias("a"), offsets.alias("b")
     joined = a.join(b, _on(a, b, keys, [SEG]), "left").select("a.*", F.col("b.__seg_offset").alias("__seg_offset"))
-    return joined.withColumn(name, F.col("__seg_local") + F.col("__seg_offset")).drop("__seg_local", "__seg_offset", SEG)
+    return (joined.withColumn(name, F.col("__seg_local") + F.col("__seg_offset"))
+            .drop("__seg_local", "__seg_offset", SEG))

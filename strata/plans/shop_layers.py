@@ -228,7 +228,8 @@ def quality_rule_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = load_rules(read_table(spark, tables_dir, "quality_rules"))
     checked = check_rules(rules, job.schemas(), spark)
     rows = [(r.rule_id, r.target_table, r.rule_name, p is None, p) for r, p in checked]
-    return spark.createDataFrame(rows, "rule_id INT, target_table STRING, rule_name STRING, valid BOOLEAN, problem STRING")
+    return spark.createDataFrame(
+        rows, "rule_id INT, target_table STRING, rule_name STRING, valid BOOLEAN, problem STRING")
 
 
 def layer_spec_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +239,8 @@ def layer_spec_resolution(spark: SparkSession, tables_dir: str) -> DataFrame:
     for spec in job.specs:
         for i, f in enumerate(job.schema(spec.table_name).fields, start=1):
             rows.append((spec.table_name, i, f.name, _sql_type(f.dataType), f.name in spec.partition_cols))
-    return spark.createDataFrame(rows, "table_name STRING, position INT, column_name STRING, data_type STRING, is_partition BOOLEAN")
+    return spark.createDataFrame(
+        rows, "table_name STRING, position INT, column_name STRING, data_type STRING, is_partition BOOLEAN")
 
 
 def _sql_type(dt) -> str:

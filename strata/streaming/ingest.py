@@ -11,8 +11,9 @@ Dedup state is the stored table itself: the ids of earlier refreshes are
 scanned column-pruned, bounded by the micro-batch's id range (each refresh
 writes its ids sorted, so Parquet statistics skip files outside the range), and
 semi-joined to the micro-batch's ids, which are broadcast when their count is
-below a checked bound. The history side is never shuffled. With a horizon (``dedup_horizon_seconds``), only state younger than
-the horizon is consulted, which bounds both state and work.
+below a checked bound. The history side is never shuffled. With a horizon
+(``dedup_horizon_seconds``), only state younger than the horizon is consulted,
+which bounds both state and work.
 """
 
 from __future__ import annotations
@@ -54,6 +55,7 @@ class RawIngest:
 
     # -- one micro-batch ------------------------------------------------------------
     def process(self, lines: DataFrame, run: int) -> None:
+        """Type, deduplicate and store one micro-batch of landed lines under refresh ``run``."""
         typed = typed_lines(lines, self.schema).drop("__is_object")
         if self.horizon is None:
             out = self._first_time_seen(typed, run)
