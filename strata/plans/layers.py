@@ -16,9 +16,9 @@ from pyspark.sql.types import StructType
 
 from strata.config import TableSpec
 from strata.entities import ENTITIES, Entity
+from strata.operators.audits import infer_fields
 from strata.operators.joins import star_join
 from strata.operators.quality import metric_name, require_valid
-from strata.operators.audits import infer_fields
 from strata.sources.landing import read_lines, stream_lines
 from strata.streaming.ingest import RawIngest
 from strata.streaming.refresh import (RefreshResult, output_schema, read_layer, refresh_layer,
@@ -41,6 +41,7 @@ def load_record_schema(spark: SparkSession, path: str) -> tuple[tuple[str, str],
 
 
 def entity_of_source(source: str) -> Entity:
+    """The entity whose records land in a landing folder such as ``raw/orders``."""
     leaf = source.rstrip("/").rsplit("/", 1)[-1].lower()
     for e in ENTITIES:
         if leaf in (e.name, e.name.rstrip("s")):
@@ -63,6 +64,7 @@ def restore_empty_partition_text(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def quarantine_name(spec: TableSpec) -> str:
+    """Name of the quarantine table beside a layer table: ``orders_silver`` -> ``orders_quarantine``."""
     suffix = f"_{spec.layer}"
     base = spec.table_name[: -len(suffix)] if spec.table_name.endswith(suffix) else spec.table_name
     return f"{base}_quarantine"
@@ -70,6 +72,12 @@ def quarantine_name(spec: TableSpec) -> str:
 
 @dataclass
 class LayerJob:
+    """Refreshes every configured table of the layers, in order, from its landing folders.
+
+    ``specs`` come from the configuration (with their rules attached),
+    ``workspace`` holds the tables and checkpoints, ``landing`` maps each raw
+    table's source name to where its lines land.
+    """
     spark: SparkSession
     specs: list[TableSpec]
     workspace: str
