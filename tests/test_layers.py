@@ -170,3 +170,20 @@ def test_published_metrics_equal_a_single_pass(job):
     single = {r.rule_id: r.rows for r in violation_counts(bronze, spec.rules).collect()}
     published = {r.rule_id: r.rows for r in job.quality_metrics().where("table_name = 'orders_silver'").collect()}
     assert published == single
+
+
+def test_each_bronze_row_has_exactly_one_outcome(job):
+    from strata.operators.quality import outcome
+    for name in ("orders_silver", "customers_silver", "products_silver"):
+        spec = next(s for s in job.specs if s.table_name == name)
+        bronze = job.read(spec.source).selectExpr(*spec.select_columns)
+        counts = {r.o: r["count"] for r in bronze.select(outcome(spec.rules).alias("o")).groupBy("o").count().collect()}
+        assert sum(counts.values()) == bronze.count()
+        assert set(counts) <= {"kept", "quarantined", "dropped"}
+    # With quarantine on, kept rows are exactly silver minus the quarantined ones.
+    spec = next(s for s in job.specs if s.table_name == "orders_silver")
+    bronze = job.read("orders_bronze").selectExpr(*spec.select_columns)
+    kept = sorted(r.id for r in bronze.where(outcome(spec.rules) == "kept").collect())
+    silver = {r.id for r in job.read("orders_silver").collect()}
+    quarantined = {r.id for r in job.read("orders_quarantine").collect()}
+    assert kept == sorted(silver - quarantined)
