@@ -9,6 +9,7 @@ customer or product change alters gold rows written earlier.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,7 @@ class ChangeFeedJob:
     type1: bool | set[str] = True            # True/False for every feed, or the entity names that get one
     type2: bool | set[str] = True
     buckets: int = 64
+    parallel_feeds: int = 3
     namespace: str = "strata"
     gold_name: str = "gold_materialized_view"
     maintainers: dict[str, ScdMaintainer] = field(default_factory=dict)
@@ -88,11 +90,16 @@ class ChangeFeedJob:
                        properties={"quality": "gold"})
 
     def run(self, gold: bool = True) -> None:
-        """One triggered refresh: stage every feed, maintain its tables, then gold."""
-        for name in self.sources:
-            self.stage(name)
-        for name in self.sources:
-            self.maintain(name)
+        """One triggered refresh: stage every feed, maintain its tables, then gold.
+
+        The feeds are independent, so each step runs for all of them side by
+        side, one streaming query per feed on its own driver thread.
+        """
+        names = list(self.sources)
+        with ThreadPoolExecutor(max_workers=max(1, min(self.parallel_feeds, len(names)))) as pool:
+            for step in (self.stage, self.maintain):
+                for done in [pool.submit(step, n) for n in names]:
+                    done.result()
         if gold:
             self.refresh_gold()
 

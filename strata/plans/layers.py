@@ -8,13 +8,14 @@ query, so a re-run resumes from stored progress and processes only new input.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.config import TableSpec
+from strata.config import LAYER_ORDER, TableSpec
 from strata.entities import ENTITIES, Entity
 from strata.operators.audits import infer_fields
 from strata.operators.joins import star_join
@@ -89,6 +90,7 @@ class LayerJob:
     infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
     files_per_partition: int = 1         # writers per output partition value of a refresh
     max_bytes_per_trigger: str | None = None   # bound on a micro-batch read from an upstream table
+    parallel_tables: int = 4             # tables of one layer refreshed at the same time
     gold_name: str = "gold_view"
     results: dict[str, RefreshResult] = field(default_factory=dict)
 
@@ -145,12 +147,27 @@ class LayerJob:
     def run(self, layers: tuple[str, ...] = ("raw", "bronze", "silver"), gold: bool = True) -> None:
         """One triggered refresh of every configured table, layer by layer, then gold."""
         self.validate()
-        for layer in layers:
-            for spec in (s for s in self.specs if s.layer == layer):
-                self.refresh_table(spec)
+        self._refresh_in_layers([s for s in self.specs if s.layer in layers])
         if gold:
             self.refresh_gold()
 
+    def _refresh_in_layers(self, specs: list[TableSpec]) -> None:
+        """Refresh ``specs`` layer by layer; the tables of one layer run side by side.
+
+        Each table is its own streaming query on its own driver thread, so small
+        refreshes share the cluster instead of queueing. A layer starts only
+        when every table of the previous layer has finished.
+        """
+        for layer in LAYER_ORDER:
+            batch = [s for s in specs if s.layer == layer]
+            if len(batch) <= 1 or self.parallel_tables <= 1:
+                for spec in batch:
+                    self.refresh_table(spec)
+                continue
+            with ThreadPoolExecutor(max_workers=min(self.parallel_tables, len(batch))) as pool:
+                for done in [pool.submit(self.refresh_table, spec) for spec in batch]:
+                    done.result()
+
     def refresh_with_upstream(self, names: list[str], gold: bool = False) -> None:
         """Refresh the named tables and every table they read from, in layer order."""
         self.validate()
@@ -164,9 +181,7 @@ class LayerJob:
             spec = self._spec(n)
             if spec.layer != "raw":
                 todo.append(self._spec(spec.source).table_name)
-        for spec in self.specs:
-            if spec.table_name in needed:
-                self.refresh_table(spec)
+        self._refresh_in_layers([s for s in self.specs if s.table_name in needed])
         if gold:
             self.refresh_gold()
 
@@ -211,7 +226,7 @@ class LayerJob:
         if rows:
             (self.spark.createDataFrame(rows, "table_name STRING, batch_id BIGINT, rule_id INT, rule_name STRING, "
                                               "action STRING, rows BIGINT")
-             .write.mode("append").parquet(self.metrics_path()))
+             .write.mode("append").parquet(f"{self.metrics_path()}/table={spec.table_name}"))
 
     def quality_metrics(self) -> DataFrame:
         """Violation counts per rule, accumulated over every refresh so far.
@@ -219,7 +234,7 @@ class LayerJob:
         A micro-batch retried after its metrics were stored appears twice with
         the same batch id; such repeats are counted once.
         """
-        df = self.spark.read.parquet(self.metrics_path())
+        df = self.spark.read.parquet(self.metrics_path()).drop("table")
         once = df.dropDuplicates(["table_name", "batch_id", "rule_id"])
         return once.groupBy("rule_id", "table_name", "rule_name", "action").agg(F.sum("rows").alias("rows"))
 
