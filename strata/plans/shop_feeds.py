@@ -143,9 +143,7 @@ def gold_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame
     """Non-pending orders with the customer name and brand valid when the order last changed."""
     job = feed_job(spark, tables_dir, "gold_orders_point_in_time", type1={"orders"},
                    type2={"customers", "products"})
-    for name in job.sources:
-        job.stage(name)
-        job.maintain(name)
+    job.run(gold=False)
     orders = job.type1_table("orders", keep_sequence="order_ts").where(
         F.col("order_status").isNotNull() & (F.col("order_status") != "Pending"))
     with_customer = asof_lookup(orders, "customer_id", "order_ts", job.type2_table("customers"),
@@ -201,10 +199,9 @@ def feed_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     maintains the type 1 tables.
     """
     job = feed_job(spark, tables_dir, "feed_rejected_rows", type2=False)
+    job.run(gold=False)
     parts = []
     for e in ENTITIES:
-        job.stage(e.name)
-        job.maintain(e.name)
         rejected = job.maintainers[e.name].rejected()
         if rejected is None:
             rejected = rejected_changes(job.staged(e.name).limit(0), feed_for(e))
