@@ -9,7 +9,8 @@ one outcome: quarantined, kept or dropped.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,6 +109,21 @@ def _q(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
 
 
+@contextmanager
+def _expected_analysis_errors() -> Iterator[None]:
+    """Keep PySpark from logging the analysis errors that validation provokes on purpose."""
+    from pyspark.logger import PySparkLogger
+    loggers = [PySparkLogger.getLogger(n) for n in ("SQLQueryContextLogger", "DataFrameQueryContextLogger")]
+    before = [lg.disabled for lg in loggers]
+    for lg in loggers:
+        lg.disabled = True
+    try:
+        yield
+    finally:
+        for lg, was in zip(loggers, before):
+            lg.disabled = was
+
+
 def validate_rule(rule: Rule, schema: StructType | None, spark) -> str | None:
     """Why ``rule`` cannot be evaluated against ``schema``, or None when it can.
 
@@ -119,7 +135,8 @@ def validate_rule(rule: Rule, schema: StructType | None, spark) -> str | None:
         return f"target table {rule.target_table!r} is not a configured table"
     probe = spark.createDataFrame([], schema)
     try:
-        resolved = probe.select(F.expr(rule.predicate).alias("p"))
+        with _expected_analysis_errors():
+            resolved = probe.select(F.expr(rule.predicate).alias("p"))
     except Exception as exc:  # analysis and parse errors carry Spark's message
         return f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
     dtype = resolved.schema["p"].dataType.simpleString()
