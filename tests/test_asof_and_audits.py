@@ -7,6 +7,20 @@ from strata.plans import shop_feeds, shop_layers
 from tests.helpers import bag, duck, rows
 
 
+def _json_values(row):
+    """Rescued JSON compared as JSON: key order and number spelling do not matter."""
+    import json
+    out = []
+    for v in row:
+        if isinstance(v, str) and v.startswith("{"):
+            try:
+                v = json.dumps(json.loads(v), sort_keys=True)
+            except ValueError:
+                pass
+        out.append(v)
+    return tuple(out)
+
+
 def test_asof_lookup_matches_brute_force(spark):
     # Events and versions made up for the test, including a gap after a delete.
     events = [(1, 1, 5), (2, 1, 10), (3, 1, 25), (4, 1, 40), (5, 2, 7), (6, None, 3), (7, 3, 1)]
@@ -48,10 +62,7 @@ def test_asof_lookup_random_against_brute_force(spark, seed):
 def test_landing_audits_match_reference_sql(spark, sf0001, name):
     out = getattr(shop_layers, name)(spark, sf0001)
     ref = duck(sf0001, getattr(shop_layers, name.upper() + "_SQL"))
-    if name in ("landing_rescued_fields", "products_fixed_schema_ingest"):
-        assert len(rows(out)) == len(ref)
-        return
-    assert bag(out.collect()) == bag(ref)
+    assert bag(map(_json_values, out.collect())) == bag(map(_json_values, ref))
 
 
 @pytest.mark.parametrize("name", ["feed_late_arrivals", "feed_replay_audit", "feed_rejected_rows"])
