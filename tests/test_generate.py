@@ -75,3 +75,14 @@ def test_publish_run_appends_and_registers_views(spark, scratch):
     assert spark.table("customers_source_run").count() == 3
     phone = spark.table("customers_source_run").first().phone_number
     assert len(phone) == 15 and phone.startswith("+1-")
+
+
+def test_overwriting_one_drop_keeps_the_others(spark, scratch):
+    folder = f"{scratch}/raw/customers"
+    G.write_json_drop(G.customers(spark, 5), folder, "customer", "2026-03-01T00:15:00Z")
+    G.write_json_drop(G.customers(spark, 7, run=1), folder, "customer", "2026-03-01T00:30:00Z")
+    G.write_json_drop(G.customers(spark, 3, run=2), folder, "customer", "2026-03-01T00:30:00Z", mode="overwrite")
+    lines = read_json_files(spark, folder)
+    drop = F.regexp_extract("file_path", r"(customer_data_[0-9]+[.]json)/", 1)
+    per_drop = {r.d: r["count"] for r in lines.groupBy(drop.alias("d")).count().collect()}
+    assert per_drop == {"customer_data_20260301001500.json": 5, "customer_data_20260301003000.json": 3}
