@@ -10,7 +10,7 @@ texts is lost.
    shingles only. The order puts shingles that many documents hold last: a
    passage copied everywhere brings nobody together.
 3. Under each shingle every class is first compared with the smallest one there,
-   which links large groups of near copies in one pass.
+   and in large groups with a few more: that links most near copies in one pass.
 4. Where classes of different components still meet, an R-tree over their count
    vectors (``count_tree``) finds the pairs that can be similar.
 5. All found pairs are verified on the whole sets; components follow.
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from strata.llm import count_tree
 from strata.llm.components import components
 from strata.llm.stages import sized, stored
-from strata.llm.text_arrays import shingles, slices, words
+from strata.llm.text_arrays import shingles, slices, whole_runs, words
 from strata.session import new_workspace, read_table
 
 WORDS = 5
@@ -36,6 +36,9 @@ PERCENT = 75
 #: Cells in which shingles are counted to tell common ones from rare ones.
 CELLS = 1 << 16
 _CELL_SHIFT = np.uint64(48)
+#: Holders above which a shingle gets further hubs. It changes the work done, not the result.
+LARGE_GROUP = 8
+FURTHER_HUBS = 4
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -88,24 +91,8 @@ def first_shingles(documents: DataFrame, load: np.ndarray, size: int, percent: i
     return documents.mapInArrow(emit, "shingle long, doc_id long, n long")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """Regroup sorted batches so that all rows of a key come in one table."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch.column(key).to_numpy()
-        cut = int(np.searchsorted(keys, keys[-1]))
-        if cut:
-            yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
-            rest = []
-        rest.append(batch.slice(cut))
-    if rest:
-        yield pa.Table.from_batches(rest)
-
-
 def meetings(emitted: DataFrame) -> DataFrame:
-    """Rows of shingles that several documents hold, with the smallest set there as ``hub``.
+    """Rows of shingles that several documents hold, with the smallest set there as ``hub`` (of ``hub_n``).
 
     One shuffle and sort by shingle; a run of equal shingles is followed across
     batches by remembering its first row, so its length does not matter.
@@ -121,20 +108,36 @@ def meetings(emitted: DataFrame) -> DataFrame:
             if last is not None:
                 s, d, n = (np.concatenate(([x], y)) for x, y in zip(last, (s, d, n), strict=True))
             opens = np.concatenate(([True], s[1:] != s[:-1]))
-            hubs = d[np.maximum.accumulate(np.where(opens, np.arange(len(s)), 0))]
+            head = np.maximum.accumulate(np.where(opens, np.arange(len(s)), 0))
+            hubs, hub_n = d[head], n[head]
             if last is not None:
-                hubs[:np.argmax(opens[1:]) + 1 if opens[1:].any() else len(s)] = hub
+                carried = np.argmax(opens[1:]) + 1 if opens[1:].any() else len(s)
+                hubs[:carried], hub_n[:carried] = hub
             keep = ~opens
             keep[:-1] |= ~opens[1:]
             if last is not None:
                 keep[0] &= waiting
-            last, hub = (s[-1], d[-1], n[-1]), hubs[-1]
+            last, hub = (s[-1], d[-1], n[-1]), (hubs[-1], hub_n[-1])
             waiting = not keep[-1]
             yield pa.record_batch({"shingle": pa.array(s[keep]), "doc_id": pa.array(d[keep]),
-                                   "n": pa.array(n[keep]), "hub": pa.array(hubs[keep])})
+                                   "n": pa.array(n[keep]), "hub": pa.array(hubs[keep]), "hub_n": pa.array(hub_n[keep])})
 
     return (emitted.repartition("shingle").sortWithinPartitions("shingle", "n", "doc_id")
-            .mapInArrow(mark, "shingle long, doc_id long, n long, hub long"))
+            .mapInArrow(mark, "shingle long, doc_id long, n long, hub long, hub_n long"))
+
+
+def hub_pairs(met: DataFrame, percent: int) -> DataFrame:
+    """Each document with the hubs of its shingles, where the two sizes allow a link."""
+    ranks = [F.xxhash64(F.lit(k), "doc_id") for k in range(FURTHER_HUBS)]
+    further = (met.groupBy("shingle").agg(F.count("*").alias("holders"), F.array(
+        *[F.min(F.struct(r.alias("r"), F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"))) for r in ranks])
+        .alias("hubs")).where(F.col("holders") > LARGE_GROUP).select("shingle", F.explode("hubs").alias("h"))
+        .select("shingle", "h.hub", "h.hub_n"))
+    columns = ["doc_id", "n", "hub", "hub_n"]
+    pairs = met.select(columns).union(met.drop("hub", "hub_n").join(further, "shingle").select(columns))
+    return (pairs.where((F.col("doc_id") != F.col("hub"))
+                        & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
+            .select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct())
 
 
 def whole_sets(documents: DataFrame, size: int) -> DataFrame:
@@ -150,12 +153,28 @@ def whole_sets(documents: DataFrame, size: int) -> DataFrame:
     return documents.mapInArrow(pack, "doc_id long, members binary, point binary")
 
 
+def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
+    """``(a, b, left, right)``: a column of ``sets`` for both documents of each pair."""
+    values = sets.select("doc_id", column)
+    return (pairs.join(values.withColumnsRenamed({"doc_id": "b", column: "right"}), "b")
+            .join(values.withColumnsRenamed({"doc_id": "a", column: "left"}), "a").select("a", "b", "left", "right"))
+
+
+def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose count vectors allow enough shared shingles; the whole sets are not read."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, count_tree.GROUPS)
+                    for c in ("left", "right"))
+            enough = np.minimum(x, y).sum(axis=1) >= count_tree.needed(x.sum(axis=1), y.sum(axis=1), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(enough))
+
+    return _beside(pairs, sets, "point").mapInArrow(bound, "a long, b long")
+
+
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` whose whole sets are similar enough."""
-    members = sets.select("doc_id", "members")
-    both = (pairs.join(members.withColumnsRenamed({"doc_id": "b", "members": "right"}), "b")
-            .join(members.withColumnsRenamed({"doc_id": "a", "members": "left"}), "a")
-            .select("a", "b", "left", "right"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +187,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(merged) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return both.mapInArrow(compare, "a long, b long")
+    return _beside(pairs, sets, "members").mapInArrow(compare, "a long, b long")
 
 
 def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -178,7 +197,7 @@ def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _runs(batches, "shingle"):
+        for table in whole_runs(batches, "shingle"):
             shingle, ids, n, part = (table.column(c).to_numpy() for c in ("shingle", "doc_id", "n", "component"))
             points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.int32)
             points = points.reshape(-1, count_tree.GROUPS)
@@ -219,8 +238,8 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
     met = stored(meetings(first_shingles(single, load, size, percent)), workspace, "meetings")
     involved = stored(met.select("doc_id").distinct(), workspace, "involved")
     sets = stored(whole_sets(documents.join(sized(involved), "doc_id", "left_semi"), size), workspace, "sets")
-    to_hub = met.where("doc_id != hub").select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(verified(to_hub, sets, percent), workspace, "links")
+    near_hub = stored(possible(hub_pairs(met, percent), sets, percent), workspace, "near_hub")
+    links = stored(verified(near_hub, sets, percent), workspace, "links")
 
     parts = components(links)
     placed = met.join(sized(parts.withColumnRenamed("node", "doc_id")), "doc_id", "left").select(

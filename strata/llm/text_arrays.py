@@ -113,3 +113,19 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
             whole = np.uint64((int(whole) * int(BASE) + int(h)) & 0xFFFFFFFFFFFFFFFF)
         out[first[row]] = mix(np.array([whole]))[0]
     return out, first
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that all rows of a key come in one table."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key).to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield pa.Table.from_batches([*rest, batch.slice(0, cut)])
+            rest = []
+        rest.append(batch.slice(cut))
+    if rest:
+        yield pa.Table.from_batches(rest)

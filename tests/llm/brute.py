@@ -60,3 +60,29 @@ def overlap(texts, items, window=10):
                     found |= who
         out[d] = (len(w), len(hit), sorted(str(x) for x in found if x is not None))
     return out
+
+
+SECRETS = {
+    "assign": (re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+                          r"""([A-Za-z0-9+/_.=-]+)""", re.ASCII), 1, 6),
+    "access": (re.compile("AKIA[A-Z0-9]+"), 0, 20),
+    "hex": (re.compile("[0-9a-f]+"), 0, 24),
+}
+
+
+def secret_spans(text):
+    """Spans of the known forms of secrets as sorted kind:start:stop strings."""
+    kinds = list(SECRETS)
+    found = [(m.start(), kinds.index(k), m.end()) for k, (p, group, least) in SECRETS.items()
+             for m in p.finditer(text or "") if len(m.group(group)) >= least]
+    return [f"{kinds[k]}:{a}:{b}" for a, k, b in sorted(found)]
+
+
+def word_model(texts, learn):
+    """{doc: (tokens, known tokens, training tokens, log10 probability)} of the plain word model."""
+    import math
+    split = {d: [*re.findall(r"[^\x20\x09-\x0D]+", ascii_lower(t)), None] for d, t in texts.items()}
+    seen = Counter(w for d in learn for w in split[d])
+    n, v = sum(seen.values()), len(seen)
+    return {d: (len(ws), sum(w in seen for w in ws), n,
+                sum(math.log10((seen[w] + 0.5) / (n + 0.5 * (v + 1))) for w in ws)) for d, ws in split.items()}
