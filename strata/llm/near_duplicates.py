@@ -18,7 +18,7 @@ texts is lost.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -140,27 +140,24 @@ def hub_pairs(met: DataFrame, percent: int) -> DataFrame:
             .select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct())
 
 
-def whole_sets(documents: DataFrame, size: int) -> DataFrame:
-    """``(doc_id, members, point)``: the sorted shingle hashes and their count vector, packed."""
+def per_set(documents: DataFrame, size: int, column: str, pack: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``(doc_id, column)``: what ``pack`` makes of each document's sorted shingle hashes, as bytes."""
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, size):
-            yield pa.record_batch({
-                "doc_id": batch.column("doc_id"),
-                "members": pa.array([s.tobytes() for s in sets], pa.binary()),
-                "point": pa.array([count_tree.point(s).tobytes() for s in sets], pa.binary())})
+            yield pa.record_batch({"doc_id": batch.column("doc_id"),
+                                   column: pa.array([pack(s).tobytes() for s in sets], pa.binary())})
 
-    return documents.mapInArrow(pack, "doc_id long, members binary, point binary")
+    return documents.mapInArrow(each, f"doc_id long, {column} binary")
 
 
-def _beside(pairs: DataFrame, sets: DataFrame, column: str) -> DataFrame:
-    """``(a, b, left, right)``: a column of ``sets`` for both documents of each pair."""
-    values = sets.select("doc_id", column)
+def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``(a, b, left, right)``: a column of ``values`` for both documents of each pair."""
     return (pairs.join(values.withColumnsRenamed({"doc_id": "b", column: "right"}), "b")
             .join(values.withColumnsRenamed({"doc_id": "a", column: "left"}), "a").select("a", "b", "left", "right"))
 
 
-def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
     """The pairs whose count vectors allow enough shared shingles; the whole sets are not read."""
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +167,14 @@ def possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             enough = np.minimum(x, y).sum(axis=1) >= count_tree.needed(x.sum(axis=1), y.sum(axis=1), percent)
             yield batch.select(["a", "b"]).filter(pa.array(enough))
 
-    return _beside(pairs, sets, "point").mapInArrow(bound, "a long, b long")
+    return _beside(pairs, points, "point").mapInArrow(bound, "a long, b long")
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose whole sets are similar enough."""
+def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, workspace: str) -> DataFrame:
+    """The stored ``pairs(a, b)`` whose whole sets are similar enough; only their documents are read."""
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), workspace, "wanted")
+    members = stored(per_set(documents.join(sized(wanted), "doc_id", "left_semi"), size, "members", lambda s: s),
+                     workspace, "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -187,7 +187,7 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(merged) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return _beside(pairs, sets, "members").mapInArrow(compare, "a long, b long")
+    return _beside(pairs, members, "members").mapInArrow(compare, "a long, b long")
 
 
 def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
@@ -237,9 +237,10 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
     single = documents.where("doc_id is not null").join(sized(copies.select("doc_id")), "doc_id", "left_anti")
     met = stored(meetings(first_shingles(single, load, size, percent)), workspace, "meetings")
     involved = stored(met.select("doc_id").distinct(), workspace, "involved")
-    sets = stored(whole_sets(documents.join(sized(involved), "doc_id", "left_semi"), size), workspace, "sets")
-    near_hub = stored(possible(hub_pairs(met, percent), sets, percent), workspace, "near_hub")
-    links = stored(verified(near_hub, sets, percent), workspace, "links")
+    points = stored(per_set(documents.join(sized(involved), "doc_id", "left_semi"), size, "point", count_tree.point),
+                    workspace, "points")
+    near_hub = stored(possible(hub_pairs(met, percent), points, percent), workspace, "near_hub")
+    links = stored(verified(near_hub, documents, size, percent, f"{workspace}/hubs"), workspace, "links")
 
     parts = components(links)
     placed = met.join(sized(parts.withColumnRenamed("node", "doc_id")), "doc_id", "left").select(
@@ -250,8 +251,9 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
         F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).where("low != high")
         .groupBy("holders", "who").agg(F.min("shingle").alias("shingle")).select("shingle"))
     open_rows = (placed.join(mixed, "shingle", "left_semi")
-                 .join(sets.select("doc_id", "point"), "doc_id"))
-    more = stored(verified(tree_pairs(open_rows, percent), sets, percent), workspace, "more_links")
+                 .join(points, "doc_id"))
+    near = stored(tree_pairs(open_rows, percent), workspace, "near")
+    more = stored(verified(near, documents, size, percent, f"{workspace}/tree"), workspace, "more_links")
 
     everything = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     parts = components(everything).withColumnsRenamed({"node": "doc_id"})

@@ -30,7 +30,7 @@ from strata.llm.text_arrays import whole_runs
 from strata.session import new_workspace, read_table
 
 COSINE = 0.95
-RECALL = 0.999
+RECALL = 0.9999
 SEED = 29
 #: Vectors that a bucket should hold on average, and those compared at once at most.
 BUCKET_VECTORS = 32
