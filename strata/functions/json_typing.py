@@ -77,8 +77,17 @@ FIELDS = "__fields"
 
 
 def fields_map(body: str) -> Column:
-    """The JSON object in text column ``body`` as ``map<string, variant>``; NULL if it is not one."""
-    return F.expr(f"try_variant_get(try_parse_json({body}), '$', 'map<string, variant>')")
+    """The JSON object in text column ``body`` as ``map<string, variant>``; NULL if it is not one.
+
+    Spark's parser stops after the first JSON value and ignores what follows. Set
+    in brackets, a line with further text or a second object no longer parses to
+    an array of one. Only text that closes the bracket itself could still hide,
+    so lines with a ``]`` must parse inside an object as well.
+    """
+    alone = f"try_parse_json('[' || {body} || ']')"
+    inside = f"(NOT contains({body}, ']') OR try_parse_json('{{\"v\":' || {body} || '}}') IS NOT NULL)"
+    one = f"try_variant_get(CASE WHEN {inside} THEN {alone} END, '$', 'array<map<string, variant>>')"
+    return F.expr(f"get(get(filter(array({one}), a -> size(a) = 1), 0), 0)")
 
 
 def typed_record_columns(body: str, schema: Sequence[tuple[str, str]], fields: str = FIELDS,

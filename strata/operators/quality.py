@@ -137,9 +137,11 @@ def validate_rule(rule: Rule, schema: StructType | None, spark) -> str | None:
     try:
         with _expected_analysis_errors():
             resolved = probe.select(F.expr(rule.predicate).alias("p"))
+            dtype = resolved.schema["p"].dataType.simpleString()
+            if dtype in ("boolean", "void"):
+                probe.where(F.expr(rule.predicate)).schema  # a filter takes no aggregates or windows
     except Exception as exc:  # analysis and parse errors carry Spark's message
         return f"{type(exc).__name__}: {str(exc).splitlines()[0][:300]}"
-    dtype = resolved.schema["p"].dataType.simpleString()
     if dtype not in ("boolean", "void"):
         return f"predicate has type {dtype}, not boolean"
     return None

@@ -8,6 +8,7 @@ query, so a re-run resumes from stored progress and processes only new input.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from strata.config import LAYER_ORDER, TableSpec
+from strata.config import LAYER_ORDER, Rule, TableSpec
 from strata.entities import ENTITIES, Entity
 from strata.operators.audits import infer_fields
 from strata.operators.joins import star_join
@@ -65,7 +66,13 @@ def restore_empty_partition_text(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def quarantine_name(spec: TableSpec) -> str:
-    """Name of the quarantine table beside a layer table: ``orders_silver`` -> ``orders_quarantine``."""
+    """Name of the quarantine table beside a layer table.
+
+    ``orders_silver`` -> ``orders_quarantine``; tables of other layers keep their
+    whole name (``orders_bronze_quarantine``), so no two tables share one.
+    """
+    if spec.layer != "silver":
+        return f"{spec.table_name}_quarantine"
     suffix = f"_{spec.layer}"
     base = spec.table_name[: -len(suffix)] if spec.table_name.endswith(suffix) else spec.table_name
     return f"{base}_quarantine"
@@ -89,7 +96,8 @@ class LayerJob:
     dedup_horizon_seconds: int | None = None
     infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
     files_per_partition: int = 1         # writers per output partition value of a refresh
-    max_bytes_per_trigger: str | None = None   # bound on a micro-batch read from an upstream table
+    max_bytes_per_trigger: str | int | None = None   # bound on a micro-batch read from an upstream table
+    rules: Sequence[Rule] = ()           # all configured rules, also those that target no configured table
     parallel_tables: int = 4             # tables of one layer refreshed at the same time
     gold_name: str = "gold_view"
     results: dict[str, RefreshResult] = field(default_factory=dict)
@@ -141,7 +149,8 @@ class LayerJob:
 
     # -- running ------------------------------------------------------------------------
     def validate(self) -> None:
-        rules = [r for s in self.specs for r in s.rules]
+        """Fail when an enabled rule cannot be evaluated or targets no configured table, naming it."""
+        rules = list(dict.fromkeys([*self.rules, *(r for s in self.specs for r in s.rules)]))
         require_valid(rules, self._schemas, self.spark)
 
     def run(self, layers: tuple[str, ...] = ("raw", "bronze", "silver"), gold: bool = True) -> None:
@@ -210,7 +219,8 @@ class LayerJob:
             qname = quarantine_name(spec)
             self.results[qname] = refresh_quarantine(
                 self.spark, self.path(up.table_name), self._schemas[up.table_name], self.path(qname),
-                self.checkpoint(qname), spec.select_columns, spec.rules, query_name=qname)
+                self.checkpoint(qname), spec.select_columns, spec.rules, query_name=qname,
+                max_bytes_per_trigger=self.max_bytes_per_trigger)
             register_table(self.spark, self.namespace, qname, self.path(qname),
                            comment=f"Rows of {up.table_name} set aside by the quarantine rule of {name}",
                            properties={"quality": "quarantine"})

@@ -37,7 +37,7 @@ def layer_job(spark: SparkSession, tables_dir: str, name: str, **options) -> Lay
     specs = load_specs(read_table(spark, tables_dir, "layer_specs"), rules)
     landing = {s.source: LandingSource(tables_dir.rstrip("/"), f"{entity_of_source(s.source).landing_table}.parquet")
                for s in specs if s.layer == "raw"}
-    return LayerJob(spark, specs, new_workspace(spark, name), landing, **options)
+    return LayerJob(spark, specs, new_workspace(spark, name), landing, rules=rules, **options)
 
 
 # -- raw and bronze ------------------------------------------------------------------------

@@ -38,8 +38,15 @@ def quarantine_frame(df: DataFrame, select_columns: Sequence[str], rules: Sequen
     return project(df, select_columns).where(quarantine_match(rules))
 
 
+def byte_count(size: str | int) -> int:
+    """Bytes of a size such as ``"8g"``, ``"512m"`` or ``1000``."""
+    text = str(size).strip().lower().removesuffix("b")
+    power = "kmgt".find(text[-1:]) + 1 if text[-1:].isalpha() else 0
+    return int(text[:-1] if power else text) << (10 * power)
+
+
 def stream_table(spark: SparkSession, path: str, schema: StructType,
-                 max_bytes_per_trigger: str | None = None) -> DataFrame:
+                 max_bytes_per_trigger: str | int | None = None) -> DataFrame:
     """Incremental read of a stored table folder; only new committed files each refresh.
 
     ``max_bytes_per_trigger`` (for example ``"8g"``) splits a large backlog, such
@@ -47,7 +54,7 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     """
     reader = spark.readStream.schema(schema)
     if max_bytes_per_trigger:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        reader = reader.option("maxBytesPerTrigger", byte_count(max_bytes_per_trigger))
     df = reader.parquet(path)
     return df.drop(RUN_COLUMN) if RUN_COLUMN in df.columns else df
 
@@ -89,7 +96,8 @@ def run_to_table(df: DataFrame, target: str, checkpoint: str, partition_cols: Se
     result = RefreshResult()
     progress = q.recentProgress
     limit = int(df.sparkSession.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-    if len(progress) >= limit:
+    # Spark keeps fewer updates than the limit says, and one more for a trigger without data.
+    if len(progress) >= limit - 1:
         raise RuntimeError(f"{query_name}: more micro-batches than kept progress updates ({limit}); "
                            "raise spark.sql.streaming.numRecentProgressUpdates to keep every metric")
     for p in progress:
@@ -128,9 +136,10 @@ def refresh_layer(spark: SparkSession, source_path: str, source_schema: StructTy
 
 def refresh_quarantine(spark: SparkSession, source_path: str, source_schema: StructType, target: str,
                        checkpoint: str, select_columns: Sequence[str], rules: Sequence[Rule],
-                       query_name: str | None = None) -> RefreshResult:
+                       query_name: str | None = None,
+                       max_bytes_per_trigger: str | int | None = None) -> RefreshResult:
     """Refresh a quarantine table: upstream rows matching the enabled quarantine rule."""
-    src = stream_table(spark, source_path, source_schema)
+    src = stream_table(spark, source_path, source_schema, max_bytes_per_trigger)
     return run_to_table(quarantine_frame(src, select_columns, rules), target, checkpoint,
                         query_name=query_name)
 

@@ -58,3 +58,14 @@ def test_fixed_schema_rescues_ids_outside_32_bits(spark):
     t = typed(spark, ['{"id":18000000001,"product_id":7,"brand":"Acme","price":1}'], PRODUCT_FIXED_SCHEMA)
     assert t[0].id is None and t[0].product_id == 7 and t[0].price == 1.0
     assert json.loads(t[0]._rescued_data) == {"id": 18000000001}
+
+
+def test_text_after_the_object_keeps_the_whole_line(spark):
+    # Corrupted order lines made up for the test: text, brackets or a second record after the first.
+    lines = ['{"id":5}{"id":6}', '{"id":5} x', '{"id":5}] x', '{"id":5}] {}', '{"id":5}} {}', '{"id":5},{"id":6}',
+             '[{"id":5}]', '{"id":5},']
+    whole = [' {"id":5} ', '{"id":5,"tags":["]",{"a":1}]}']
+    t = typed(spark, lines + whole, ORDERS.record_schema)
+    for n, line in enumerate(lines):
+        assert t[n].id is None and t[n]._rescued_data == line, line
+    assert [t[len(lines) + n].id for n in range(2)] == [5, 5]

@@ -187,3 +187,27 @@ def test_each_bronze_row_has_exactly_one_outcome(job):
     silver = {r.id for r in job.read("orders_silver").collect()}
     quarantined = {r.id for r in job.read("orders_quarantine").collect()}
     assert kept == sorted(silver - quarantined)
+
+
+def ordered(rules):
+    return sorted(specs(rules), key=lambda s: ("raw", "bronze", "silver").index(s.layer))
+
+
+def test_enabled_rules_need_a_target_and_a_row_predicate(spark, scratch):
+    lost = RULES + [Rule(98, "orders_silvr", "drop", "lost", "price > 0", True)]
+    with pytest.raises(InvalidRuleError, match="lost"):
+        LayerJob(spark, ordered(lost), scratch, {}, rules=lost).validate()
+    summed = RULES + [Rule(97, "orders_silver", "drop", "summed", "sum(price) >= 0", True)]
+    with pytest.raises(InvalidRuleError, match="summed"):
+        LayerJob(spark, ordered(summed), scratch, {}).validate()
+
+
+def test_quarantine_tables_of_two_layers_have_their_own_names():
+    from strata.plans.layers import quarantine_name
+    names = [quarantine_name(s) for s in specs() if s.layer != "raw"]
+    assert len(set(names)) == len(names) and "orders_quarantine" in names
+
+
+def test_sizes_with_units():
+    from strata.streaming.refresh import byte_count
+    assert [byte_count(x) for x in ("8g", "512MB", "7", 1000)] == [8 << 30, 512 << 20, 7, 1000]
