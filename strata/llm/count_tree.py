@@ -11,12 +11,14 @@ from __future__ import annotations
 import numpy as np
 
 GROUPS = 128
+#: Groups of the vectors that screen single pairs: enough to tell sets of many thousand members apart.
+FINE_GROUPS = 1024
 PAGE = 32  #: points of a leaf, and children of an inner node
 
 
-def point(members: np.ndarray) -> np.ndarray:
-    """Number of 64-bit hashes in each group."""
-    return np.bincount((members & np.uint64(GROUPS - 1)).astype(np.int64), minlength=GROUPS).astype(np.int32)
+def point(members: np.ndarray, groups: int = GROUPS) -> np.ndarray:
+    """Number of 64-bit hashes in each group (a power of two)."""
+    return np.bincount((members & np.uint64(groups - 1)).astype(np.int64), minlength=groups).astype(np.int32)
 
 
 def needed(a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:

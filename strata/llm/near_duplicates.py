@@ -10,7 +10,8 @@ texts is lost.
    shingles only. The order puts shingles that many documents hold last: a
    passage copied everywhere brings nobody together.
 3. Under each shingle every class is first compared with the smallest one there,
-   and in large groups with a few more: that links most near copies in one pass.
+   then, where a large group is still in several components, with a few more:
+   that links most near copies in two passes.
 4. Where classes of different components still meet, an R-tree over their count
    vectors (``count_tree``) finds the pairs that can be similar.
 5. All found pairs are verified on the whole sets; components follow.
@@ -126,20 +127,38 @@ def meetings(emitted: DataFrame) -> DataFrame:
             .mapInArrow(mark, "shingle long, doc_id long, n long, hub long, hub_n long"))
 
 
-def hub_pairs(met: DataFrame, percent: int) -> DataFrame:
-    """Each document with the hubs of its shingles, where the two sizes allow a link."""
-    ranks = [F.xxhash64(F.lit(k), "doc_id") for k in range(FURTHER_HUBS)]
-    further = (met.groupBy("shingle").agg(F.count("*").alias("holders"), F.array(
-        *[F.min(F.struct(r.alias("r"), F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"))) for r in ranks])
-        .alias("hubs")).where(F.col("holders") > LARGE_GROUP).select("shingle", F.explode("hubs").alias("h"))
-        .select("shingle", "h.hub", "h.hub_n"))
-    columns = ["doc_id", "n", "hub", "hub_n"]
-    pairs = met.select(columns).union(met.drop("hub", "hub_n").join(further, "shingle").select(columns))
+def _sized_pairs(pairs: DataFrame, percent: int) -> DataFrame:
+    """Distinct ``(a, b)`` of documents and hubs whose set sizes allow a link."""
     return (pairs.where((F.col("doc_id") != F.col("hub"))
                         & (100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")))
             .select(F.least("hub", "doc_id").alias("a"), F.greatest("hub", "doc_id").alias("b")).distinct())
 
 
+def still_apart(met: DataFrame, links: DataFrame) -> DataFrame:
+    """``(shingle, doc_id, n, component)`` of shingles whose holders lie in several components.
+
+    Shingles with the same holders would repeat the same comparisons: one of them stays.
+    """
+    parts = components(links).withColumnRenamed("node", "doc_id")
+    placed = met.join(sized(parts), "doc_id", "left").select(
+        "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
+    mixed = (placed.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"),
+        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).where("low != high")
+        .groupBy("holders", "who").agg(F.min("shingle").alias("shingle")).select("shingle"))
+    return placed.join(mixed, "shingle", "left_semi")
+
+
+def further_hub_pairs(apart: DataFrame, percent: int) -> DataFrame:
+    """Documents of large groups with more hubs, chosen by id hashes, of other components."""
+    ranks = [F.xxhash64(F.lit(k), "doc_id") for k in range(FURTHER_HUBS)]
+    hubs = (apart.groupBy("shingle").agg(F.count("*").alias("holders"), F.array(
+        *[F.min(F.struct(r.alias("r"), F.col("doc_id").alias("hub"), F.col("n").alias("hub_n"),
+                         F.col("component").alias("hub_component"))) for r in ranks]).alias("hubs"))
+        .where(F.col("holders") > LARGE_GROUP).select("shingle", F.explode("hubs").alias("h")).select("shingle", "h.*"))
+    return _sized_pairs(apart.join(hubs, "shingle").where("component != hub_component"), percent)
+
+
 def per_set(documents: DataFrame, size: int, column: str, pack: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """``(doc_id, column)``: what ``pack`` makes of each document's sorted shingle hashes, as bytes."""
 
@@ -162,7 +181,9 @@ def possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
     def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(-1, count_tree.GROUPS)
+            if not batch.num_rows:
+                continue
+            x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.int32).reshape(batch.num_rows, -1)
                     for c in ("left", "right"))
             enough = np.minimum(x, y).sum(axis=1) >= count_tree.needed(x.sum(axis=1), y.sum(axis=1), percent)
             yield batch.select(["a", "b"]).filter(pa.array(enough))
@@ -171,10 +192,19 @@ def possible(pairs: DataFrame, points: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, documents: DataFrame, size: int, percent: int, workspace: str) -> DataFrame:
-    """The stored ``pairs(a, b)`` whose whole sets are similar enough; only their documents are read."""
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), workspace, "wanted")
-    members = stored(per_set(documents.join(sized(wanted), "doc_id", "left_semi"), size, "members", lambda s: s),
-                     workspace, "members")
+    """The stored ``pairs(a, b)`` whose whole sets are similar enough; only their documents are read.
+
+    Vectors of many groups screen the pairs first, so that few whole sets have to travel.
+    """
+
+    def both_sides(pairs: DataFrame, step: str) -> DataFrame:
+        ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), workspace, step)
+        return documents.join(sized(ids), "doc_id", "left_semi")
+
+    fine = stored(per_set(both_sides(pairs, "screened"), size, "point",
+                          lambda s: count_tree.point(s, count_tree.FINE_GROUPS)), workspace, "fine")
+    pairs = stored(possible(pairs, fine, percent), workspace, "left_over")
+    members = stored(per_set(both_sides(pairs, "wanted"), size, "members", lambda s: s), workspace, "members")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -239,21 +269,15 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
     involved = stored(met.select("doc_id").distinct(), workspace, "involved")
     points = stored(per_set(documents.join(sized(involved), "doc_id", "left_semi"), size, "point", count_tree.point),
                     workspace, "points")
-    near_hub = stored(possible(hub_pairs(met, percent), points, percent), workspace, "near_hub")
-    links = stored(verified(near_hub, documents, size, percent, f"{workspace}/hubs"), workspace, "links")
 
-    parts = components(links)
-    placed = met.join(sized(parts.withColumnRenamed("node", "doc_id")), "doc_id", "left").select(
-        "shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component"))
-    # Shingles with the same holders would repeat the same comparisons: one of them stays.
-    mixed = (placed.groupBy("shingle").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).where("low != high")
-        .groupBy("holders", "who").agg(F.min("shingle").alias("shingle")).select("shingle"))
-    open_rows = (placed.join(mixed, "shingle", "left_semi")
-                 .join(points, "doc_id"))
-    near = stored(tree_pairs(open_rows, percent), workspace, "near")
-    more = stored(verified(near, documents, size, percent, f"{workspace}/tree"), workspace, "more_links")
+    def link(pairs: DataFrame, step: str) -> DataFrame:
+        near = stored(possible(pairs, points, percent), workspace, f"{step}_pairs")
+        return stored(verified(near, documents, size, percent, f"{workspace}/{step}"), workspace, f"{step}_links")
+
+    links = link(_sized_pairs(met, percent), "hub")
+    links = links.union(link(further_hub_pairs(still_apart(met, links), percent), "further"))
+    near = stored(tree_pairs(still_apart(met, links).join(points, "doc_id"), percent), workspace, "tree_pairs")
+    more = stored(verified(near, documents, size, percent, f"{workspace}/tree"), workspace, "tree_links")
 
     everything = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     parts = components(everything).withColumnsRenamed({"node": "doc_id"})
