@@ -64,7 +64,7 @@ def outcome(rules: Sequence[Rule], quarantine: bool = True) -> Column:
 
 
 def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per enabled rule with the number of rows that violate it.
+    """One row per enabled rule with the number of rows that violate it, and of all rows.
 
     A drop rule is violated where its predicate is not TRUE; a quarantine rule
     counts the rows it matches. All rules are counted in one aggregation pass
@@ -73,8 +73,8 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     enabled = [r for r in rules if r.enabled]
     if not enabled:
         return df.sparkSession.createDataFrame(
-            [], "rule_id INT, target_table STRING, rule_name STRING, action STRING, rows BIGINT")
-    aggs = []
+            [], "rule_id INT, target_table STRING, rule_name STRING, action STRING, rows BIGINT, input_rows BIGINT")
+    aggs = [F.count(F.lit(1)).alias("input_rows")]
     for r in enabled:
         hit = F.coalesce(F.expr(r.predicate), F.lit(False))
         cond = ~hit if r.action == "drop" else hit
@@ -83,26 +83,9 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     stack = ", ".join(f"{r.rule_id}, '{_q(r.target_table)}', '{_q(r.rule_name)}', '{_q(r.action)}', r{r.rule_id}"
                       for r in enabled)
     return counts.selectExpr(
-        f"stack({len(enabled)}, {stack}) AS (rule_id, target_table, rule_name, action, rows)"
+        f"stack({len(enabled)}, {stack}) AS (rule_id, target_table, rule_name, action, rows)", "input_rows"
     ).select(F.col("rule_id").cast("int"), "target_table", "rule_name", "action",
-             F.col("rows").cast("bigint"))
-
-
-def observe_violations(df: DataFrame, rules: Sequence[Rule], name: str) -> DataFrame:
-    """Attach per-rule violation counts as observed metrics (works on streams)."""
-    enabled = [r for r in rules if r.enabled]
-    if not enabled:
-        return df
-    exprs = []
-    for r in enabled:
-        hit = F.coalesce(F.expr(r.predicate), F.lit(False))
-        exprs.append(F.count_if(~hit if r.action == "drop" else hit).alias(metric_name(r)))
-    return df.observe(name, *exprs)
-
-
-def metric_name(rule: Rule) -> str:
-    """Name of a rule's observed metric."""
-    return f"rule_{rule.rule_id}"
+             F.col("rows").cast("bigint"), "input_rows")
 
 
 def _q(s: str) -> str:

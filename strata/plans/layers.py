@@ -10,29 +10,49 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.config import LAYER_ORDER, Rule, TableSpec
 from strata.entities import ENTITIES, Entity
 from strata.operators.audits import infer_fields
 from strata.operators.joins import star_join
-from strata.operators.quality import metric_name, require_valid
-from strata.sources.landing import read_lines, stream_lines
+from strata.operators.quality import require_valid
+from strata.sources.landing import read_json_files, read_lines, stream_json_files, stream_lines
 from strata.streaming.ingest import RawIngest
-from strata.streaming.refresh import (RefreshResult, output_schema, read_layer, refresh_layer,
-                                      refresh_quarantine)
-from strata.streaming.tables import path_exists, read_stored, register_table
+from strata.streaming.refresh import output_schema, read_layer, refresh_layer, refresh_quarantine
+from strata.streaming.tables import RUN_COLUMN, ensure_folder, path_exists, register_table
+
+METRICS_SCHEMA = ("rule_id INT, target_table STRING, rule_name STRING, action STRING, rows BIGINT, "
+                  f"input_rows BIGINT, refresh STRING, {RUN_COLUMN} BIGINT")
 
 
 @dataclass(frozen=True)
 class LandingSource:
-    """Where a landing folder's lines live: a folder, optionally narrowed by a file glob."""
+    """Where an entity's records land.
+
+    ``lines``: a folder of Parquet files whose rows are landed lines, optionally
+    narrowed by a file glob. ``json``: a folder of JSON files, as producers drop them.
+    """
     folder: str
     glob: str | None = None
+    format: str = "lines"
+
+    def __post_init__(self):
+        if self.format not in ("lines", "json"):
+            raise ValueError(f"unknown landing format {self.format!r}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        if self.format == "json":
+            return read_json_files(spark, self.folder, self.glob)
+        return read_lines(spark, self.folder, self.glob)
+
+    def stream(self, spark: SparkSession, max_files_per_trigger: int | None = None) -> DataFrame:
+        read = stream_json_files if self.format == "json" else stream_lines
+        return read(spark, self.folder, self.glob, max_files_per_trigger)
 
 
 def load_record_schema(spark: SparkSession, path: str) -> tuple[tuple[str, str], ...]:
@@ -95,12 +115,13 @@ class LayerJob:
     exclude_quarantined: bool = False    # silver keeps only rows the quarantine rule does not match
     dedup_horizon_seconds: int | None = None
     infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
-    files_per_partition: int = 1         # writers per output partition value of a refresh
+    files_per_partition: int = 4         # most writers per output partition value of a refresh
     max_bytes_per_trigger: str | int | None = None   # bound on a micro-batch read from an upstream table
+    max_files_per_trigger: int | None = None         # bound on a micro-batch read from a landing folder
+    refresh_label: str | None = None     # marks the rule counts of the coming refreshes, e.g. with their date
     rules: Sequence[Rule] = ()           # all configured rules, also those that target no configured table
     parallel_tables: int = 4             # tables of one layer refreshed at the same time
     gold_name: str = "gold_view"
-    results: dict[str, RefreshResult] = field(default_factory=dict)
 
     def __post_init__(self):
         self._schemas: dict[str, StructType] = {}
@@ -110,7 +131,7 @@ class LayerJob:
                 record = self._record_schema(spec)
                 self._record_schemas[spec.table_name] = record
                 self._schemas[spec.table_name] = StructType.fromDDL(
-                    ", ".join(f"`{n}` {t}" for n, t in record) + ", _rescued_data STRING")
+                    ", ".join([*(f"`{n}` {t}" for n, t in record), "_rescued_data STRING"]))
             else:
                 up = self._schemas[self._spec(spec.source).table_name]
                 self._schemas[spec.table_name] = output_schema(self.spark, up, spec.select_columns)
@@ -125,7 +146,7 @@ class LayerJob:
         path = self.inferred_schema_path(spec.table_name)
         if not path_exists(self.spark, path) and spec.source in self.landing:
             src = self.landing[spec.source]
-            infer_fields(read_lines(self.spark, src.folder, src.glob)).write.mode("overwrite").parquet(path)
+            infer_fields(src.read(self.spark)).write.mode("overwrite").parquet(path)
         return load_record_schema(self.spark, path)
 
     # -- names and places --------------------------------------------------------------
@@ -196,57 +217,47 @@ class LayerJob:
 
     def refresh_table(self, spec: TableSpec) -> None:
         name = spec.table_name
-        tags = {"quality": spec.layer}
         if spec.layer == "raw":
-            src = self.landing[spec.source]
             ingest = RawIngest(self.spark, self._record_schemas[name], self.path(name),
                                self.checkpoint(name), spec.dedup_keys or ("id",), self.dedup_horizon_seconds)
-            ingest.refresh(stream_lines(self.spark, src.folder, src.glob), query_name=name)
-            register_table(self.spark, self.namespace, name, self.path(name), comment=spec.comment,
-                           properties=tags, partition_cols=("ingest_run",))
+            ingest.refresh(self.landing[spec.source].stream(self.spark, self.max_files_per_trigger), query_name=name)
+            self._register(name, spec, spec.comment, spec.layer)
             return
-        up = self._spec(spec.source)
-        quarantine_on = self.exclude_quarantined and bool(spec.quarantine_rules)
-        self.results[name] = refresh_layer(
-            self.spark, self.path(up.table_name), self._schemas[up.table_name], self.path(name),
-            self.checkpoint(name), spec.select_columns, spec.rules, spec.partition_cols,
-            quarantine=quarantine_on, query_name=name, files_per_partition=self.files_per_partition,
-            max_bytes_per_trigger=self.max_bytes_per_trigger)
-        register_table(self.spark, self.namespace, name, self.path(name), comment=spec.comment,
-                       properties=tags, partition_cols=spec.partition_cols)
-        self._publish_metrics(spec, self.results[name])
+        up = self._spec(spec.source).table_name
+        refresh_layer(self.spark, self.path(up), self._schemas[up], self.path(name), self.checkpoint(name),
+                      spec.select_columns, spec.rules, spec.partition_cols,
+                      quarantine=self.exclude_quarantined and bool(spec.quarantine_rules), query_name=name,
+                      files_per_partition=self.files_per_partition,
+                      max_bytes_per_trigger=self.max_bytes_per_trigger,
+                      metrics_path=f"{self.metrics_path()}/table={name}", refresh_label=self.refresh_label)
+        self._register(name, spec, spec.comment, spec.layer, spec.partition_cols)
         if self.write_quarantine and spec.quarantine_rules:
             qname = quarantine_name(spec)
-            self.results[qname] = refresh_quarantine(
-                self.spark, self.path(up.table_name), self._schemas[up.table_name], self.path(qname),
-                self.checkpoint(qname), spec.select_columns, spec.rules, query_name=qname,
-                max_bytes_per_trigger=self.max_bytes_per_trigger)
-            register_table(self.spark, self.namespace, qname, self.path(qname),
-                           comment=f"Rows of {up.table_name} set aside by the quarantine rule of {name}",
-                           properties={"quality": "quarantine"})
+            refresh_quarantine(self.spark, self.path(up), self._schemas[up], self.path(qname),
+                               self.checkpoint(qname), spec.select_columns, spec.rules, query_name=qname,
+                               max_bytes_per_trigger=self.max_bytes_per_trigger)
+            self._register(qname, spec, f"Rows of {up} set aside by the quarantine rule of {name}", "quarantine")
+
+    def _register(self, name: str, spec: TableSpec, comment: str, quality: str,
+                  partition_cols: Sequence[str] = ()) -> None:
+        """Name a refreshed table in the catalog; one without rows so far becomes an empty table."""
+        schema = StructType([*self._schemas[spec.table_name].fields, StructField(RUN_COLUMN, LongType())])
+        register_table(self.spark, self.namespace, name, self.path(name), comment=comment,
+                       properties={"quality": quality}, partition_cols=(*partition_cols, RUN_COLUMN), schema=schema)
 
     def metrics_path(self) -> str:
         return f"{self.workspace}/tables/quality_metrics"
 
-    def _publish_metrics(self, spec: TableSpec, result: RefreshResult) -> None:
-        """Store the rule counts observed in each micro-batch of a refresh (a few rows per batch)."""
-        by_name = {metric_name(r): r for r in spec.rules if r.enabled}
-        rows = [(spec.table_name, batch, r.rule_id, r.rule_name, r.action, int(values.get(m, 0)))
-                for batch, values in result.batch_metrics for m, r in by_name.items()]
-        if rows:
-            (self.spark.createDataFrame(rows, "table_name STRING, batch_id BIGINT, rule_id INT, rule_name STRING, "
-                                              "action STRING, rows BIGINT")
-             .write.mode("append").parquet(f"{self.metrics_path()}/table={spec.table_name}"))
+    def batch_metrics(self) -> DataFrame:
+        """Violation counts per rule and micro-batch (``ingest_run``), with the label of its refresh."""
+        ensure_folder(self.spark, self.metrics_path())
+        return (self.spark.read.schema(METRICS_SCHEMA).parquet(self.metrics_path())
+                .withColumnRenamed("target_table", "table_name"))
 
     def quality_metrics(self) -> DataFrame:
-        """Violation counts per rule, accumulated over every refresh so far.
-
-        A micro-batch retried after its metrics were stored appears twice with
-        the same batch id; such repeats are counted once.
-        """
-        df = self.spark.read.parquet(self.metrics_path()).drop("table")
-        once = df.dropDuplicates(["table_name", "batch_id", "rule_id"])
-        return once.groupBy("rule_id", "table_name", "rule_name", "action").agg(F.sum("rows").alias("rows"))
+        """Violation counts per rule, accumulated over every refresh so far."""
+        return (self.batch_metrics().groupBy("rule_id", "table_name", "rule_name", "action")
+                .agg(F.sum("rows").alias("rows")))
 
     def refresh_gold(self) -> None:
         """Recompute the gold view from silver snapshots and overwrite it."""
@@ -271,7 +282,5 @@ class LayerJob:
                 if quarantine_name(s) == name and s.quarantine_rules:
                     return read_layer(self.spark, self.path(name), self._schemas[s.table_name])
             raise
-        if spec.layer == "raw":
-            return read_stored(self.spark, self.path(spec.table_name))
         df = read_layer(self.spark, self.path(spec.table_name), self._schemas[spec.table_name])
         return restore_empty_partition_text(df, spec)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from strata.entities import ARRIVAL_ORDER
 from strata.functions.json_typing import type_records
@@ -57,28 +58,31 @@ def typed_lines(lines: DataFrame, schema: Sequence[tuple[str, str]],
     return type_records(spread(lines), "body", schema, keep=keep)
 
 
-def stream_json_files(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_json_files(spark: SparkSession, folder: str, glob: str | None = None,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Landed JSON files as landed lines: one row per line, read incrementally.
 
     Drops are folders of part files, so the folder is searched recursively.
     Each file is read whole and split into numbered lines; its modification
     time is the time it landed.
     """
-    reader = (spark.readStream.format("text").option("wholetext", "true")
-              .option("recursiveFileLookup", "true"))
+    reader = _whole_files(spark.readStream, glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _file_lines(reader.load(folder))
 
 
-def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_json_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
     """Batch form of ``stream_json_files``."""
-    files = spark.read.format("text").option("wholetext", "true").option("recursiveFileLookup", "true").load(folder)
-    return _file_lines(files)
+    return _file_lines(_whole_files(spark.read, glob).load(folder))
+
+
+def _whole_files(reader, glob: str | None):
+    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    return reader.option("pathGlobFilter", glob) if glob else reader
 
 
 def _file_lines(files: DataFrame) -> DataFrame:
-    from pyspark.sql import functions as F
     lines = files.select(F.col("_metadata.file_path").alias("file_path"),
                          F.col("_metadata.file_modification_time").alias("landed_at"),
                          F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\n")).alias("pos", "body"))

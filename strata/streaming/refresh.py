@@ -1,34 +1,25 @@
 """Bronze and silver layers: triggered stream-to-table refreshes.
 
 Each refresh reads only the upstream files not yet processed (Spark's file
-stream source), applies the configured projection and quality rules and
-appends through the Parquet file sink. The sink's commit log makes each refresh
-exactly-once across retries and restarts, and downstream readers (batch or
-stream) only see committed files.
+stream source) and applies the configured projection and quality rules. A
+micro-batch stores its rows and its rule counts in partitions named after it,
+with dynamic partition overwrite: a micro-batch repeated after a crash replaces
+what its first attempt wrote, so no row and no count is lost or doubled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from strata.config import Rule
-from strata.operators.quality import apply_drop_rules, observe_violations, quarantine_match
+from strata.operators.quality import apply_drop_rules, quarantine_match, violation_counts
 from strata.streaming.tables import RUN_COLUMN
 
 
-@dataclass
-class RefreshResult:
-    rows_written: int = 0
-    batches: int = 0
-    metrics: dict = field(default_factory=dict)             # summed over the refresh's micro-batches
-    batch_metrics: list = field(default_factory=list)       # (micro-batch id, {metric: value})
-
-
 def project(df: DataFrame, select_columns: Sequence[str]) -> DataFrame:
     """Apply a configured select list of ``*`` and aliased SQL expressions."""
     return df.selectExpr(*select_columns)
@@ -59,8 +50,8 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     return df.drop(RUN_COLUMN) if RUN_COLUMN in df.columns else df
 
 
-def cluster_for_partitions(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int = 1) -> DataFrame:
-    """Shuffle rows so each output partition is written by ``files_per_partition`` tasks.
+def cluster_for_partitions(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int = 4) -> DataFrame:
+    """Shuffle rows so each output partition is written by up to ``files_per_partition`` tasks.
 
     Without it every task writes a file into every partition it sees (tasks x
     partitions small files). The salt spreads one partition value over several
@@ -79,69 +70,66 @@ def cluster_for_partitions(df: DataFrame, partition_cols: Sequence[str], files_p
     return df.repartition(n, *cols, salt)
 
 
-def run_to_table(df: DataFrame, target: str, checkpoint: str, partition_cols: Sequence[str] = (),
-                 query_name: str | None = None, metrics_name: str | None = None) -> RefreshResult:
-    """Append a streaming frame to ``target`` with a triggered (``availableNow``) run."""
+def store_run(df: DataFrame, path: str, run: int, partition_cols: Sequence[str] = ()) -> None:
+    """Write the rows of micro-batch ``run``, replacing those of an earlier attempt."""
+    (df.withColumn(RUN_COLUMN, F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_cols, RUN_COLUMN).parquet(path))
+
+
+def run_batches(df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
+                query_name: str | None = None) -> None:
+    """Hand every micro-batch not yet processed to ``process``, then stop (``availableNow``)."""
+    writer = (df.writeStream.foreachBatch(lambda batch, run: process(batch, int(run)))
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    _finish(writer, query_name)
+
+
+def run_to_table(df: DataFrame, target: str, checkpoint: str, query_name: str | None = None) -> None:
+    """Append a streaming frame to ``target`` through the exactly-once file sink, then stop."""
     writer = (df.writeStream.format("parquet").option("path", target)
-              .option("checkpointLocation", checkpoint).outputMode("append")
-              .trigger(availableNow=True))
-    if partition_cols:
-        writer = writer.partitionBy(*partition_cols)
-    if query_name:
-        writer = writer.queryName(query_name)
-    q = writer.start()
-    q.awaitTermination()
-    if q.exception():
-        raise q.exception()
-    result = RefreshResult()
-    progress = q.recentProgress
-    limit = int(df.sparkSession.conf.get("spark.sql.streaming.numRecentProgressUpdates", "100"))
-    # Spark keeps fewer updates than the limit says, and one more for a trigger without data.
-    if len(progress) >= limit - 1:
-        raise RuntimeError(f"{query_name}: more micro-batches than kept progress updates ({limit}); "
-                           "raise spark.sql.streaming.numRecentProgressUpdates to keep every metric")
-    for p in progress:
-        result.batches += 1
-        result.rows_written += int(p["numInputRows"] or 0)
-        observed = p["observedMetrics"] or {}
-        for name, row in observed.items():
-            if metrics_name and name != metrics_name:
-                continue
-            values = {k: int(v or 0) for k, v in (row.asDict() if hasattr(row, "asDict") else dict(row)).items()}
-            result.batch_metrics.append((int(p["batchId"]), values))
-            for k, v in values.items():
-                result.metrics[k] = result.metrics.get(k, 0) + v
-    return result
+              .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True))
+    _finish(writer, query_name)
+
+
+def _finish(writer, query_name: str | None) -> None:
+    query = (writer.queryName(query_name) if query_name else writer).start()
+    query.awaitTermination()
+    if query.exception():
+        raise query.exception()
 
 
 def refresh_layer(spark: SparkSession, source_path: str, source_schema: StructType, target: str,
                   checkpoint: str, select_columns: Sequence[str], rules: Sequence[Rule] = (),
                   partition_cols: Sequence[str] = (), quarantine: bool = False,
-                  query_name: str | None = None, files_per_partition: int = 1,
-                  max_bytes_per_trigger: str | None = None) -> RefreshResult:
+                  query_name: str | None = None, files_per_partition: int = 4,
+                  max_bytes_per_trigger: str | int | None = None,
+                  metrics_path: str | None = None, refresh_label: str | None = None) -> None:
     """Refresh one bronze or silver table from its upstream table folder.
 
-    Per-rule violation counts of the refresh's input are published as observed
-    metrics (named ``<query>_rules``) and returned summed over its batches.
+    With ``metrics_path``, the violations of every enabled rule among a
+    micro-batch's rows are stored there, marked with ``refresh_label``.
     """
-    src = stream_table(spark, source_path, source_schema, max_bytes_per_trigger)
-    metrics_name = f"{query_name or 'layer'}_rules"
-    observed = observe_violations(project(src, select_columns), rules, metrics_name)
-    out = observed
-    if quarantine:
-        out = out.where(~quarantine_match(rules))
-    out = cluster_for_partitions(apply_drop_rules(out, rules), partition_cols, files_per_partition)
-    return run_to_table(out, target, checkpoint, partition_cols, query_name, metrics_name)
+    def process(batch: DataFrame, run: int) -> None:
+        rows = project(batch, select_columns)
+        if metrics_path and any(r.enabled for r in rules):
+            counts = violation_counts(rows, rules).withColumn("refresh", F.lit(refresh_label).cast("string"))
+            store_run(counts, metrics_path, run)
+        kept = rows.where(~quarantine_match(rules)) if quarantine else rows
+        kept = cluster_for_partitions(apply_drop_rules(kept, rules), partition_cols, files_per_partition)
+        store_run(kept, target, run, partition_cols)
+
+    run_batches(stream_table(spark, source_path, source_schema, max_bytes_per_trigger), process, checkpoint,
+                query_name)
 
 
 def refresh_quarantine(spark: SparkSession, source_path: str, source_schema: StructType, target: str,
                        checkpoint: str, select_columns: Sequence[str], rules: Sequence[Rule],
                        query_name: str | None = None,
-                       max_bytes_per_trigger: str | int | None = None) -> RefreshResult:
+                       max_bytes_per_trigger: str | int | None = None) -> None:
     """Refresh a quarantine table: upstream rows matching the enabled quarantine rule."""
-    src = stream_table(spark, source_path, source_schema, max_bytes_per_trigger)
-    return run_to_table(quarantine_frame(src, select_columns, rules), target, checkpoint,
-                        query_name=query_name)
+    run_batches(stream_table(spark, source_path, source_schema, max_bytes_per_trigger),
+                lambda batch, run: store_run(quarantine_frame(batch, select_columns, rules), target, run),
+                checkpoint, query_name)
 
 
 def output_schema(spark: SparkSession, upstream: StructType, select_columns: Sequence[str]) -> StructType:

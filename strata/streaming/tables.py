@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from strata.session import state_root
 
@@ -19,13 +20,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def ensure_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder of a table that has no files yet, so that readers find an empty table."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":   # the folder holds no files yet
+            return None
+        raise
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
@@ -36,16 +45,23 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, *,
                    comment: str = "", properties: dict | None = None,
-                   partition_cols: Sequence[str] = ()) -> str:
+                   partition_cols: Sequence[str] = (), schema: StructType | None = None) -> str:
     """Name a stored Parquet folder in the session catalog, with its comment and tags.
 
-    The table is external: dropping the name never removes the data.
+    The table is external: dropping the name never removes the data. With a
+    declared ``schema`` (partition columns included) the folder may be empty.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{_q(state_root(spark))}/catalog/{namespace}.db'")
     full = f"`{namespace}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     props = ", ".join(f"'{k}' = '{_q(str(v))}'" for k, v in (properties or {}).items())
-    spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{_q(path)}'"
+    columns = partitions = ""
+    if schema is not None:
+        ensure_folder(spark, path)
+        columns = " (" + ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
+        if partition_cols:
+            partitions = f" PARTITIONED BY ({', '.join(_name(c) for c in partition_cols)})"
+    spark.sql(f"CREATE TABLE {full}{columns} USING parquet{partitions} LOCATION '{_q(path)}'"
               + (f" COMMENT '{_q(comment)}'" if comment else "")
               + (f" TBLPROPERTIES ({props})" if props else ""))
     if partition_cols:
@@ -53,5 +69,9 @@ def register_table(spark: SparkSession, namespace: str, name: str, path: str, *,
     return f"{namespace}.{name}"
 
 
+def _name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
 def _q(s: str) -> str:
     return s.replace("\\", "\\\\").replace("'", "\\'")
