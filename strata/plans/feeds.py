@@ -18,7 +18,7 @@ from strata.entities import Entity
 from strata.operators.joins import star_join
 from strata.operators.scd import ChangeFeed
 from strata.sources.feeds import feed_schema, stream_feed
-from strata.streaming.refresh import run_to_table
+from strata.streaming.refresh import byte_count, run_to_table
 from strata.streaming.scd_incremental import ScdMaintainer
 from strata.streaming.tables import read_stored, register_table
 
@@ -40,6 +40,7 @@ class ChangeFeedJob:
     type2: bool | set[str] = True
     buckets: int = 64
     parallel_feeds: int = 3
+    max_bytes_per_trigger: str | int | None = None   # bound on a micro-batch, e.g. "8g", for large backlogs
     namespace: str = "strata"
     gold_name: str = "gold_materialized_view"
     maintainers: dict[str, ScdMaintainer] = field(default_factory=dict)
@@ -58,10 +59,14 @@ class ChangeFeedJob:
     def staging_path(self, name: str) -> str:
         return f"{self.workspace}/tables/{name}_source_view"
 
+    def _stream(self, name: str, folder: str, glob: str | None = None) -> DataFrame:
+        bound = byte_count(self.max_bytes_per_trigger) if self.max_bytes_per_trigger else None
+        return stream_feed(self.spark, folder, self._schemas[name], glob, max_bytes_per_trigger=bound)
+
     def stage(self, name: str) -> None:
         """Copy the feed rows not yet staged, exactly once."""
         src = self.sources[name]
-        stream = stream_feed(self.spark, src.folder, self._schemas[name], src.glob)
+        stream = self._stream(name, src.folder, src.glob)
         run_to_table(stream, self.staging_path(name), f"{self.workspace}/checkpoints/{name}_source_view",
                      query_name=f"{name}_source_view")
         register_table(self.spark, self.namespace, f"{name}_source_view", self.staging_path(name),
@@ -69,7 +74,7 @@ class ChangeFeedJob:
 
     def maintain(self, name: str) -> None:
         """Apply newly staged rows to the type 1 and type 2 tables."""
-        staged = stream_feed(self.spark, self.staging_path(name), self._schemas[name])
+        staged = self._stream(name, self.staging_path(name))
         m = self.maintainers[name]
         m.refresh(staged, query_name=f"{name}_scd")
         for kind, table in (("type1", m.type1), ("type2", m.type2)):

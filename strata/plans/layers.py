@@ -115,7 +115,6 @@ class LayerJob:
     exclude_quarantined: bool = False    # silver keeps only rows the quarantine rule does not match
     dedup_horizon_seconds: int | None = None
     infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
-    files_per_partition: int = 4         # most writers per output partition value of a refresh
     max_bytes_per_trigger: str | int | None = None   # bound on a micro-batch read from an upstream table
     max_files_per_trigger: int | None = None         # bound on a micro-batch read from a landing folder
     refresh_label: str | None = None     # marks the rule counts of the coming refreshes, e.g. with their date
@@ -227,7 +226,6 @@ class LayerJob:
         refresh_layer(self.spark, self.path(up), self._schemas[up], self.path(name), self.checkpoint(name),
                       spec.select_columns, spec.rules, spec.partition_cols,
                       quarantine=self.exclude_quarantined and bool(spec.quarantine_rules), query_name=name,
-                      files_per_partition=self.files_per_partition,
                       max_bytes_per_trigger=self.max_bytes_per_trigger,
                       metrics_path=f"{self.metrics_path()}/table={name}", refresh_label=self.refresh_label)
         self._register(name, spec, spec.comment, spec.layer, spec.partition_cols)
@@ -243,7 +241,7 @@ class LayerJob:
         """Name a refreshed table in the catalog; one without rows so far becomes an empty table."""
         schema = StructType([*self._schemas[spec.table_name].fields, StructField(RUN_COLUMN, LongType())])
         register_table(self.spark, self.namespace, name, self.path(name), comment=comment,
-                       properties={"quality": quality}, partition_cols=(*partition_cols, RUN_COLUMN), schema=schema)
+                       properties={"quality": quality}, partition_cols=(RUN_COLUMN, *partition_cols), schema=schema)
 
     def metrics_path(self) -> str:
         return f"{self.workspace}/tables/quality_metrics"

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCTS, Entity
 from strata.operators.asof import asof_lookup
 from strata.operators.joins import GOLD_COLUMNS
+from strata.operators.medians import exact_median
 from strata.operators.scd import as_of, feed_for, rejected_changes
 from strata.plans.feeds import ChangeFeedJob, FeedSource
 from strata.session import new_workspace, prepare, read_table
@@ -139,6 +140,57 @@ def scd_layers_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.gold()
 
 
+def feed_first_load(spark: SparkSession, tables_dir: str, max_bytes_per_trigger: str | int = "8g") -> DataFrame:
+    """First load of the whole job in micro-batches of bounded size, with the rows and keys of every table."""
+    job = feed_job(spark, tables_dir, "feed_first_load", max_bytes_per_trigger=max_bytes_per_trigger)
+    job.run()
+    return load_report(job)
+
+
+def load_report(job: ChangeFeedJob) -> DataFrame:
+    """Per table of a change-feed job its rows, distinct keys and, for type 2, current versions."""
+    tables = [(job.gold_name, job.gold(), ORDERS.key, False)]
+    for name, entity in job.entities.items():
+        tables += [(f"{name}_source_view", job.staged(name), entity.key, False),
+                   (f"{name}_type1", job.type1_table(name), entity.key, False),
+                   (f"{name}_type2", job.type2_table(name), entity.key, True)]
+    return reduce(DataFrame.unionByName, [
+        df.agg(F.count(F.lit(1)).alias("rows"), F.countDistinct(key).alias("keys"),
+               (F.count_if(F.col("valid_to").isNull()) if versions else F.lit(None).cast("bigint"))
+               .alias("current_rows"))
+        .select(F.lit(table).alias("table_name"), "rows", "keys", "current_rows")
+        for table, df, key, versions in tables])
+
+
+def order_status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long orders stay in each status, by the status that follows."""
+    return status_durations(_scd(spark, tables_dir, ORDERS, 2, "order_status_durations"))
+
+
+def status_durations(history: DataFrame) -> DataFrame:
+    """Stays per status and following status, with median, mean and longest length in seconds.
+
+    Neighbouring versions with the same status form one stay. An order's last
+    stay has not ended: it counts, without lengths and without a next status.
+    """
+    versions = Window.partitionBy("order_id").orderBy("valid_from")
+    status = F.col("order_status")
+    opens = F.lag(F.lit(True)).over(versions).isNull() | ~status.eqNullSafe(F.lag(status).over(versions))
+    stays = (history.select("order_id", status, "valid_from", opens.alias("__opens")).where("__opens")
+             .select(status, F.lead(F.lit(True)).over(versions).isNotNull().alias("ended"),
+                     F.lead(status).over(versions).alias("next_status"),
+                     (F.unix_micros(F.lead("valid_from").over(versions)) - F.unix_micros("valid_from"))
+                     .alias("micros")))
+    keys = ["order_status", "ended", "next_status"]
+    summary = stays.groupBy(*keys).agg(F.count(F.lit(1)).alias("stays"), F.avg("micros").alias("mean"),
+                                       F.max("micros").alias("longest")).alias("s")
+    medians = exact_median(stays, keys, "micros", width=60_000_000).alias("m")
+    same = reduce(lambda a, b: a & b, [F.col(f"s.{k}").eqNullSafe(F.col(f"m.{k}")) for k in keys])
+    return summary.join(medians, same, "left").select(
+        *[f"s.{k}" for k in keys], "stays", (F.col("median") / 1e6).alias("median_seconds"),
+        (F.col("mean") / 1e6).alias("mean_seconds"), (F.col("longest") / 1e6).alias("max_seconds"))
+
+
 def gold_orders_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Non-pending orders with the customer name and brand valid when the order last changed."""
     job = feed_job(spark, tables_dir, "gold_orders_point_in_time", type1={"orders"},
@@ -299,3 +351,23 @@ FROM o JOIN c ON o.customer_id = c.customer_id AND c.valid_from <= o.timestamp
                  AND (p.valid_to IS NULL OR o.timestamp < p.valid_to)
 WHERE o.order_status <> 'Pending'"""
 SCD_LAYERS_FULL_RUN_SQL = GOLD_CURRENT_ORDERS_SQL
+
+ORDER_STATUS_DURATIONS_SQL = f"""
+WITH v AS (SELECT order_id, order_status, valid_from,
+                  row_number() OVER w = 1 OR order_status IS DISTINCT FROM lag(order_status) OVER w AS opens
+           FROM ({ORDERS_SCD2_SQL}) WINDOW w AS (PARTITION BY order_id ORDER BY valid_from)),
+     s AS (SELECT order_status, lead(1) OVER w IS NOT NULL AS ended, lead(order_status) OVER w AS next_status,
+                  epoch_us(lead(valid_from) OVER w) - epoch_us(valid_from) AS micros
+           FROM v WHERE opens WINDOW w AS (PARTITION BY order_id ORDER BY valid_from))
+SELECT order_status, ended, next_status, count(*) AS stays, median(micros) / 1e6 AS median_seconds,
+       avg(micros) / 1e6 AS mean_seconds, max(micros) / 1e6 AS max_seconds
+FROM s GROUP BY ALL"""
+
+FEED_FIRST_LOAD_SQL = " UNION ALL ".join(
+    [f"SELECT 'gold_materialized_view' AS table_name, count(*) AS rows, count(DISTINCT order_id) AS keys, "
+     f"CAST(NULL AS BIGINT) AS current_rows FROM ({GOLD_CURRENT_ORDERS_SQL})"]
+    + [f"SELECT '{e.name}_{kind}', count(*), count(DISTINCT {e.key}), {current} FROM ({sql})"
+       for e, t1, t2 in ((ORDERS, ORDERS_SCD1_SQL, ORDERS_SCD2_SQL), (CUSTOMERS, CUSTOMERS_SCD1_SQL, CUSTOMERS_SCD2_SQL),
+                         (PRODUCTS, PRODUCTS_SCD1_SQL, PRODUCTS_SCD2_SQL))
+       for kind, sql, current in (("source_view", f"SELECT * FROM {e.feed_table}", "NULL"), ("type1", t1, "NULL"),
+                                  ("type2", t2, "count(*) FILTER (WHERE valid_to IS NULL)"))])

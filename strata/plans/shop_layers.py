@@ -20,10 +20,11 @@ from strata.entities import CUSTOMERS, ENTITIES, ORDERS, PRODUCT_FIXED_SCHEMA, P
 from strata.operators.audits import delay_seconds, repeated_ids
 from strata.operators.joins import latest_per_key, star_join
 from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome
-from strata.operators.scd import ChangeFeed, scd_type2, split_hot_keys
+from strata.operators.scd import ChangeFeed, scd_type2
 from strata.plans.layers import LandingSource, LayerJob, entity_of_source, quarantine_name
 from strata.session import new_workspace, prepare, read_table
 from strata.sources.landing import read_lines, typed_lines
+from strata.streaming.tables import RUN_COLUMN
 
 SILVER = {"orders": "orders_silver", "customers": "customers_silver", "products": "products_silver"}
 BRONZE = {"orders": "orders_bronze", "customers": "customers_bronze", "products": "products_bronze"}
@@ -167,6 +168,19 @@ def silver_rule_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("rows").cast("bigint"))
 
 
+def refresh_metrics(job: LayerJob) -> DataFrame:
+    """Rule counts per refresh of a job whose refreshes are labelled with their date.
+
+    ``batch_rows`` lists the count of every micro-batch in processing order.
+    """
+    batches = F.sort_array(F.collect_list(F.struct(RUN_COLUMN, "rows")))
+    return (job.batch_metrics().where("input_rows > 0")
+            .groupBy(F.to_date("refresh").alias("refresh_date"), "rule_id", F.col("table_name").alias("target_table"),
+                     "rule_name", "action")
+            .agg(F.sum("input_rows").alias("input_rows"), F.sum("rows").alias("rows"),
+                 F.transform(batches, lambda b: b["rows"]).alias("batch_rows")))
+
+
 def silver_partition_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored partitions of the silver tables with their row counts."""
     job = layer_job(spark, tables_dir, "silver_partition_inventory")
@@ -193,14 +207,33 @@ def gold_completed_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read("gold_view")
 
 
+def _with_latest_dims(job: LayerJob, extra: tuple[str, ...]) -> DataFrame:
+    customers = latest_per_key(job.read("customers_silver"), "customer_id")
+    products = latest_per_key(job.read("products_silver"), "product_id")
+    return star_join(job.read("orders_silver"), customers, products, extra=extra)
+
+
 def gold_completed_orders_latest_dims(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Completed silver orders joined to the latest silver row of customer and product."""
     job = layer_job(spark, tables_dir, "gold_completed_orders_latest_dims")
     job.refresh_with_upstream(list(SILVER.values()))
-    customers = latest_per_key(job.read("customers_silver"), "customer_id")
-    products = latest_per_key(job.read("products_silver"), "product_id")
-    g = star_join(job.read("orders_silver"), customers, products, extra=("id",))
-    return g.select("id", "customer_id", "customer_name", "order_id", "product_id", "quantity", "price", "brand")
+    return _with_latest_dims(job, ("id",)).select(
+        "id", "customer_id", "customer_name", "order_id", "product_id", "quantity", "price", "brand")
+
+
+def brand_sales_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders, units and revenue per day of the order and current brand.
+
+    A late-landing order counts on its own day; orders without a timestamp form
+    a group without a date, and an empty brand is reported as NULL.
+    """
+    job = layer_job(spark, tables_dir, "brand_sales_daily")
+    job.refresh_with_upstream(list(SILVER.values()))
+    sales = _with_latest_dims(job, ("timestamp",))
+    return (sales.groupBy(F.to_date("timestamp").alias("sale_date"), F.nullif("brand", F.lit("")).alias("brand"))
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.coalesce(F.sum("quantity"), F.lit(0)).cast("bigint").alias("units"),
+                 F.coalesce(F.sum(F.col("quantity") * F.col("price")), F.lit(0.0)).alias("revenue")))
 
 
 def config_layers_full_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -217,8 +250,7 @@ def customers_silver_scd2(spark: SparkSession, tables_dir: str) -> DataFrame:
     spec = ChangeFeed(keys=("customer_id",), sequence="timestamp",
                       stored=("id", "customer_id", "customer_name", "email", "phone_number", "address"),
                       tie_breakers=("id",), tracked=CUSTOMERS.tracked)
-    silver = job.read(SILVER["customers"])
-    return scd_type2(silver, split_hot_keys(silver, spec))
+    return scd_type2(job.read(SILVER["customers"]), spec)
 
 
 # -- configuration checks ------------------------------------------------------------------
@@ -352,8 +384,8 @@ FROM (SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_
       FROM {table}))"""
 
 
-def _raw_sql(e) -> str:
-    cols = ", ".join([n for n, _ in e.record_schema] + ["_rescued_data"])
+def _raw_sql(e, *arrival: str) -> str:
+    cols = ", ".join([n for n, _ in e.record_schema] + ["_rescued_data", *arrival])
     return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY id "
             f"ORDER BY landed_at, file_path, line_no) AS rn FROM {_typed_lines_sql(e.record_schema, e.landing_table)}) "
             f"WHERE rn = 1")
@@ -426,16 +458,22 @@ FROM ({ORDERS_SILVER_SQL}) o JOIN ({CUSTOMERS_SILVER_SQL}) c ON o.customer_id =
 WHERE o.order_status <> 'Pending'"""
 CONFIG_LAYERS_FULL_RUN_SQL = GOLD_COMPLETED_ORDERS_SQL
 
-GOLD_COMPLETED_ORDERS_LATEST_DIMS_SQL = f"""
+_LATEST_DIMS_SQL = f"""
 WITH c AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id
              ORDER BY timestamp DESC NULLS LAST, id DESC) AS rn FROM ({CUSTOMERS_SILVER_SQL})
              WHERE customer_id IS NOT NULL) WHERE rn = 1),
      p AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY product_id
              ORDER BY timestamp DESC NULLS LAST, id DESC) AS rn FROM ({PRODUCTS_SILVER_SQL})
              WHERE product_id IS NOT NULL) WHERE rn = 1)
-SELECT o.id, o.customer_id, c.customer_name, o.order_id, o.product_id, o.quantity, o.price, p.brand
+SELECT o.id, o.customer_id, c.customer_name, o.order_id, o.product_id, o.quantity, o.price, p.brand, o.timestamp
 FROM ({ORDERS_SILVER_SQL}) o JOIN c ON o.customer_id = c.customer_id JOIN p ON o.product_id = p.product_id
 WHERE o.order_status <> 'Pending'"""
+GOLD_COMPLETED_ORDERS_LATEST_DIMS_SQL = f"SELECT * EXCLUDE (timestamp) FROM ({_LATEST_DIMS_SQL})"
+
+BRAND_SALES_DAILY_SQL = f"""
+SELECT CAST(timezone('UTC', timestamp) AS DATE) AS sale_date, nullif(brand, '') AS brand, count(*) AS orders,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, coalesce(sum(quantity * price), 0) AS revenue
+FROM ({_LATEST_DIMS_SQL}) GROUP BY ALL"""
 
 SILVER_ROW_OUTCOMES_SQL = " UNION ALL ".join(f"""
 SELECT '{SILVER[n]}' AS table_name, o.outcome, CAST(count(r.outcome) AS BIGINT) AS rows
@@ -514,6 +552,14 @@ SILVER_RULE_VIOLATIONS_SQL = " UNION ALL ".join(
     f"FROM ({_raw_sql(BY_NAME_ENTITY[t.removesuffix('_silver')])})"
     for i, t, n, a, p in _SILVER_RULES)
 
+# Rule counts when every UTC day of landed lines is one refresh of the silver tables.
+SILVER_VIOLATIONS_BY_LANDING_DATE_SQL = " UNION ALL ".join(
+    f"SELECT CAST(timezone('UTC', landed_at) AS DATE) AS refresh_date, CAST({i} AS INTEGER) AS rule_id, "
+    f"'{t}' AS target_table, '{n}' AS rule_name, '{a}' AS action, count(*) AS input_rows, "
+    f"count(*) FILTER (WHERE {'NOT ' if a == 'drop' else ''}coalesce({p}, false)) AS rows "
+    f"FROM ({_raw_sql(BY_NAME_ENTITY[t.removesuffix('_silver')], 'landed_at')}) GROUP BY ALL"
+    for i, t, n, a, p in _SILVER_RULES)
+
 LANDING_SCHEMA_INFERENCE_SQL = " UNION ALL ".join(f"""
 SELECT '{e.name}' AS entity, field,
   CASE WHEN count(kind) = 0 THEN 'STRING'
@@ -546,7 +592,7 @@ GROUP BY field""" for e in ENTITIES)
 def layer_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every table the configured job writes, with the tag, comment and partitioning it registered.
 
-    The layer tag and comment are read back from the session catalog, so the
+    Tag, comment and partition columns are read back from the session catalog, so the
     report shows what a catalog user sees; row counts come from one union of
     per-table counts.
     """
@@ -559,8 +605,8 @@ def layer_table_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
         full = f"`{job.namespace}`.`{name}`"
         props = dict((r[0], r[1]) for r in spark.sql(f"SHOW TBLPROPERTIES {full}").collect())
         info = {r.col_name: r.data_type for r in spark.sql(f"DESCRIBE TABLE EXTENDED {full}").collect()}
-        spec = next((s for s in job.specs if s.table_name == name), None)
-        parts = ",".join(spec.partition_cols) if spec else ""
+        parts = ",".join(c.name for c in spark.catalog.listColumns(full)
+                         if c.isPartition and c.name != RUN_COLUMN)
         meta.append((name, props.get("quality"), info.get("Comment"), parts))
     counts = reduce(DataFrame.unionByName, [job.read(n).select(F.lit(n).alias("table_name")) for n in names])
     counted = counts.groupBy("table_name").count()

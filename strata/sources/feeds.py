@@ -20,10 +20,12 @@ def feed_schema(spark: SparkSession, folder: str, glob: str | None = None) -> St
 
 
 def stream_feed(spark: SparkSession, folder: str, schema: StructType, glob: str | None = None,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = None, max_bytes_per_trigger: int | None = None) -> DataFrame:
     reader = spark.readStream.schema(schema)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return reader.parquet(folder)

@@ -10,8 +10,8 @@ appending twice: the refresh is exactly-once.
 Dedup state is the stored table itself: the ids of earlier refreshes are
 scanned column-pruned, bounded by the micro-batch's id range (each refresh
 writes its ids sorted, so Parquet statistics skip files outside the range), and
-semi-joined to the micro-batch's ids, which are broadcast when their count is
-below a checked bound. The history side is never shuffled. With a horizon
+semi-joined to the micro-batch's cached ids. Spark broadcasts those while their
+measured size is below its threshold and shuffles both sides beyond it. With a horizon
 (``dedup_horizon_seconds``), only state younger than the horizon is consulted,
 which bounds both state and work.
 """
@@ -28,14 +28,6 @@ from strata.operators.dedup import first_arrival, null_safe_on, within_horizon
 from strata.sources.landing import typed_lines
 from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
 
-BROADCAST_KEYS_LIMIT = 2_000_000
-
-
-def _keys_side(keys_df: DataFrame, limit: int = BROADCAST_KEYS_LIMIT) -> DataFrame:
-    """Broadcast a key set only when its measured size is under ``limit`` rows."""
-    n = keys_df.count()
-    return F.broadcast(keys_df) if n <= limit else keys_df
-
 
 class RawIngest:
     """Incremental raw-table refresh for one landing folder."""
@@ -83,9 +75,8 @@ class RawIngest:
             lo, hi = first.agg(F.min(k), F.max(k)).first()
             if lo is not None:
                 earlier = earlier.where(k.between(lo, hi) | k.isNull())
-        bk = _keys_side(batch_keys)
-        seen = earlier.alias("s").join(bk.alias("b"), null_safe_on(earlier.alias("s"), bk.alias("b"), self.keys),
-                                       "left_semi")
+        seen = earlier.alias("s").join(
+            batch_keys.alias("b"), null_safe_on(earlier.alias("s"), batch_keys.alias("b"), self.keys), "left_semi")
         return first.alias("f").join(seen.alias("s"), null_safe_on(first.alias("f"), seen.alias("s"), self.keys),
                                      "left_anti")
 

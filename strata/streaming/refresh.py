@@ -2,9 +2,9 @@
 
 Each refresh reads only the upstream files not yet processed (Spark's file
 stream source) and applies the configured projection and quality rules. A
-micro-batch stores its rows and its rule counts in partitions named after it,
-with dynamic partition overwrite: a micro-batch repeated after a crash replaces
-what its first attempt wrote, so no row and no count is lost or doubled.
+micro-batch stores its rows and its rule counts in partitions named after it: one
+repeated after a crash replaces what its first attempt wrote, so no row and no
+count is lost or doubled.
 """
 
 from __future__ import annotations
@@ -50,30 +50,18 @@ def stream_table(spark: SparkSession, path: str, schema: StructType,
     return df.drop(RUN_COLUMN) if RUN_COLUMN in df.columns else df
 
 
-def cluster_for_partitions(df: DataFrame, partition_cols: Sequence[str], files_per_partition: int = 4) -> DataFrame:
-    """Shuffle rows so each output partition is written by up to ``files_per_partition`` tasks.
+def cluster_for_partitions(df: DataFrame, partition_cols: Sequence[str]) -> DataFrame:
+    """Shuffle rows by output partition, so that not every task writes into every partition.
 
-    Without it every task writes a file into every partition it sees (tasks x
-    partitions small files). The salt spreads one partition value over several
-    writers, so a hot hour or brand never lands on a single task; raise it with
-    the data volume per refresh.
+    Adaptive execution evens out the tasks: a hot hour or brand above its
+    advisory partition size is written by several tasks, small ones share one.
     """
-    if not partition_cols:
-        return df
-    # An explicit count: adaptive execution would otherwise coalesce a small
-    # refresh into one task that writes every partition's file in turn.
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cols = [F.col(c) for c in partition_cols]
-    if files_per_partition <= 1:
-        return df.repartition(n, *cols)
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files_per_partition))
-    return df.repartition(n, *cols, salt)
+    return df.hint("rebalance", *partition_cols) if partition_cols else df
 
 
 def store_run(df: DataFrame, path: str, run: int, partition_cols: Sequence[str] = ()) -> None:
-    """Write the rows of micro-batch ``run``, replacing those of an earlier attempt."""
-    (df.withColumn(RUN_COLUMN, F.lit(run)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols, RUN_COLUMN).parquet(path))
+    """Write the rows of micro-batch ``run`` to its own partition, replacing an earlier attempt's."""
+    df.write.mode("overwrite").partitionBy(*partition_cols).parquet(f"{path}/{RUN_COLUMN}={run}")
 
 
 def run_batches(df: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str,
@@ -101,7 +89,7 @@ def _finish(writer, query_name: str | None) -> None:
 def refresh_layer(spark: SparkSession, source_path: str, source_schema: StructType, target: str,
                   checkpoint: str, select_columns: Sequence[str], rules: Sequence[Rule] = (),
                   partition_cols: Sequence[str] = (), quarantine: bool = False,
-                  query_name: str | None = None, files_per_partition: int = 4,
+                  query_name: str | None = None,
                   max_bytes_per_trigger: str | int | None = None,
                   metrics_path: str | None = None, refresh_label: str | None = None) -> None:
     """Refresh one bronze or silver table from its upstream table folder.
@@ -115,7 +103,7 @@ def refresh_layer(spark: SparkSession, source_path: str, source_schema: StructTy
             counts = violation_counts(rows, rules).withColumn("refresh", F.lit(refresh_label).cast("string"))
             store_run(counts, metrics_path, run)
         kept = rows.where(~quarantine_match(rules)) if quarantine else rows
-        kept = cluster_for_partitions(apply_drop_rules(kept, rules), partition_cols, files_per_partition)
+        kept = cluster_for_partitions(apply_drop_rules(kept, rules), partition_cols)
         store_run(kept, target, run, partition_cols)
 
     run_batches(stream_table(spark, source_path, source_schema, max_bytes_per_trigger), process, checkpoint,

@@ -26,23 +26,33 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
-from strata.operators.scd import (DELETE, HOT_KEY_ROWS, ChangeFeed, delete_flag, rejected_changes,
-                                  scd_type2, split_hot_keys, valid_changes)
+from strata.operators.scd import DELETE, ChangeFeed, delete_flag, rejected_changes, scd_type2, valid_changes
 from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
 
 BUCKET = "__bucket"
+SPLIT = "__split"
 
 
 def bucket_of(spec: ChangeFeed, buckets: int):
     return F.pmod(F.xxhash64(*[F.col(k) for k in spec.keys]), F.lit(buckets)).cast("int")
 
 
+def split_of(spec: ChangeFeed, splits: int):
+    """A part of the key's bucket, from a hash of its own, so that one bucket feeds several tasks."""
+    return F.pmod(F.hash(F.lit(SPLIT), *[F.col(k) for k in spec.keys]), F.lit(splits)).cast("int")
+
+
 class _BucketedTable:
     def __init__(self, spark: SparkSession, spec: ChangeFeed, path: str, buckets: int,
                  source_schema: StructType):
         self.spark, self.spec, self.path, self.buckets = spark, spec, path, buckets
         self.source_schema = source_schema
 
+    @property
+    def splits(self) -> int:
+        """Tasks per bucket: together the buckets use every shuffle partition the session is set to."""
+        return max(1, -(-int(self.spark.conf.get("spark.sql.shuffle.partitions")) // self.buckets))
+
     def _empty(self, extra: dict[str, str]) -> DataFrame:
         fields = {f.name: f.dataType.simpleString() for f in self.source_schema.fields}
         ddl = ", ".join(f"`{c}` {fields[c]}" for c in self.spec.stored)
@@ -91,10 +101,10 @@ class Type1Table(_BucketedTable):
         best = F.max_by(F.struct(*[F.col(c) for c in self._payload()]), order).alias("__w")
         # Aggregate first (pre-aggregated on every task, so a key with a large share
         # of the rows shrinks to one row per task), then cluster the much smaller
-        # result by bucket so each bucket is written by one task as one file.
+        # result so each part of a bucket is written by one task as one file.
         merged = (both.groupBy(BUCKET, *spec.keys).agg(best)
                   .select(BUCKET, *spec.keys, *[F.col(f"__w.{c}").alias(c) for c in self._payload()]))
-        self._overwrite(merged.repartition(BUCKET), self.path)
+        self._overwrite(merged.repartition(F.col(BUCKET), split_of(spec, self.splits)), self.path)
 
     def table(self, keep_sequence: str | None = None) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.path)
@@ -112,10 +122,9 @@ class Type2Table(_BucketedTable):
     """Version history per key, recomputed for the touched buckets from a sequenced log."""
 
     def __init__(self, spark: SparkSession, spec: ChangeFeed, path: str, buckets: int,
-                 source_schema: StructType, max_rows_per_key: int = HOT_KEY_ROWS):
+                 source_schema: StructType):
         super().__init__(spark, spec, path, buckets, source_schema)
         self.log_path = f"{path}__log"
-        self.max_rows_per_key = max_rows_per_key
 
     def process(self, changes: DataFrame) -> None:
         spec = self.spec
@@ -125,22 +134,21 @@ class Type2Table(_BucketedTable):
                  .withColumn(DELETE, delete_flag(spec))
                  .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers]), DELETE))
         old = self._stored(self.log_path, fresh)
-        both = fresh if old is None else fresh.unionByName(old)
-        logged = split_hot_keys(both, replace(spec, delete_when=DELETE), self.max_rows_per_key)
-        if logged.segment is None:
-            # One shuffle by bucket serves the log, the history windows and both writes.
-            log = _one_row_per_sequence(both.repartition(BUCKET), spec).persist()
+        both = (fresh if old is None else fresh.unionByName(old)).withColumn(SPLIT, split_of(spec, self.splits))
+        logged = replace(spec, delete_when=DELETE)
+        if spec.segment is None:
+            # One shuffle by part of a bucket serves the log, the history windows and both writes.
+            log = _one_row_per_sequence(both.repartition(BUCKET, SPLIT), spec).persist()
             log_out, history_writers = log, None
         else:
-            # A key above the per-task budget: aggregate spread over (key, sequence),
-            # run the segmented history, and write each bucket from one task per day.
+            # Feeds with hot keys: aggregate spread over (key, sequence), run the
+            # segmented history, and write each bucket from one task per segment.
             log = _one_row_per_sequence(both, spec).persist()
-            day = F.date_trunc(logged.segment, F.col(spec.sequence))
-            log_out = log.repartition(BUCKET, day)
-            history_writers = [F.col(BUCKET), F.date_trunc(logged.segment, F.col("valid_from"))]
+            log_out = log.repartition(F.col(BUCKET), F.date_trunc(spec.segment, F.col(spec.sequence)))
+            history_writers = [F.col(BUCKET), F.date_trunc(spec.segment, F.col("valid_from"))]
         try:
-            self._overwrite(log_out, self.log_path)
-            history = scd_type2(log, logged, cluster=(BUCKET,))
+            self._overwrite(log_out.drop(SPLIT), self.log_path)
+            history = scd_type2(log, logged, cluster=(BUCKET, SPLIT)).drop(SPLIT)
             self._overwrite(history.repartition(*history_writers) if history_writers else history, self.path)
         finally:
             log.unpersist()
@@ -158,11 +166,11 @@ def _unique(cols: list[str]) -> list[str]:
 
 
 def _one_row_per_sequence(rows: DataFrame, spec: ChangeFeed) -> DataFrame:
-    payload = [c for c in rows.columns if c not in (BUCKET, *spec.keys, spec.sequence)]
+    payload = [c for c in rows.columns if c not in (BUCKET, SPLIT, *spec.keys, spec.sequence)]
     order = F.struct(*[F.col(c) for c in spec.tie_breakers]) if spec.tie_breakers else F.lit(0)
     best = F.max_by(F.struct(*[F.col(c) for c in payload]), order)
-    return (rows.groupBy(BUCKET, *spec.keys, spec.sequence).agg(best.alias("__w"))
-            .select(BUCKET, *spec.keys, spec.sequence, *[F.col(f"__w.{c}").alias(c) for c in payload]))
+    return (rows.groupBy(BUCKET, SPLIT, *spec.keys, spec.sequence).agg(best.alias("__w"))
+            .select(BUCKET, SPLIT, *spec.keys, spec.sequence, *[F.col(f"__w.{c}").alias(c) for c in payload]))
 
 
 class ScdMaintainer:

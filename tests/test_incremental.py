@@ -1,5 +1,7 @@
 """Incremental SCD maintenance equals the batch result after every refresh."""
 
+from dataclasses import replace
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -59,13 +61,30 @@ def test_hot_key_refreshes_equal_batch(spark, scratch):
     data = [(1 + s // 20, 1, "a", "x" if s % 4 else "y", t0 + dt.timedelta(hours=5 * s), "U") for s in range(60)]
     data += [(1, k, "b", "z", t0 + dt.timedelta(hours=k), "U") for k in range(2, 5)]
     df = spark.createDataFrame(data, "batch INT, k INT, name STRING, city STRING, seq TIMESTAMP, op STRING")
-    m = ScdMaintainer(spark, SPEC, df.schema, scratch, "hot", buckets=4, type1=False)
-    m.type2.max_rows_per_key = 10
+    by_day = replace(SPEC, segment="DAY")
+    m = ScdMaintainer(spark, by_day, df.schema, scratch, "hot", buckets=4, type1=False)
     for b in (1, 2, 3):
         m.process(df.where(F.col("batch") == b))
         assert rows(m.type2.table()) == rows(batch_type2(df.where(F.col("batch") <= b), SPEC))
 
 
+def test_one_bucket_is_written_by_several_tasks(spark, scratch):
+    df = feed(spark, "\n".join(f"{b},{k},n{b},x,{b},U" for b in (1, 2) for k in range(40)))
+    # Adaptive execution would join the few rows of this test into one task.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    m = ScdMaintainer(spark, SPEC, df.schema, scratch, "wide", buckets=2)
+    try:
+        for b in (1, 2):
+            m.process(df.where(F.col("batch") == b))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert rows(m.type1.table()) == rows(scd_type1(df, SPEC))
+    assert rows(m.type2.table()) == rows(scd_type2(df, SPEC))
+    for path in (m.type1.path, m.type2.path, m.type2.log_path):
+        files = spark.read.parquet(path).select("__bucket", "_metadata.file_path").distinct()
+        assert min(r["count"] for r in files.groupBy("__bucket").count().collect()) > 1
+
+
 @settings(max_examples=2, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000))
 def test_any_grouping_of_runs_gives_the_same_tables(spark, seed):

@@ -211,3 +211,56 @@ def test_quarantine_tables_of_two_layers_have_their_own_names():
 def test_sizes_with_units():
     from strata.streaming.refresh import byte_count
     assert [byte_count(x) for x in ("8g", "512MB", "7", 1000)] == [8 << 30, 512 << 20, 7, 1000]
+
+
+def test_json_folders_and_an_entity_without_files(spark, scratch):
+    import os
+    for entity in ("orders", "customers", "products"):
+        os.makedirs(f"{scratch}/landing/{entity}")
+    for n, lines in enumerate((ORDERS_1, ORDERS_2)):
+        os.makedirs(f"{scratch}/landing/orders/drop_{n}.json")
+        with open(f"{scratch}/landing/orders/drop_{n}.json/part-0.json", "w") as out:
+            out.write("\n".join(lines) + "\n")
+    sources = {f"raw/{e}": LandingSource(f"{scratch}/landing/{e}", format="json")
+               for e in ("orders", "customers", "products")}
+    j = LayerJob(spark, ordered(RULES), scratch, sources, namespace="json_folders", write_quarantine=True,
+                 max_files_per_trigger=1)
+    j.run()
+    assert ids(j.read("orders_raw_view")) == list(range(11))
+    assert ids(j.read("orders_silver")) == [0, 6, 8, 9, 10] and ids(j.read("orders_quarantine")) == [2, 3, 5, 6]
+    assert all(j.read(n).count() == 0 for n in ("customers_raw_view", "customers_silver", "gold_view"))
+
+
+def test_rule_counts_survive_many_micro_batches_and_a_repeated_one(spark, scratch):
+    from strata.streaming.refresh import refresh_layer
+    rules = [Rule(1, "t", "drop", "positive", "price > 0", True)]
+    schema = spark.createDataFrame([], "id INT, price DOUBLE").schema
+    for n in range(5):
+        spark.createDataFrame([(n, -1.0), (n, None), (n, 2.0)], schema).coalesce(1).write.parquet(f"{scratch}/in/drop={n}")
+
+    def refresh(checkpoint):
+        refresh_layer(spark, f"{scratch}/in", schema, f"{scratch}/out", checkpoint, ("*",), rules,
+                      max_bytes_per_trigger=1, metrics_path=f"{scratch}/counts")
+
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        # The second run starts without stored progress, as after a stop before any commit.
+        for checkpoint in ("first", "again"):
+            refresh(f"{scratch}/{checkpoint}")
+            counts = spark.read.parquet(f"{scratch}/counts").collect()
+            assert [(r.rows, r.input_rows) for r in counts] == [(2, 3)] * 5
+            assert spark.read.parquet(f"{scratch}/out").count() == 5
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+
+
+def test_a_hot_partition_is_written_by_several_tasks(spark, scratch):
+    from strata.streaming.refresh import cluster_for_partitions, store_run
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows = spark.range(0, 40_000, 1, 8).selectExpr("id", "sha2(CAST(id AS STRING), 256) AS text", "'Acme' AS brand")
+    spark.conf.set(size, "300KB")
+    try:
+        store_run(cluster_for_partitions(rows, ["brand"]), f"{scratch}/hot", 0, ["brand"])
+    finally:
+        spark.conf.unset(size)
+    assert spark.read.parquet(f"{scratch}/hot").select("_metadata.file_path").distinct().count() > 1

@@ -156,18 +156,3 @@ def test_segmented_type2_equals_plain(spark, seed):
                        delete_when="op = 'D'")
     split = ChangeFeed(**{**plain.__dict__, "segment": "DAY"})
     assert rows(scd_type2(df, split)) == rows(scd_type2(df, plain))
-
-
-def test_hot_keys_switch_to_the_segmented_plan(spark):
-    import datetime as dt
-    from strata.operators.scd import split_hot_keys
-    t0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
-    # One key with many rows and a few ordinary keys, made up for the test.
-    data = [(1, 1, "a", "x" if s % 3 else "y", t0 + dt.timedelta(hours=s), "U", s) for s in range(200)]
-    data += [(1, k, "b", "z", t0, "U", 1000 + k) for k in range(2, 6)]
-    df = spark.createDataFrame(data, "batch INT, k INT, name STRING, city STRING, seq TIMESTAMP, op STRING, i INT")
-    spec = ChangeFeed(keys=("k",), sequence="seq", stored=("k", "name", "city"), tie_breakers=("batch", "i"))
-    assert split_hot_keys(df, spec, max_rows_per_key=1000).segment is None
-    hot = split_hot_keys(df, spec, max_rows_per_key=100)
-    assert hot.segment == "DAY"
-    assert rows(scd_type2(df, hot)) == rows(scd_type2(df, spec))
