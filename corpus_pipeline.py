@@ -32,13 +32,13 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Every document at least once, those of small sources more often, in mixed order."""
-    return mixing.mix(docs).select(*docs.columns)
+    """Every document at least once, those of small sources more often, with its block in the mixture."""
+    return mixing.mix(docs)
 
 
 def packed_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of the corpus, written in packed blocks; returns where each document stands."""
-    return token_ids.write_and_check(docs, token_ids.default_tokenizer())
+    """Token ids of the mixture in its reading order, in packed blocks; returns where each document stands."""
+    return token_ids.write_and_check(docs, token_ids.default_tokenizer(), order=mixing.reading_order())
 
 
 STAGES = [

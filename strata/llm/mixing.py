@@ -70,6 +70,11 @@ def exponent(shares: DataFrame, evenness: float, repetitions: float) -> float:
     return min(1.0, max(entropy_exponent(shares, evenness * math.log(n)), allowed, 0.0))
 
 
+def reading_order(seed: int = SEED) -> list[Column]:
+    """Columns of a mixture by which its rows are read: block by block, shuffled within each."""
+    return [F.col("mix_block"), F.xxhash64(F.lit(seed + 1), "doc_id", "mix_epoch")]
+
+
 def mix(documents: DataFrame, *, source: str = "source", evenness: float = TARGET_EVENNESS,
         repetitions: float = REPETITIONS, block_tokens: int = BLOCK_TOKENS, seed: int = SEED) -> DataFrame:
     """The mixture in reading order: the documents' columns, ``mix_block`` and ``mix_epoch``.
@@ -108,10 +113,9 @@ def mix(documents: DataFrame, *, source: str = "source", evenness: float = TARGE
     read = joined.select(*columns, "_times", within.alias("_at"),
                          F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("mix_epoch"))
     block = F.least(F.floor((F.col("mix_epoch") + F.col("_at")) / F.col("_times") * blocks), F.lit(blocks - 1))
-    return (read.select(*columns, block.cast("long").alias("mix_block"), "mix_epoch",
-                        F.xxhash64(F.lit(seed + 1), "doc_id", "mix_epoch").alias("_order"))
-            .repartitionByRange("mix_block", "_order").sortWithinPartitions("mix_block", "_order")
-            .select(*columns, "mix_block", "mix_epoch"))
+    order = reading_order(seed)
+    return (read.select(*columns, block.cast("long").alias("mix_block"), "mix_epoch")
+            .repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Documents as token ids, packed by frequency rank and stored in document order.
+"""Documents as token ids, packed by frequency rank and stored in a chosen order.
 
 Within a block of documents the most frequent id gets rank 0 and so on; ranks are
 written by ``byte_codes``, mostly in one byte. A block carries its own rank table,
@@ -12,13 +12,13 @@ import json
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm import byte_codes
@@ -141,11 +141,13 @@ def encoder(tokenizer_json: str) -> PieceEncoder:
     return _encoders[key]
 
 
-def pack(documents: DataFrame, tokenizer: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS) -> DataFrame:
-    """Blocks of ids in ascending ``doc_id`` order, each document closed by ``end_id``.
+def pack(documents: DataFrame, tokenizer: str, end_id: int = END_ID, block_ids: int = BLOCK_IDS,
+         order: Sequence[Column] = ()) -> DataFrame:
+    """Blocks of ids in ascending ``order``, then by ``doc_id``; each document is closed by ``end_id``.
 
-    Rows that share an id stand in the order of their texts' hashes; null ids come
-    first, null texts are empty. ``tokenizer`` is the path of a tokenizer's JSON file.
+    ``order`` has columns of ``documents``. Rows that share a place and an id stand in
+    the order of their texts' hashes; null ids come first, null texts are empty.
+    ``tokenizer`` is the path of a tokenizer's JSON file.
     """
     with open(tokenizer, encoding="utf-8") as file:
         description = file.read()
@@ -185,8 +187,11 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = END_ID, block_ids:
         if held:
             yield block()
 
-    ordered = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-               .sortWithinPartitions("doc_id", F.xxhash64("text")))
+    keys = [f"_order{i}" for i in range(len(order))]
+    placed = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text",
+                              *[c.alias(k) for c, k in zip(order, keys, strict=True)])
+    ordered = (placed.repartitionByRange(*keys, "doc_id").sortWithinPartitions(*keys, "doc_id", F.xxhash64("text"))
+               .select("doc_id", "text"))
     return ordered.mapInArrow(write, BLOCKS)
 
 
@@ -231,10 +236,10 @@ def digests(blocks: DataFrame) -> DataFrame:
         "doc_id", (F.col("before") + F.col("inner")).alias("start"), "n_tokens", "ids_crc32")
 
 
-def write_and_check(documents: DataFrame, tokenizer: str) -> DataFrame:
+def write_and_check(documents: DataFrame, tokenizer: str, order: Sequence[Column] = ()) -> DataFrame:
     """Write all documents as id blocks into the shared folder, and return what reading them gives."""
     path = new_workspace(documents.sparkSession, "token-ids") + "/blocks"
-    pack(documents, tokenizer).write.option("compression", "none").parquet(path)
+    pack(documents, tokenizer, order=order).write.option("compression", "none").parquet(path)
     return digests(documents.sparkSession.read.schema(BLOCKS).parquet(path))
 
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import byte_codes, mixing, sharding, token_ids, vector_duplicates, warc
 from strata.session import new_workspace
 
@@ -57,6 +58,13 @@ def test_token_ids_read_back_as_the_tokenizer_gives_them(documents):
         start += len(ids)
 
 
+def test_packed_corpus_stands_in_the_reading_order_of_the_mixture(spark, documents):
+    assert "mix_block" in corpus_pipeline.mixed_sources(spark, documents, "").columns
+    mixed = mixing.mix(documents, evenness=1.0, repetitions=3.0, block_tokens=500)
+    packed = corpus_pipeline.packed_tokens(spark, mixed, "").collect()
+    assert [r.doc_id for r in sorted(packed, key=lambda r: r.start)] == [r.doc_id for r in mixed.collect()]
+
+
 def test_archives_give_back_every_page(spark):
     pages = {1: "<p>é</p>" * 400, 2: "same", 3: "same", 4: None, 5: "", 6: "\r\n\r\nWARC/1.1\r\n", 7: "same"}
     table = spark.createDataFrame([(i, f"http://example.org/{i}", h) for i, h in pages.items()],
