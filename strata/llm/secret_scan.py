@@ -3,8 +3,9 @@
 Three patterns find assignments of secrets, access keys and long hexadecimal
 strings. Every other long run of key characters is judged by two first-order
 character Markov models, one of random strings and one of ordinary identifiers:
-it is a secret when its log-likelihood ratio is high enough. Both models are
-counted from labelled samples. All steps are DataFrame operations.
+it holds a secret when the log-likelihood ratio of its best stretch is high enough,
+whatever ordinary text the run has around it, such as the folders of a path. Both
+models are counted from labelled samples. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ KINDS = (
 )
 RANDOM = "random"
 _RUN = r"[A-Za-z0-9+/_=-]{16,}"
-#: Log-likelihood ratio (nats) from which a run counts as random: e to this power to one.
+#: Log-likelihood ratio (nats) from which a stretch counts as random: e to this power to one.
 RATIO = 15.0
 #: Strings of each label that the models are counted from at most.
 TRAINING_STRINGS = 50_000
@@ -80,11 +81,18 @@ def ratio_table(samples: DataFrame) -> list[float]:
 
 
 def log_ratio(value: Column, table: list[float]) -> Column:
-    """How much likelier a string is under the model of random strings (nats)."""
+    """How much likelier the best stretch of a string is under the model of random strings (nats)."""
     pairs = F.split(F.lit(",".join(f"{x:.3f}" for x in table)), ",").cast("array<double>")
     code = lambda i: F.ascii(F.substring(value, i, F.lit(1))) - 32
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), F.lit(0.0),
-                       lambda total, i: total + F.get(pairs, code(i) * _SIDE + code(i + 1)))
+    none = F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("best"))
+
+    def step(done: Column, i: Column) -> Column:
+        # The stretch that ends here goes on from the one before, or starts anew where that one has lost all.
+        here = F.greatest(done["here"] + F.get(pairs, code(i) * _SIDE + code(i + 1)), F.lit(0.0))
+        return F.struct(here.alias("here"), F.greatest(done["best"], done["here"]).alias("best"))
+
+    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), none, step,
+                       lambda done: F.greatest(done["best"], done["here"]))
 
 
 def training_samples(documents: DataFrame, found: DataFrame) -> DataFrame:

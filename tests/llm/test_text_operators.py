@@ -81,6 +81,17 @@ def test_known_secrets_and_random_strings(spark):
     assert [d for d, r in rows.items() if r.random] == [50]
 
 
+def test_random_strings_are_found_behind_ordinary_text(spark):
+    rng = random.Random(6)  # the credentials below are random strings made for this test
+    key = lambda n: "".join(rng.choice("ABCDEFGHIJabcdefghij0123456789") for _ in range(n))
+    folders = "/static/documents/archive/images/"
+    samples = [(key(30), True) for _ in range(300)] + [(folders + w, False) for w in prose(7, 300).split() if w.isascii()]
+    table = secret_scan.ratio_table(spark.createDataFrame(samples, "value string, secret boolean"))
+    texts = [(i, f"see {folders * 3}{key(24) if i % 2 else 'static'}{folders} there") for i in range(20)]
+    found = secret_scan.scan(spark.createDataFrame(texts, "doc_id long, text string"), table).collect()
+    assert {r.doc_id for r in found if r.random} == {i for i, _ in texts if i % 2}
+
+
 def test_word_model_and_lattice(spark, documents, texts):
     learn = {d for d in texts if d % 3}
     pieces = [bytes([b]) for b in range(256)] + [b" the", b"ab", b"ou"]
