@@ -8,6 +8,8 @@ the same sum over two nodes bounds every pair below them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 
 GROUPS = 128
@@ -44,8 +46,12 @@ def _expand(pairs: np.ndarray, count: int) -> np.ndarray:
     return np.column_stack([a[keep], b[keep]])
 
 
-def close_pairs(points: np.ndarray, sizes: np.ndarray, percent: int, block: int = 64) -> np.ndarray:
-    """Row pairs whose count vectors allow a Jaccard similarity of ``percent``: all such pairs."""
+def close_pairs(points: np.ndarray, sizes: np.ndarray, percent: int, block: int = 64,
+                wanted: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None) -> np.ndarray:
+    """Row pairs whose count vectors allow a Jaccard similarity of ``percent``: all such pairs.
+
+    With ``wanted``, only those for whose rows it returns true; the others' vectors are not read.
+    """
     order = _pages(points, sizes)
     levels = [(points[order], sizes[order])]
     while len(levels[-1][1]) > 1:
@@ -61,6 +67,8 @@ def close_pairs(points: np.ndarray, sizes: np.ndarray, percent: int, block: int
             if tops is levels[0][0]:  # points: sizes alone rule many out before vectors are read
                 low, high = np.minimum(least[a], least[b]), np.maximum(least[a], least[b])
                 some = some[(a != b) & (100 * low >= percent * high)]
+                if wanted:
+                    some = some[wanted(*order[some].T)]
                 a, b = some.T
             shared = np.minimum(tops[a], tops[b]).sum(axis=1)
             kept.append(some[shared >= needed(least[a], least[b], percent)])

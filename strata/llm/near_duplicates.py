@@ -15,6 +15,11 @@ texts is lost.
 4. Where classes of different components still meet, an R-tree over their count
    vectors (``count_tree``) finds the pairs that can be similar.
 5. All found pairs are verified on the whole sets; components follow.
+
+Many classes can meet under one shingle without being similar, such as pages that
+are mostly one shared passage. Such a group is cut into parts, and every pair of
+parts is a task's work of bounded size: the tree's pairs are verified where they
+are found, and only as many links leave as it takes to connect the linked classes.
 """
 
 from __future__ import annotations
@@ -30,6 +35,7 @@ from strata.llm import count_tree
 from strata.llm.components import components
 from strata.llm.stages import sized, stored
 from strata.llm.text_arrays import shingles, slices, whole_runs, words
+from strata.llm.vector_duplicates import roots
 from strata.session import new_workspace, read_table
 
 WORDS = 5
@@ -40,6 +46,14 @@ _CELL_SHIFT = np.uint64(48)
 #: Holders above which a shingle gets further hubs. It changes the work done, not the result.
 LARGE_GROUP = 8
 FURTHER_HUBS = 4
+#: Holders above which a shingle's group is compared in parts, with whole sets at hand.
+WHOLE_GROUP = 64
+#: Documents and shingles that a part holds on average at most.
+PART_ROWS = 1024
+PART_MEMBERS = 1 << 19
+#: Holders among the compared sets up to which a shingle's pairs are counted one by one, and columns of a matrix.
+FEW_HOLDERS = 8
+COLUMNS = 2048
 
 
 def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
@@ -244,6 +258,102 @@ def tree_pairs(rows: DataFrame, percent: int) -> DataFrame:
             .mapInArrow(search, "a long, b long").distinct())
 
 
+def outermost(rows: DataFrame) -> DataFrame:
+    """``rows`` without the groups that lie within one larger group, which compares the same pairs.
+
+    ``rows`` has ``shingle, doc_id, holders``. A group is left out when one other
+    group is the largest that each of its documents belongs to.
+    """
+    top = rows.groupBy("doc_id").agg(F.max(F.struct("holders", "shingle"))["shingle"].alias("top"))
+    inner = (rows.join(top, "doc_id").groupBy("shingle").agg(F.min("top").alias("low"), F.max("top").alias("high"))
+             .where("low = high and low != shingle").select("shingle"))
+    return rows.join(inner, "shingle", "left_anti")
+
+
+def shared_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many members each set of ``left`` has in common with each set of ``right``."""
+    sides = []
+    for sets in (left, right):
+        members, row = np.concatenate(sets), np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+        order = np.argsort(members, kind="stable")
+        sides.append((members[order], row[order]))
+    (x, row_x), (y, row_y) = sides
+    common = np.intersect1d(x, y)
+    from_x, from_y = np.searchsorted(x, common), np.searchsorted(y, common)
+    n_x, n_y = np.searchsorted(x, common, side="right") - from_x, np.searchsorted(y, common, side="right") - from_y
+    shared = np.zeros((len(left), len(right)), np.float32)
+    few = (n_x <= FEW_HOLDERS) & (n_y <= FEW_HOLDERS)
+    rest = np.flatnonzero(few)
+    for i in range(FEW_HOLDERS):
+        at = rest = rest[n_x[rest] > i]
+        for j in range(FEW_HOLDERS):
+            at = at[n_y[at] > j]
+            np.add.at(shared, (row_x[from_x[at] + i], row_y[from_y[at] + j]), 1)
+    many = common[~few]
+    for at in range(0, len(many), COLUMNS):
+        some = many[at:at + COLUMNS]
+        held = []
+        for members, row, n in ((x, row_x, len(left)), (y, row_y, len(right))):
+            start, stop = np.searchsorted(members, some[0]), np.searchsorted(members, some[-1], side="right")
+            column = np.minimum(np.searchsorted(some, members[start:stop]), len(some) - 1)
+            hit = some[column] == members[start:stop]
+            held.append(np.zeros((n, len(some)), np.float32))
+            held[-1][row[start:stop][hit], column[hit]] = 1
+        shared += held[0] @ held[1].T
+    return shared
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Every group cut into parts, and one ``block`` for each pair of parts (``low``, ``high``) with their rows.
+
+    ``rows`` has ``shingle, doc_id, holders, total``, the last two being the group's
+    documents and the sum of their set sizes; other columns stay.
+    """
+    parts = F.greatest(F.ceil(F.col("holders") / PART_ROWS), F.ceil(F.col("total") / PART_MEMBERS))
+    return (rows.withColumn("parts", F.least(parts, "holders").cast("int"))
+            .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+            .withColumn("block", F.xxhash64("shingle", "low", "high"))
+            .drop("shingle", "holders", "total", "parts", "other"))
+
+
+def links_between_parts(rows: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that connect all similar documents of different components under a common shingle.
+
+    ``rows`` has ``component`` and the whole sets as ``members`` besides what ``in_parts`` needs.
+    """
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, "block"):
+            block = table.column("block").to_numpy()
+            edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
+            for start, stop in zip(edges[:-1], edges[1:], strict=True):
+                run = table.slice(start, stop - start)
+                ids, component, part, low, high = (run.column(c).to_numpy() for c in (
+                    "doc_id", "component", "part", "low", "high"))
+                sets = [np.frombuffer(v.as_buffer(), np.uint64) for v in run.column("members")]
+                n = np.array([len(s) for s in sets])
+                across = low[0] != high[0]
+                pairs = count_tree.close_pairs(
+                    np.array([count_tree.point(s) for s in sets]), n, percent,
+                    wanted=lambda a, b, c=component, p=part, x=across: (c[a] != c[b]) & ((p[a] != p[b]) | (not x)))
+                if not len(pairs):
+                    continue
+                if across:  # the lower part's document first
+                    pairs = np.where((part[pairs[:, 0]] == low[0])[:, None], pairs, pairs[:, ::-1])
+                left, a = np.unique(pairs[:, 0], return_inverse=True)
+                right, b = np.unique(pairs[:, 1], return_inverse=True)
+                shared = shared_members([sets[i] for i in left], [sets[i] for i in right])[a, b].astype(np.int64)
+                pairs = pairs[100 * shared >= percent * (n[left][a] + n[right][b] - shared)]
+                root = roots(len(ids), pairs)
+                linked = np.flatnonzero(root != np.arange(len(ids)))
+                yield pa.record_batch({"a": pa.array(ids[root[linked]]), "b": pa.array(ids[linked])})
+
+    return (in_parts(rows).repartition("block").sortWithinPartitions("block")
+            .mapInArrow(search, "a long, b long").distinct())
+
+
 def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``(doc_id, n_shingles, component_id)`` for every row of ``documents``.
 
@@ -276,10 +386,18 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
 
     links = link(_sized_pairs(met, percent), "hub")
     links = links.union(link(further_hub_pairs(still_apart(met, links), percent), "further"))
-    near = stored(tree_pairs(still_apart(met, links).join(points, "doc_id"), percent), workspace, "tree_pairs")
+    apart = stored(still_apart(met, links), workspace, "apart")
+    large = stored(apart.groupBy("shingle").agg(F.count("*").alias("holders"), F.sum("n").alias("total"))
+                   .where(F.col("holders") > WHOLE_GROUP), workspace, "large")
+    small = apart.join(sized(large.select("shingle")), "shingle", "left_anti")
+    near = stored(tree_pairs(small.join(points, "doc_id"), percent), workspace, "tree_pairs")
     more = stored(verified(near, documents, size, percent, f"{workspace}/tree"), workspace, "tree_links")
+    wide = stored(outermost(apart.join(sized(large), "shingle")), workspace, "wide")
+    ids = stored(wide.select("doc_id").distinct(), workspace, "wide_ids")
+    members = per_set(documents.join(sized(ids), "doc_id", "left_semi"), size, "members", lambda s: s)
+    far = stored(links_between_parts(wide.join(members, "doc_id"), percent), workspace, "part_links")
 
-    everything = links.union(more).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
+    everything = links.union(more).union(far).union(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     parts = components(everything).withColumnsRenamed({"node": "doc_id"})
     return (rows.join(parts, "doc_id", "left")
             .select("doc_id", F.col("n").alias("n_shingles"),

@@ -83,7 +83,7 @@ class Codes:
         return np.column_stack([a[exact], b[exact]])
 
 
-def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
+def roots(n: int, pairs: np.ndarray) -> np.ndarray:
     """Smallest member of each of n points' component."""
     root, (a, b) = np.arange(n), pairs.T
     while True:
@@ -151,7 +151,7 @@ def compared(placed: DataFrame, codes: Codes) -> DataFrame:
                 links = np.zeros(stop - start, np.int64)
                 np.add.at(links, a[first], copies[start + b[first]])
                 np.add.at(links, b[first], copies[start + a[first]])
-                root = _roots(stop - start, pairs)
+                root = roots(stop - start, pairs)
                 linked = np.unique(pairs)
                 yield pa.record_batch({"vec_id": pa.array(ids[start + linked]), "links": pa.array(links[linked]),
                                        "root": pa.array(ids[start + root[linked]])})

@@ -95,6 +95,6 @@ def test_vector_links_equal_brute_force(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in vector_duplicates.linked_vectors(table, recall=1 - 1e-9).collect()}
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     linked = units @ units.T >= 0.95
-    root = vector_duplicates._roots(len(units), np.argwhere(linked))
+    root = vector_duplicates.roots(len(units), np.argwhere(linked))
     expected = {i: (int(linked[i].sum()) - 1, int(root[i])) for i in range(len(units))}
     assert found == expected | {1000 + i: (0, 1000 + i) for i in range(len(odd))}

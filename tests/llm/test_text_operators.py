@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import decontamination, likelihood, line_quality, near_duplicates, secret_scan
+from strata.llm.components import components
 from tests.llm import brute
 
 TEXTS = "doc_id long, text string, source string, component int"
@@ -45,6 +46,35 @@ def test_near_duplicates_equal_counting_every_pair(spark, documents, texts, batc
     assert {r[0]: (r[1], r[2]) for r in found} == brute.near_duplicate_groups(texts)
 
 
+def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_ROWS", 20)
+    passage = prose(8, 400).split()
+    texts = {i: " ".join(passage[2 * i:2 * i + 100] + prose(500 + i, i % 9).split()) for i in range(120)}
+    texts |= {200 + i: " ".join(passage[:90] + prose(700 + i, 30).split()) for i in range(80)}
+    documents = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    sets = near_duplicates.per_set(documents, near_duplicates.WORDS, "members", lambda s: s)
+    rows = sets.select(F.lit(1).alias("shingle"), "doc_id", F.col("doc_id").alias("component"), "members",
+                       F.lit(len(texts)).alias("holders"), F.lit(20_000).alias("total"))
+    blocks = near_duplicates.in_parts(rows).groupBy("block").count().collect()
+    assert len(blocks) == 55 and max(r["count"] for r in blocks) < 80
+    links = near_duplicates.links_between_parts(rows, near_duplicates.PERCENT)
+    found = {r.node: r.component for r in components(links).collect()}
+    expected = brute.near_duplicate_groups(texts)
+    assert {d: found.get(d, d) for d in texts} == {d: c for d, (_, c) in expected.items()}
+    monkeypatch.setattr(near_duplicates, "WHOLE_GROUP", 10)
+    whole = near_duplicates.near_duplicate_groups(documents).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in whole} == expected
+
+
+@pytest.mark.parametrize("columns", [7, 2048])
+def test_shared_members_equal_set_intersections(monkeypatch, columns):
+    monkeypatch.setattr(near_duplicates, "COLUMNS", columns)
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.zipf(1.3, 200) % 1000).astype(np.uint64) for _ in range(50)]
+    expected = [[len(np.intersect1d(x, y)) for y in sets[20:]] for x in sets[:30]]
+    assert near_duplicates.shared_members(sets[:30], sets[20:]).tolist() == expected
+
+
 def test_one_of_each_group_stays_with_all_columns(documents, texts):
     kept = near_duplicates.keep_one_of_each(documents)
     assert kept.columns == documents.columns
