@@ -170,26 +170,29 @@ def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, recall: flo
                    seed: int = SEED) -> DataFrame:
     """``(vec_id, n_links, component_id)`` for every row of ``embeddings(vec_id, embedding)``.
 
-    Equal vectors are compared once and counted as often as they occur. Vectors
-    that are null, zero, not finite in every component, or not of the most common
-    length link with nothing. Other columns are ignored.
+    Equal vectors are compared once and counted as often as they occur. Vectors are
+    compared with those of their own length; null and zero ones, and those not finite
+    in every component, link with nothing. Other columns are ignored.
     """
     workspace = new_workspace(embeddings.sparkSession, "vectors")
     vectors = embeddings.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     fit = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~odd
                         & F.exists("embedding", lambda x: x != 0))
-    usual = fit.groupBy(F.size("embedding").alias("dims")).count().orderBy(F.desc("count"), "dims").first()
-    if usual is None:
+    lengths = fit.groupBy(F.size("embedding").alias("dims")).count().orderBy("dims").collect()
+    if not lengths:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    fit = fit.where(F.size("embedding") == usual["dims"])
-    codes = Codes(usual["dims"], usual["count"], cosine, recall, seed)
     distinct = fit.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"))
     kept = stored(distinct, workspace, "distinct")
     several = kept.where("copies > 1").select(F.col("vec_id").alias("first"), "embedding")
     copies = stored(fit.join(several, "embedding").select("vec_id", "first"), workspace, "copies")
-    placed = stored(in_buckets(kept, codes), workspace, "buckets")
-    found = stored(compared(placed, codes), workspace, "found")
+    found = kept.select("vec_id", F.lit(0).cast("long").alias("links"), F.col("vec_id").alias("root")).where("false")
+    for dims, count in lengths:
+        if count > 1:
+            codes = Codes(dims, count, cosine, recall, seed)
+            alike = kept.where(F.size("embedding") == dims)
+            placed = stored(in_buckets(alike, codes), workspace, f"buckets-{dims}")
+            found = found.union(stored(compared(placed, codes), workspace, f"found-{dims}"))
     parts = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     each = (kept.select("vec_id", "copies").join(links, "vec_id", "left")

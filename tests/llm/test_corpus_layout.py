@@ -83,6 +83,16 @@ def test_archives_give_back_every_page(spark):
             assert b"".join(x.data for x in own) == payload
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.standard_normal(16).tolist()) for i in range(30)]
+    short = rng.standard_normal(8)
+    rows += [(100, short.tolist()), (101, short.tolist()), (102, (short * 2 + 0.001).tolist()), (103, [1.0, 2.0])]
+    found = vector_duplicates.linked_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    linked = {r.vec_id: (r.n_links, r.component_id) for r in found.where("vec_id >= 100").collect()}
+    assert linked == {100: (2, 100), 101: (2, 100), 102: (2, 100), 103: (0, 103)}
+
+
 def test_vector_links_equal_brute_force(spark):
     rng = np.random.default_rng(3)
     centres = rng.standard_normal((12, 32))
