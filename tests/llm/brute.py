@@ -86,3 +86,42 @@ def word_model(texts, learn):
     n, v = sum(seen.values()), len(seen)
     return {d: (len(ws), sum(w in seen for w in ws), n,
                 sum(math.log10((seen[w] + 0.5) / (n + 0.5 * (v + 1))) for w in ws)) for d, ws in split.items()}
+
+
+def periodic_runs(words):
+    """(start, length, period) of every maximal run, by trying every period at every place."""
+    out, n = [], len(words)
+    for q in range(1, n // 4 + 1):
+        i = 0
+        while i + q < n:
+            j = i
+            while j + q < n and words[j] == words[j + q]:
+                j += 1
+            length = j - i + q
+            if length >= max(6, 4 * q) and not any(
+                    all(words[k] == words[k + d] for k in range(i, i + length - d)) for d in range(1, q)):
+                out.append((i, length, q))
+            i = j + 1
+    return sorted(out, key=lambda r: (r[0], r[2]))
+
+
+def ranked(texts, items, top=50):
+    """[(item, rank, doc, score)] by scoring every document for every item."""
+    import math
+    split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(t))
+    docs = {d: Counter(split(t)) for d, t in texts.items()}
+    n_docs, total = sum(bool(c) for c in docs.values()), sum(sum(c.values()) for c in docs.values())
+    out = []
+    for item, text in items:
+        scores = []
+        for d, c in docs.items():
+            share = 50 + 50 * sum(c.values()) * n_docs // total
+            score = 0
+            for t in set(split(text)) & set(c):
+                held = sum(t in other for other in docs.values())
+                weight = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * held + 1)))
+                score += weight * (1_000_000_000 * c[t] // (1000 * c[t] + 20 * share))
+            if score:
+                scores.append((-score, d))
+        out += [(item, k, d, -s) for k, (s, d) in enumerate(sorted(scores)[:top], 1)]
+    return out
