@@ -14,7 +14,8 @@ Fitting rules:
 * STRING: a JSON string;
 * BOOLEAN: a JSON boolean;
 * TIMESTAMP: a JSON string in ISO-8601 date-time form, with or without a zone
-  offset (no offset means UTC), read as an instant.
+  offset (no offset means UTC), read as an instant;
+* TEXT: anything, a JSON string as its text and other values as JSON text.
 
 All of it is plain Spark SQL, so it stays inside the JVM and works the same in
 batch and streaming plans.
@@ -35,7 +36,12 @@ INTEGER_KINDS = "('TINYINT', 'SMALLINT', 'INT', 'BIGINT')"
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?$"
 ISO_DATE_TIME_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]{1,9})?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)$"
 
-SQL_TYPE_NAMES = {"BIGINT", "INT", "DOUBLE", "STRING", "BOOLEAN", "TIMESTAMP"}
+SQL_TYPE_NAMES = {"BIGINT", "INT", "DOUBLE", "STRING", "BOOLEAN", "TIMESTAMP", "TEXT"}
+
+
+def sql_text(value: str) -> str:
+    """A SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def _integer_kind(v: str) -> str:
@@ -65,6 +71,9 @@ def typed_value_sql(v: str, sql_type: str) -> str:
         s = f"variant_get({v}, '$', 'string')"
         return (f"CASE WHEN schema_of_variant({v}) = 'STRING' AND {s} RLIKE '{ISO_DATE_TIME}' "
                 f"THEN try_to_timestamp({s}) END")
+    if t == "TEXT":
+        return (f"CASE WHEN schema_of_variant({v}) = 'STRING' THEN variant_get({v}, '$', 'string') "
+                f"WHEN NOT is_variant_null({v}) THEN to_json({v}) END")
     raise ValueError(f"unsupported column type {sql_type!r}; use one of {sorted(SQL_TYPE_NAMES)}")
 
 
@@ -100,9 +109,9 @@ def typed_record_columns(body: str, schema: Sequence[tuple[str, str]], fields: s
     """
     cols: list[Column] = []
     for name, sql_type in schema:
-        v = f"try_element_at({fields}, '{name}')"
-        cols.append(F.expr(typed_value_sql(v, sql_type)).cast(_spark_type(sql_type)).alias(name))
-    keep_rules = " ".join(f"WHEN '{name}' THEN NOT {fits_sql('x', t)}" for name, t in schema)
+        v = f"try_element_at({fields}, {sql_text(name)})"
+        cols.append(F.expr(typed_value_sql(v, sql_type)).cast(spark_type(sql_type)).alias(name))
+    keep_rules = " ".join(f"WHEN {sql_text(name)} THEN NOT {fits_sql('x', t)}" for name, t in schema)
     misfits = f"map_filter({fields}, (k, x) -> CASE k {keep_rules} ELSE TRUE END)"
     rescued = f"CASE WHEN {fields} IS NULL THEN {body} ELSE nullif(to_json({misfits}), '{{}}') END"
     cols.append(F.expr(rescued).alias(rescued_name))
@@ -121,6 +130,6 @@ def fields_map_is_object(fields: str = FIELDS) -> Column:
     return F.expr(f"{fields} IS NOT NULL").alias("__is_object")
 
 
-def _spark_type(sql_type: str) -> str:
+def spark_type(sql_type: str) -> str:
     return {"BIGINT": "bigint", "INT": "int", "DOUBLE": "double", "STRING": "string",
-            "BOOLEAN": "boolean", "TIMESTAMP": "timestamp"}[sql_type.upper()]
+            "BOOLEAN": "boolean", "TIMESTAMP": "timestamp", "TEXT": "string"}[sql_type.upper()]

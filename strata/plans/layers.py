@@ -18,12 +18,14 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from strata.config import LAYER_ORDER, Rule, TableSpec
 from strata.entities import ENTITIES, Entity
+from strata.functions.json_typing import spark_type
 from strata.operators.audits import infer_fields
 from strata.operators.joins import star_join
 from strata.operators.quality import require_valid
 from strata.sources.landing import read_json_files, read_lines, stream_json_files, stream_lines
 from strata.streaming.ingest import RawIngest
 from strata.streaming.refresh import output_schema, read_layer, refresh_layer, refresh_quarantine
+from strata.streaming.schema_growth import GrowingSchema
 from strata.streaming.tables import RUN_COLUMN, ensure_folder, path_exists, register_table
 
 METRICS_SCHEMA = ("rule_id INT, target_table STRING, rule_name STRING, action STRING, rows BIGINT, "
@@ -115,6 +117,7 @@ class LayerJob:
     exclude_quarantined: bool = False    # silver keeps only rows the quarantine rule does not match
     dedup_horizon_seconds: int | None = None
     infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
+    grow_schemas: bool = False           # fields that producers add become columns, from raw to silver
     max_bytes_per_trigger: str | int | None = None   # bound on a micro-batch read from an upstream table
     max_files_per_trigger: int | None = None         # bound on a micro-batch read from a landing folder
     refresh_label: str | None = None     # marks the rule counts of the coming refreshes, e.g. with their date
@@ -125,16 +128,34 @@ class LayerJob:
     def __post_init__(self):
         self._schemas: dict[str, StructType] = {}
         self._record_schemas: dict[str, tuple[tuple[str, str], ...]] = {}
+        self._growing: dict[str, GrowingSchema] = {}
         for spec in self.specs:
             if spec.layer == "raw":
-                record = self._record_schema(spec)
-                self._record_schemas[spec.table_name] = record
-                self._schemas[spec.table_name] = StructType.fromDDL(
-                    ", ".join([*(f"`{n}` {t}" for n, t in record), "_rescued_data STRING"]))
+                self._record_schemas[spec.table_name] = self._record_schema(spec)
+        self._resolve_schemas()
+        if self.grow_schemas:
+            # No new field may take the name of a column that another table of the job computes.
+            reserved = {n for schema in self._schemas.values() for n in schema.fieldNames()}
+            for name, declared in self._record_schemas.items():
+                self._growing[name] = GrowingSchema(self.spark, declared, f"{self.checkpoint(name)}/added_fields",
+                                                    reserved)
+            self._resolve_schemas()
+
+    def _resolve_schemas(self) -> None:
+        """Derive every table's schema from the records' fields, layer by layer."""
+        for spec in self.specs:
+            if spec.layer == "raw":
+                self._resolve_raw(spec.table_name)
             else:
                 up = self._schemas[self._spec(spec.source).table_name]
                 self._schemas[spec.table_name] = output_schema(self.spark, up, spec.select_columns)
 
+    def _resolve_raw(self, name: str) -> None:
+        if name in self._growing:
+            self._record_schemas[name] = self._growing[name].fields()
+        self._schemas[name] = StructType.fromDDL(", ".join(
+            [*(f"`{n}` {spark_type(t)}" for n, t in self._record_schemas[name]), "_rescued_data STRING"]))
+
     def inferred_schema_path(self, raw_table: str) -> str:
         return f"{self.checkpoint(raw_table)}/inferred_schema"
 
@@ -192,10 +213,12 @@ class LayerJob:
             if len(batch) <= 1 or self.parallel_tables <= 1:
                 for spec in batch:
                     self.refresh_table(spec)
-                continue
-            with ThreadPoolExecutor(max_workers=min(self.parallel_tables, len(batch))) as pool:
-                for done in [pool.submit(self.refresh_table, spec) for spec in batch]:
-                    done.result()
+            else:
+                with ThreadPoolExecutor(max_workers=min(self.parallel_tables, len(batch))) as pool:
+                    for done in [pool.submit(self.refresh_table, spec) for spec in batch]:
+                        done.result()
+            if layer == "raw" and self._growing:
+                self._resolve_schemas()      # the later layers carry the columns that raw tables have gained
 
     def refresh_with_upstream(self, names: list[str], gold: bool = False) -> None:
         """Refresh the named tables and every table they read from, in layer order."""
@@ -218,8 +241,11 @@ class LayerJob:
         name = spec.table_name
         if spec.layer == "raw":
             ingest = RawIngest(self.spark, self._record_schemas[name], self.path(name),
-                               self.checkpoint(name), spec.dedup_keys or ("id",), self.dedup_horizon_seconds)
+                               self.checkpoint(name), spec.dedup_keys or ("id",), self.dedup_horizon_seconds,
+                               self._growing.get(name))
             ingest.refresh(self.landing[spec.source].stream(self.spark, self.max_files_per_trigger), query_name=name)
+            if name in self._growing:
+                self._resolve_raw(name)
             self._register(name, spec, spec.comment, spec.layer)
             return
         up = self._spec(spec.source).table_name

@@ -10,6 +10,7 @@ partitioning, comments and rules.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,6 +71,17 @@ def orders_raw_dedup_24h(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.read(RAW["orders"])
 
 
+#: Fields that order producers began to send after the order schema was declared.
+ADDED_ORDER_FIELDS = ("coupon", "gift_note")
+
+
+def orders_with_added_fields(job: LayerJob) -> DataFrame:
+    """The raw orders of a job with growing schemas: declared columns, then the added ones, NULL if none came."""
+    raw = job.read(RAW["orders"])
+    added = [F.col(c) if c in raw.columns else F.lit(None).cast("string").alias(c) for c in ADDED_ORDER_FIELDS]
+    return raw.select(*ORDERS.columns, *added, "_rescued_data")
+
+
 def _bronze(spark, tables_dir, entity: str) -> DataFrame:
     job = layer_job(spark, tables_dir, f"{entity}_bronze")
     job.refresh_with_upstream([BRONZE[entity]])
@@ -369,7 +381,8 @@ def _duck_value(x: str, t: str) -> str:
     raise ValueError(t)
 
 
-def _typed_lines_sql(schema, table: str, keep: str = "file_path, line_no, landed_at") -> str:
+def _typed_lines_sql(schema, table: str, keep: str = "file_path, line_no, landed_at",
+                     rescue_unknown: bool = True) -> str:
     cols = ",\n  ".join(f"{_duck_value(f'json_extract(j, {chr(39)}$.{n}{chr(39)})', t)} AS {n}" for n, t in schema)
     misfit = " ".join(
         f"WHEN '{n}' THEN NOT (json_type(json_extract(j, '$.\"' || k || '\"')) = 'NULL' OR "
@@ -379,16 +392,16 @@ def _typed_lines_sql(schema, table: str, keep: str = "file_path, line_no, landed
   {cols},
   CASE WHEN j IS NULL THEN body ELSE (
     SELECT nullif(CAST(json_group_object(k, json_extract(j, '$."' || k || '"')) AS VARCHAR), '{{}}')
-    FROM (SELECT unnest(json_keys(j)) AS k) WHERE CASE k {misfit} ELSE TRUE END) END AS _rescued_data
+    FROM (SELECT unnest(json_keys(j)) AS k) WHERE CASE k {misfit} ELSE {rescue_unknown} END) END AS _rescued_data
 FROM (SELECT *, CASE WHEN json_type(TRY_CAST(body AS JSON)) = 'OBJECT' THEN TRY_CAST(body AS JSON) END AS j
       FROM {table}))"""
 
 
-def _raw_sql(e, *arrival: str) -> str:
+def _raw_sql(e, *arrival: str, rescue_unknown: bool = True) -> str:
     cols = ", ".join([n for n, _ in e.record_schema] + ["_rescued_data", *arrival])
     return (f"SELECT {cols} FROM (SELECT *, row_number() OVER (PARTITION BY id "
-            f"ORDER BY landed_at, file_path, line_no) AS rn FROM {_typed_lines_sql(e.record_schema, e.landing_table)}) "
-            f"WHERE rn = 1")
+            f"ORDER BY landed_at, file_path, line_no) AS rn FROM "
+            f"{_typed_lines_sql(e.record_schema, e.landing_table, rescue_unknown=rescue_unknown)}) WHERE rn = 1")
 
 
 def _parts(ts: str = "timestamp") -> str:
@@ -432,6 +445,9 @@ def _quarantine_sql(entity: str) -> str:
 BY_NAME_ENTITY = {e.name: e for e in ENTITIES}
 
 ORDERS_RAW_INGEST_SQL = _raw_sql(ORDERS)
+RAW_SCHEMA_EVOLUTION_SQL = _raw_sql(
+    replace(ORDERS, record_schema=(*ORDERS.record_schema, *((c, "STRING") for c in ADDED_ORDER_FIELDS))),
+    rescue_unknown=False)
 CUSTOMERS_RAW_INGEST_SQL = _raw_sql(CUSTOMERS)
 PRODUCTS_RAW_INGEST_SQL = _raw_sql(PRODUCTS)
 ORDERS_BRONZE_SQL = ORDERS_RAW_INGEST_SQL

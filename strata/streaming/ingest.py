@@ -24,35 +24,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.entities import ARRIVAL_ORDER
+from strata.functions.json_typing import spark_type
 from strata.operators.dedup import first_arrival, null_safe_on, within_horizon
 from strata.sources.landing import typed_lines
+from strata.streaming.schema_growth import GrowingSchema
 from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
 
 
 class RawIngest:
-    """Incremental raw-table refresh for one landing folder."""
+    """Incremental raw-table refresh for one landing folder.
+
+    With ``growing``, that schema is used instead of ``schema``, and fields it does
+    not know yet become columns.
+    """
 
     def __init__(self, spark: SparkSession, schema: Sequence[tuple[str, str]], target: str,
                  checkpoint: str, dedup_keys: Sequence[str] = ("id",),
-                 dedup_horizon_seconds: int | None = None):
+                 dedup_horizon_seconds: int | None = None, growing: GrowingSchema | None = None):
         self.spark = spark
-        self.schema = tuple(schema)
+        self.growing = growing
+        self.schema = growing.fields() if growing else tuple(schema)
         self.target = target
         self.checkpoint = checkpoint
         self.keys = tuple(dedup_keys)
         self.horizon = dedup_horizon_seconds
         self.state = f"{checkpoint}/dedup_state"
-        self.columns = [n for n, _ in self.schema] + ["_rescued_data"]
         self._cached: list[DataFrame] = []
 
+    @property
+    def columns(self) -> list[str]:
+        return [n for n, _ in self.schema] + ["_rescued_data"]
+
     # -- one micro-batch ------------------------------------------------------------
     def process(self, lines: DataFrame, run: int) -> None:
         """Type, deduplicate and store one micro-batch of landed lines under refresh ``run``."""
-        typed = typed_lines(lines, self.schema).drop("__is_object")
+        typed = typed_lines(lines, self.schema)
+        if not self.growing:
+            typed = typed.drop("__is_object")
         if self.horizon is None:
             out = self._first_time_seen(typed, run)
         else:
             out = self._outside_horizon(typed, run)
+        if self.growing:
+            out = out.persist()
+            self._cached.append(out)
+            out = self.growing.take_in(out, run)
+            self.schema = self.growing.fields()
         (out.select(*self.columns).withColumn(RUN_COLUMN, F.lit(run)).sortWithinPartitions(*self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_COLUMN).parquet(self.target))
@@ -119,6 +136,6 @@ class RawIngest:
     def table(self) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.target)
         if df is None:
-            return self.spark.createDataFrame([], ", ".join(f"`{n}` {t}" for n, t in self.schema)
+            return self.spark.createDataFrame([], ", ".join(f"`{n}` {spark_type(t)}" for n, t in self.schema)
                                               + ", _rescued_data STRING")
         return df.select(*self.columns)

@@ -106,6 +106,10 @@ class Type1Table(_BucketedTable):
                   .select(BUCKET, *spec.keys, *[F.col(f"__w.{c}").alias(c) for c in self._payload()]))
         self._overwrite(merged.repartition(F.col(BUCKET), split_of(spec, self.splits)), self.path)
 
+    def winners(self) -> DataFrame | None:
+        """The winning row of every key, deletes included, with its sequence, tie-breakers and delete flag."""
+        return read_parquet_or_none(self.spark, self.path)
+
     def table(self, keep_sequence: str | None = None) -> DataFrame:
         df = read_parquet_or_none(self.spark, self.path)
         spec = self.spec

@@ -26,6 +26,17 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
     hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
 
 
+def finished_runs(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the runs whose partition below ``path`` was written to its end."""
+    if not path_exists(spark, path):
+        return []
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [entry.getPath().getName() for entry in fs.listStatus(hpath)]
+    return sorted(int(n.partition("=")[2]) for n in names
+                  if n.startswith(f"{RUN_COLUMN}=") and path_exists(spark, f"{path}/{n}/_SUCCESS"))
+
+
 def read_parquet_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     if not path_exists(spark, path):
         return None
