@@ -188,6 +188,12 @@ class LayerJob:
     def schemas(self) -> dict[str, StructType]:
         return dict(self._schemas)
 
+    def record_schema(self, spec: TableSpec) -> tuple[tuple[str, str], ...]:
+        """``(field, SQL type)`` of the landed records that a table's rows come from."""
+        while spec.layer != "raw":
+            spec = self._spec(spec.source)
+        return self._record_schemas[spec.table_name]
+
     # -- running ------------------------------------------------------------------------
     def validate(self) -> None:
         """Fail when an enabled rule cannot be evaluated or targets no configured table, naming it."""
@@ -246,7 +252,7 @@ class LayerJob:
             ingest.refresh(self.landing[spec.source].stream(self.spark, self.max_files_per_trigger), query_name=name)
             if name in self._growing:
                 self._resolve_raw(name)
-            self._register(name, spec, spec.comment, spec.layer)
+            self.register(spec)
             return
         up = self._spec(spec.source).table_name
         refresh_layer(self.spark, self.path(up), self._schemas[up], self.path(name), self.checkpoint(name),
@@ -254,13 +260,20 @@ class LayerJob:
                       quarantine=self.exclude_quarantined and bool(spec.quarantine_rules), query_name=name,
                       max_bytes_per_trigger=self.max_bytes_per_trigger,
                       metrics_path=f"{self.metrics_path()}/table={name}", refresh_label=self.refresh_label)
-        self._register(name, spec, spec.comment, spec.layer, spec.partition_cols)
         if self.write_quarantine and spec.quarantine_rules:
             qname = quarantine_name(spec)
             refresh_quarantine(self.spark, self.path(up), self._schemas[up], self.path(qname),
                                self.checkpoint(qname), spec.select_columns, spec.rules, query_name=qname,
                                max_bytes_per_trigger=self.max_bytes_per_trigger)
-            self._register(qname, spec, f"Rows of {up} set aside by the quarantine rule of {name}", "quarantine")
+        self.register(spec)
+
+    def register(self, spec: TableSpec) -> None:
+        """Name a stored table, and its quarantine table if there is one, in the catalog."""
+        name = spec.table_name
+        self._register(name, spec, spec.comment, spec.layer, () if spec.layer == "raw" else spec.partition_cols)
+        if self.write_quarantine and spec.quarantine_rules:
+            self._register(quarantine_name(spec), spec,
+                           f"Rows of {spec.source} set aside by the quarantine rule of {name}", "quarantine")
 
     def _register(self, name: str, spec: TableSpec, comment: str, quality: str,
                   partition_cols: Sequence[str] = ()) -> None:

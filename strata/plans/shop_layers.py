@@ -23,6 +23,7 @@ from strata.operators.joins import latest_per_key, star_join
 from strata.operators.quality import DROPPED, KEPT, QUARANTINED, check_rules, outcome
 from strata.operators.scd import ChangeFeed, scd_type2
 from strata.plans.layers import LandingSource, LayerJob, entity_of_source, quarantine_name
+from strata.plans.quarantine_review import QuarantineReview
 from strata.session import new_workspace, prepare, read_table
 from strata.sources.landing import read_lines, typed_lines
 from strata.streaming.tables import RUN_COLUMN
@@ -151,6 +152,20 @@ def orders_silver_quarantine_on(spark: SparkSession, tables_dir: str) -> DataFra
     return _silver(spark, tables_dir, "orders", write_quarantine=True, exclude_quarantined=True)
 
 
+def quarantine_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every quarantined record after repair: released to silver, dropped by its rules, or held."""
+    job = layer_job(spark, tables_dir, "quarantine_release", write_quarantine=True, exclude_quarantined=True)
+    job.refresh_with_upstream(list(SILVER.values()))
+    parts = []
+    for entity, silver in SILVER.items():
+        spec = next(s for s in job.specs if s.table_name == silver)
+        reviewed = QuarantineReview(job, spec, numbers=("quantity", "price")).review()
+        number = lambda c, kind: (F.col(c) if c in reviewed.columns else F.lit(None)).cast(kind).alias(c)
+        parts.append(reviewed.select(F.lit(entity).alias("entity"), "id", "outcome", number("quantity", "int"),
+                                     number("price", "double")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def silver_row_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per silver table, bronze rows kept, quarantined or dropped (all nine counts)."""
     job = layer_job(spark, tables_dir, "silver_row_outcomes")
@@ -461,6 +476,30 @@ ORDERS_QUARANTINE_SQL = _quarantine_sql("orders")
 CUSTOMERS_QUARANTINE_SQL = _quarantine_sql("customers")
 PRODUCTS_QUARANTINE_SQL = _quarantine_sql("products")
 
+def _release_sql(entity: str) -> str:
+    e = BY_NAME_ENTITY[entity]
+    numbers = {n: t for n, t in e.record_schema if n in ("quantity", "price")}
+    form = {"INT": "^-?(0|[1-9][0-9]*)$", "DOUBLE": "^-?(0|[1-9][0-9]*)([.][0-9]+)?([eE][+-]?[0-9]+)?$"}
+    text = {n: f"trim(r ->> '$.{n}', E' \\t\\n\\r')" for n in numbers}
+    fixed = "".join(f""", CASE WHEN json_type(r, '$.{n}') = 'VARCHAR' AND regexp_full_match({text[n]}, '{form[t]}')
+      THEN TRY_CAST({text[n]} AS {'INTEGER' if t == 'INT' else t}) END AS fixed_{n}""" for n, t in numbers.items())
+    known = ", ".join(f"'{n}'" for n, _ in e.record_schema)
+    left = " ".join(f"WHEN '{n}' THEN fixed_{n} IS NULL" for n in numbers)
+    misfit = f"CASE k {left} ELSE true END" if numbers else "true"
+    values = ", ".join(f"coalesce(fixed_{n}, {n}) AS {n}" for n in numbers)
+    null = lambda n, t: n if n in numbers else f"CAST(NULL AS {t})"
+    return f"""SELECT '{entity}' AS entity, id,
+  CASE WHEN coalesce({_SILVER_QUARANTINE[entity]}, false) THEN 'held'
+       WHEN coalesce({_SILVER_KEEP[entity]}, false) THEN 'released' ELSE 'dropped' END AS outcome,
+  {null('quantity', 'INTEGER')} AS quantity, {null('price', 'DOUBLE')} AS price
+FROM (SELECT * REPLACE ({values + ',' if numbers else ''} CASE WHEN r IS NULL THEN _rescued_data WHEN EXISTS (
+        SELECT 1 FROM (SELECT unnest(json_keys(r)) AS k) WHERE k IN ({known}) AND {misfit}) THEN '{{}}' END AS _rescued_data)
+      FROM (SELECT *{fixed} FROM (SELECT *, CASE WHEN json_type(TRY_CAST(_rescued_data AS JSON)) = 'OBJECT'
+            THEN TRY_CAST(_rescued_data AS JSON) END AS r FROM ({_quarantine_sql(entity)}))))"""
+
+
+QUARANTINE_RELEASE_SQL = " UNION ALL ".join(_release_sql(n) for n in SILVER)
+
 ORDERS_RAW_DEDUP_24H_SQL = f"""
 SELECT id, order_id, customer_id, product_id, quantity, price, order_status, timestamp, _rescued_data FROM (
   SELECT *, lag(landed_at) OVER (PARTITION BY id ORDER BY landed_at, file_path, line_no) AS prev
