@@ -26,7 +26,7 @@ from strata.operators.scd import ChangeFeed
 from strata.operators.view_changes import gold_changes
 from strata.sources.feeds import feed_schema, stream_feed
 from strata.streaming.refresh import byte_count, run_to_table, store_run
-from strata.streaming.scd_incremental import ScdMaintainer
+from strata.streaming.scd_incremental import BUCKET, SLOT, ScdMaintainer
 from strata.streaming.tables import (
     RUN_COLUMN, ensure_folder, finished_runs, path_exists, read_stored, register_table,
 )
@@ -95,7 +95,8 @@ class ChangeFeedJob:
             if table is not None and table.exists():
                 register_table(self.spark, self.namespace, f"{name}_{kind}", table.path,
                                comment=f"SCD {kind} of {name} (hidden bookkeeping columns start with __)",
-                               properties={"quality": kind}, partition_cols=("__bucket",))
+                               properties={"quality": kind}, partition_cols=(SLOT, BUCKET),
+                               partitions=[{SLOT: s, BUCKET: b} for b, (s, _) in table.slots_in_use().items()])
 
     def refresh_gold(self) -> None:
         needed = set(GOLD_FEEDS)

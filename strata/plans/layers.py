@@ -23,7 +23,7 @@ from strata.operators.audits import infer_fields
 from strata.operators.joins import star_join
 from strata.operators.quality import require_valid
 from strata.sources.landing import read_json_files, read_lines, stream_json_files, stream_lines
-from strata.streaming.ingest import RawIngest
+from strata.streaming.ingest import SOURCE_FILE, RawIngest
 from strata.streaming.refresh import output_schema, read_layer, refresh_layer, refresh_quarantine
 from strata.streaming.schema_growth import GrowingSchema
 from strata.streaming.tables import RUN_COLUMN, ensure_folder, path_exists, register_table
@@ -117,6 +117,7 @@ class LayerJob:
     exclude_quarantined: bool = False    # silver keeps only rows the quarantine rule does not match
     dedup_horizon_seconds: int | None = None
     infer_schemas: bool = False          # raw columns from the landed lines' inferred schema, stored once
+    track_files: bool = False            # rows name the landed file they come from, from raw to silver
     grow_schemas: bool = False           # fields that producers add become columns, from raw to silver
     max_bytes_per_trigger: str | int | None = None   # bound on a micro-batch read from an upstream table
     max_files_per_trigger: int | None = None         # bound on a micro-batch read from a landing folder
@@ -154,7 +155,8 @@ class LayerJob:
         if name in self._growing:
             self._record_schemas[name] = self._growing[name].fields()
         self._schemas[name] = StructType.fromDDL(", ".join(
-            [*(f"`{n}` {spark_type(t)}" for n, t in self._record_schemas[name]), "_rescued_data STRING"]))
+            [*(f"`{n}` {spark_type(t)}" for n, t in self._record_schemas[name]), "_rescued_data STRING",
+             *[f"{SOURCE_FILE} STRING"] * self.track_files]))
 
     def inferred_schema_path(self, raw_table: str) -> str:
         return f"{self.checkpoint(raw_table)}/inferred_schema"
@@ -248,7 +250,7 @@ class LayerJob:
         if spec.layer == "raw":
             ingest = RawIngest(self.spark, self._record_schemas[name], self.path(name),
                                self.checkpoint(name), spec.dedup_keys or ("id",), self.dedup_horizon_seconds,
-                               self._growing.get(name))
+                               self._growing.get(name), self.track_files)
             ingest.refresh(self.landing[spec.source].stream(self.spark, self.max_files_per_trigger), query_name=name)
             if name in self._growing:
                 self._resolve_raw(name)
@@ -307,6 +309,17 @@ class LayerJob:
         register_table(self.spark, self.namespace, self.gold_name, self.path(self.gold_name),
                        comment="Completed orders with customer name and brand", properties={"quality": "gold"})
 
+    # -- landed files -------------------------------------------------------------------
+    def landed_files(self, raw_table: str) -> DataFrame:
+        """``(file_path, landed_at, lines)`` of every file that a raw table has taken in."""
+        path = f"{self.checkpoint(raw_table)}/files"
+        ensure_folder(self.spark, path)
+        return self.spark.read.schema("file_path STRING, landed_at TIMESTAMP, lines BIGINT").parquet(path).drop(RUN_COLUMN)
+
+    def rows_per_file(self, name: str) -> DataFrame:
+        """``(file_path, rows)``: how many rows of a table come from each landed file."""
+        return self.read(name).groupBy(F.col(SOURCE_FILE).alias("file_path")).agg(F.count("*").alias("rows"))
+
     # -- reading ------------------------------------------------------------------------
     def read(self, name: str) -> DataFrame:
         """Batch snapshot of a refreshed table (configured, quarantine or gold)."""

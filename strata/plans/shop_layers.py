@@ -310,6 +310,24 @@ def _sql_type(dt) -> str:
 
 
 
+# -- landed files ----------------------------------------------------------------------------------
+def landed_file_accounts(job: LayerJob) -> DataFrame:
+    """What became of every landed file of a job that tracks them: its lines, and its rows in raw and silver.
+
+    ``file_path`` starts with the landing folder's name in the configuration.
+    """
+    parts = []
+    for entity, raw in RAW.items():
+        source = next(s.source for s in job.specs if s.table_name == raw)
+        files = job.landed_files(raw)
+        for column, table in (("raw_rows", raw), ("silver_rows", SILVER[entity])):
+            files = files.join(job.rows_per_file(table).withColumnRenamed("rows", column), "file_path", "left")
+        path = F.regexp_extract("file_path", f"(?:^|/)({source}/.*)$", 1)
+        parts.append(files.select(F.lit(entity).alias("entity"), path.alias("file_path"), "lines",
+                                  *[F.coalesce(c, F.lit(0)).alias(c) for c in ("raw_rows", "silver_rows")]))
+    return reduce(DataFrame.unionByName, parts)
+
+
 # -- landing audits ------------------------------------------------------------------------------
 def _typed_landing(spark, tables_dir):
     for e in ENTITIES:
@@ -498,6 +516,12 @@ FROM (SELECT * REPLACE ({values + ',' if numbers else ''} CASE WHEN r IS NULL TH
             THEN TRY_CAST(_rescued_data AS JSON) END AS r FROM ({_quarantine_sql(entity)}))))"""
 
 
+LANDED_FILE_ACCOUNTS_SQL = " UNION ALL ".join(f"""
+SELECT '{n}' AS entity, file_path, lines, coalesce(raw_rows, 0) AS raw_rows, coalesce(silver_rows, 0) AS silver_rows
+FROM (SELECT file_path, count(*) AS lines FROM {BY_NAME_ENTITY[n].landing_table} GROUP BY ALL)
+LEFT JOIN (SELECT file_path, count(*) AS raw_rows, count(*) FILTER ({_SILVER_KEEP[n]}) AS silver_rows
+           FROM ({_raw_sql(BY_NAME_ENTITY[n], 'file_path')}) GROUP BY ALL) USING (file_path)""" for n in SILVER)
+
 QUARANTINE_RELEASE_SQL = " UNION ALL ".join(_release_sql(n) for n in SILVER)
 
 ORDERS_RAW_DEDUP_24H_SQL = f"""

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.entities import ARRIVAL_ORDER
 from strata.functions.json_typing import type_records
 
+#: First byte of the part of a file that one task reads.
+BLOCK = "__block"
+
 LINES_SCHEMA = "file_path STRING, line_no INT, landed_at TIMESTAMP, body STRING"
 
 
@@ -60,31 +63,44 @@ def typed_lines(lines: DataFrame, schema: Sequence[tuple[str, str]],
 
 def stream_json_files(spark: SparkSession, folder: str, glob: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed JSON files as landed lines: one row per line, read incrementally.
+    """Landed JSON files as landed lines, read incrementally, without ``line_no``.
 
-    Drops are folders of part files, so the folder is searched recursively.
-    Each file is read whole and split into numbered lines; its modification
-    time is the time it landed.
+    Drops are folders of part files, so the folder is searched recursively. Large files
+    are split over several tasks. A file's modification time is the time it landed.
+    ``number_lines`` adds the line numbers to a micro-batch.
     """
-    reader = _whole_files(spark.readStream, glob)
+    reader = _text_files(spark.readStream, glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return _file_lines(reader.load(folder))
 
 
 def read_json_files(spark: SparkSession, folder: str, glob: str | None = None) -> DataFrame:
-    """Batch form of ``stream_json_files``."""
-    return _file_lines(_whole_files(spark.read, glob).load(folder))
+    """Every landed line of the JSON files in ``folder``, numbered."""
+    return number_lines(_file_lines(_text_files(spark.read, glob).load(folder)))
 
 
-def _whole_files(reader, glob: str | None):
-    reader = reader.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+def _text_files(reader, glob: str | None):
+    reader = reader.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     return reader.option("pathGlobFilter", glob) if glob else reader
 
 
 def _file_lines(files: DataFrame) -> DataFrame:
-    lines = files.select(F.col("_metadata.file_path").alias("file_path"),
-                         F.col("_metadata.file_modification_time").alias("landed_at"),
-                         F.posexplode(F.split(F.regexp_replace("value", "\\n$", ""), "\\n")).alias("pos", "body"))
-    return lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
-                        F.col("landed_at").cast("timestamp"), "body")
+    return files.select(F.col("_metadata.file_path").alias("file_path"),
+                        F.col("_metadata.file_modification_time").cast("timestamp").alias("landed_at"),
+                        F.col("_metadata.file_block_start").alias(BLOCK), F.col("value").alias("body"))
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Replace the block in which each line was read by ``line_no``, its number in the whole file.
+
+    A block is read by one task in order. So a line's number is its place in the block
+    after all lines of the file's earlier blocks, which one count per block tells.
+    """
+    each = lines.withColumn("__place", F.monotonically_increasing_id())
+    blocks = each.groupBy("file_path", BLOCK).agg(F.min("__place").alias("__first"), F.count("*").alias("__lines"))
+    earlier = Window.partitionBy("file_path").orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file_path", BLOCK, (F.coalesce(F.sum("__lines").over(earlier), F.lit(0))
+                                                - F.col("__first") + 1).alias("__shift"))
+    return each.join(blocks, ["file_path", BLOCK]).select(
+        "file_path", (F.col("__place") + F.col("__shift")).cast("int").alias("line_no"), "landed_at", "body")

@@ -26,23 +26,31 @@ from pyspark.sql import functions as F
 from strata.entities import ARRIVAL_ORDER
 from strata.functions.json_typing import spark_type
 from strata.operators.dedup import first_arrival, null_safe_on, within_horizon
-from strata.sources.landing import typed_lines
+from strata.sources.landing import BLOCK, number_lines, typed_lines
+from strata.streaming.refresh import store_run
 from strata.streaming.schema_growth import GrowingSchema
 from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
 
+#: Column that names the landed file of a row.
+SOURCE_FILE = "_source_file"
+
 
 class RawIngest:
     """Incremental raw-table refresh for one landing folder.
 
     With ``growing``, that schema is used instead of ``schema``, and fields it does
-    not know yet become columns.
+    not know yet become columns. With ``track_files``, every row names its file, and the
+    lines of every file are counted.
     """
 
     def __init__(self, spark: SparkSession, schema: Sequence[tuple[str, str]], target: str,
                  checkpoint: str, dedup_keys: Sequence[str] = ("id",),
-                 dedup_horizon_seconds: int | None = None, growing: GrowingSchema | None = None):
+                 dedup_horizon_seconds: int | None = None, growing: GrowingSchema | None = None,
+                 track_files: bool = False):
         self.spark = spark
         self.growing = growing
+        self.track_files = track_files
+        self.files = f"{checkpoint}/files"
         self.schema = growing.fields() if growing else tuple(schema)
         self.target = target
         self.checkpoint = checkpoint
@@ -53,11 +61,16 @@ class RawIngest:
 
     @property
     def columns(self) -> list[str]:
-        return [n for n, _ in self.schema] + ["_rescued_data"]
+        return [n for n, _ in self.schema] + ["_rescued_data"] + [SOURCE_FILE] * self.track_files
 
     # -- one micro-batch ------------------------------------------------------------
     def process(self, lines: DataFrame, run: int) -> None:
         """Type, deduplicate and store one micro-batch of landed lines under refresh ``run``."""
+        if BLOCK in lines.columns:
+            lines = number_lines(lines)
+        if self.track_files:
+            store_run(lines.groupBy("file_path").agg(F.min("landed_at").alias("landed_at"), F.count("*").alias("lines")),
+                      self.files, run)
         typed = typed_lines(lines, self.schema)
         if not self.growing:
             typed = typed.drop("__is_object")
@@ -70,6 +83,8 @@ class RawIngest:
             self._cached.append(out)
             out = self.growing.take_in(out, run)
             self.schema = self.growing.fields()
+        if self.track_files:
+            out = out.withColumnRenamed("file_path", SOURCE_FILE)
         (out.select(*self.columns).withColumn(RUN_COLUMN, F.lit(run)).sortWithinPartitions(*self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_COLUMN).parquet(self.target))
@@ -137,5 +152,5 @@ class RawIngest:
         df = read_parquet_or_none(self.spark, self.target)
         if df is None:
             return self.spark.createDataFrame([], ", ".join(f"`{n}` {spark_type(t)}" for n, t in self.schema)
-                                              + ", _rescued_data STRING")
+                                              + ", _rescued_data STRING" + f", {SOURCE_FILE} STRING" * self.track_files)
         return df.select(*self.columns)

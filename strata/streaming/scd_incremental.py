@@ -1,12 +1,16 @@
 """Incremental SCD maintenance: upserts without MERGE, by key bucket.
 
-Targets are Parquet folders partitioned by ``__bucket = pmod(xxhash64(key), n)``.
-Each refresh (one micro-batch of the staged feed, via ``foreachBatch``):
+Targets are Parquet folders partitioned by ``__bucket = pmod(xxhash64(key), n)``. Every
+bucket has two slots, of which one is in use. Each refresh (one micro-batch of the staged
+feed, via ``foreachBatch``):
 
 1. reduces the new rows to the valid ones and finds the buckets they touch;
 2. reads only those buckets of the stored state (partition pruning);
-3. recomputes them from stored state plus the new rows;
-4. rewrites exactly those buckets with dynamic partition overwrite.
+3. recomputes them from stored state plus the new rows into the slots not in use;
+4. switches all these buckets to their new slots in one step.
+
+A refresh that stops before the last step leaves the table as it was, and readers see
+either all of a refresh or nothing of it.
 
 Recomputing from state plus input makes a refresh idempotent: a retried or
 replayed micro-batch yields the same buckets. Type 1 state is the target itself,
@@ -19,17 +23,23 @@ holds.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterable
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pyspark.sql.types import StructType
 
 from strata.operators.scd import DELETE, ChangeFeed, delete_flag, rejected_changes, scd_type2, valid_changes
-from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
+from strata.streaming.refresh import store_run
+from strata.streaming.tables import RUN_COLUMN, finished_runs, read_parquet_or_none
 
 BUCKET = "__bucket"
+SLOT = "__slot"
+ATTEMPT = "__attempt"
 SPLIT = "__split"
 
 
@@ -47,6 +57,7 @@ class _BucketedTable:
                  source_schema: StructType):
         self.spark, self.spec, self.path, self.buckets = spark, spec, path, buckets
         self.source_schema = source_schema
+        self.slots_path = f"{path}__slots"
 
     @property
     def splits(self) -> int:
@@ -59,30 +70,57 @@ class _BucketedTable:
         ddl += "".join(f", `{n}` {t}" for n, t in extra.items())
         return self.spark.createDataFrame([], ddl)
 
+    def slots_in_use(self) -> dict[int, tuple[int, int]]:
+        """Of every bucket the slot in use, and the number of the attempt that wrote it."""
+        versions = finished_runs(self.spark, self.slots_path)
+        if not versions:
+            return {}
+        stored = self.spark.read.parquet(f"{self.slots_path}/{RUN_COLUMN}={versions[-1]}")
+        return {r[BUCKET]: (r[SLOT], r[ATTEMPT]) for r in stored.collect()}
+
     def exists(self) -> bool:
-        return read_parquet_or_none(self.spark, self.path) is not None
+        return bool(finished_runs(self.spark, self.slots_path))
 
-    def _stored(self, path: str, rows: DataFrame) -> DataFrame | None:
-        """Stored rows of the buckets that ``rows`` touch.
+    def _read(self, path: str, slots: dict[int, tuple[int, int]], buckets: Iterable[int] | None = None) -> DataFrame | None:
+        """Rows of the slots in use, optionally of some buckets only.
 
-        The touched bucket numbers (at most ``buckets`` values, a fixed bound) are
-        broadcast, so Spark prunes the stored partitions at run time and never
-        shuffles the stored side.
+        The condition names partition values, so Spark drops all other files while
+        planning. A bucket that got no rows in an attempt may still have older files in
+        that slot; the attempt's number tells them apart.
         """
-        df = read_parquet_or_none(self.spark, path)
-        if df is None:
+        written: dict[tuple[int, int], list[int]] = {}
+        for bucket, slot in slots.items():
+            if buckets is None or bucket in buckets:
+                written.setdefault(slot, []).append(bucket)
+        if not written:
             return None
-        touched = F.broadcast(rows.select(BUCKET).distinct())
-        return df.join(touched, BUCKET, "left_semi")
+        in_use = [(F.col(SLOT) == slot) & F.col(BUCKET).isin(own) & (F.col(ATTEMPT) == attempt)
+                  for (slot, attempt), own in written.items()]
+        return self.spark.read.parquet(path).where(reduce(Column.__or__, in_use)).drop(SLOT, ATTEMPT)
 
-    def _overwrite(self, df: DataFrame, path: str) -> None:
-        """Replace exactly the buckets present in ``df`` (dynamic partition overwrite).
+    def _write(self, df: DataFrame, path: str, slots: dict[int, tuple[int, int]], attempt: int) -> None:
+        """Write whole buckets into their slots not in use."""
+        second = [b for b, (slot, _) in slots.items() if slot == 0]
+        (df.withColumn(SLOT, F.col(BUCKET).isin(second).cast("int")).withColumn(ATTEMPT, F.lit(attempt))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(SLOT, BUCKET).parquet(path))
 
-        New files are staged and renamed into place at commit, after every task
-        has read its input, so reading the buckets being replaced is safe.
-        """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).parquet(path))
+    def _switch(self, slots: dict[int, tuple[int, int]], touched: Iterable[int], attempt: int) -> None:
+        """Put the newly written slots of the ``touched`` buckets to use, all at once."""
+        now = slots | {b: (1 - slots[b][0] if b in slots else 0, attempt) for b in touched}
+        version = max(finished_runs(self.spark, self.slots_path), default=0) + 1
+        rows = self.spark.createDataFrame([(b, *slot) for b, slot in now.items()],
+                                          f"{BUCKET} INT, {SLOT} INT, {ATTEMPT} BIGINT")
+        store_run(rows.coalesce(1), self.slots_path, version)
+
+
+def _new_attempt() -> int:
+    return uuid.uuid4().int >> 66
+
+
+def _touched(rows: DataFrame) -> list[int]:
+    """The numbers of the buckets that ``rows`` belong to, at most as many as there are buckets."""
+    return [b for (b,) in rows.select(BUCKET).distinct().collect()]
 
 
 class Type1Table(_BucketedTable):
@@ -95,7 +133,10 @@ class Type1Table(_BucketedTable):
         spec = self.spec
         valid = valid_changes(changes, spec).withColumn(DELETE, delete_flag(spec))
         rows = valid.select(*spec.keys, *self._payload()).withColumn(BUCKET, bucket_of(spec, self.buckets))
-        old = self._stored(self.path, rows)
+        slots, touched, attempt = self.slots_in_use(), _touched(rows), _new_attempt()
+        if not touched:
+            return
+        old = self._read(self.path, slots, touched)
         both = rows if old is None else rows.unionByName(old)
         order = F.struct(*[F.col(c) for c in [spec.sequence, *spec.tie_breakers]])
         best = F.max_by(F.struct(*[F.col(c) for c in self._payload()]), order).alias("__w")
@@ -104,14 +145,15 @@ class Type1Table(_BucketedTable):
         # result so each part of a bucket is written by one task as one file.
         merged = (both.groupBy(BUCKET, *spec.keys).agg(best)
                   .select(BUCKET, *spec.keys, *[F.col(f"__w.{c}").alias(c) for c in self._payload()]))
-        self._overwrite(merged.repartition(F.col(BUCKET), split_of(spec, self.splits)), self.path)
+        self._write(merged.repartition(F.col(BUCKET), split_of(spec, self.splits)), self.path, slots, attempt)
+        self._switch(slots, touched, attempt)
 
     def winners(self) -> DataFrame | None:
         """The winning row of every key, deletes included, with its sequence, tie-breakers and delete flag."""
-        return read_parquet_or_none(self.spark, self.path)
+        return self._read(self.path, self.slots_in_use())
 
     def table(self, keep_sequence: str | None = None) -> DataFrame:
-        df = read_parquet_or_none(self.spark, self.path)
+        df = self.winners()
         spec = self.spec
         if df is None:
             seq_type = self.source_schema[spec.sequence].dataType.simpleString()
@@ -137,7 +179,10 @@ class Type2Table(_BucketedTable):
         fresh = (valid_changes(changes, spec).withColumn(BUCKET, bucket_of(spec, self.buckets))
                  .withColumn(DELETE, delete_flag(spec))
                  .select(BUCKET, *spec.keys, spec.sequence, *_unique([*spec.values, *spec.tie_breakers]), DELETE))
-        old = self._stored(self.log_path, fresh)
+        slots, touched, attempt = self.slots_in_use(), _touched(fresh), _new_attempt()
+        if not touched:
+            return
+        old = self._read(self.log_path, slots, touched)
         both = (fresh if old is None else fresh.unionByName(old)).withColumn(SPLIT, split_of(spec, self.splits))
         logged = replace(spec, delete_when=DELETE)
         if spec.segment is None:
@@ -151,14 +196,15 @@ class Type2Table(_BucketedTable):
             log_out = log.repartition(F.col(BUCKET), F.date_trunc(spec.segment, F.col(spec.sequence)))
             history_writers = [F.col(BUCKET), F.date_trunc(spec.segment, F.col("valid_from"))]
         try:
-            self._overwrite(log_out.drop(SPLIT), self.log_path)
+            self._write(log_out.drop(SPLIT), self.log_path, slots, attempt)
             history = scd_type2(log, logged, cluster=(BUCKET, SPLIT)).drop(SPLIT)
-            self._overwrite(history.repartition(*history_writers) if history_writers else history, self.path)
+            self._write(history.repartition(*history_writers) if history_writers else history, self.path, slots, attempt)
+            self._switch(slots, touched, attempt)
         finally:
             log.unpersist()
 
     def table(self) -> DataFrame:
-        df = read_parquet_or_none(self.spark, self.path)
+        df = self._read(self.path, self.slots_in_use())
         if df is None:
             seq_type = self.source_schema[self.spec.sequence].dataType.simpleString()
             return self._empty({"valid_from": seq_type, "valid_to": seq_type})

@@ -30,7 +30,7 @@ ADDED_TYPE = "TEXT"
 #: Fields that a table takes in at most, so that ids used as field names cannot widen it without end.
 MOST_ADDED = 500
 IDENTIFIER = re.compile(r"[^\W\d]\w{0,127}")
-BOOKKEEPING = (RESCUED, RUN_COLUMN, *ARRIVAL_ORDER)
+BOOKKEEPING = (RESCUED, RUN_COLUMN, "_source_file", *ARRIVAL_ORDER)
 
 
 class GrowingSchema:

@@ -56,26 +56,31 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
 
 def register_table(spark: SparkSession, namespace: str, name: str, path: str, *,
                    comment: str = "", properties: dict | None = None,
-                   partition_cols: Sequence[str] = (), schema: StructType | None = None) -> str:
+                   partition_cols: Sequence[str] = (), schema: StructType | None = None,
+                   partitions: Sequence[dict[str, int]] | None = None) -> str:
     """Name a stored Parquet folder in the session catalog, with its comment and tags.
 
     The table is external: dropping the name never removes the data. With a
-    declared ``schema`` (partition columns included) the folder may be empty.
+    declared ``schema`` (partition columns included) the folder may be empty. The table
+    has all partitions found in the folder, or the given ``partitions`` only.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{_q(state_root(spark))}/catalog/{namespace}.db'")
     full = f"`{namespace}`.`{name}`"
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     props = ", ".join(f"'{k}' = '{_q(str(v))}'" for k, v in (properties or {}).items())
-    columns = partitions = ""
+    columns = partitioned = ""
     if schema is not None:
         ensure_folder(spark, path)
         columns = " (" + ", ".join(f"{_name(f.name)} {f.dataType.simpleString()}" for f in schema.fields) + ")"
         if partition_cols:
-            partitions = f" PARTITIONED BY ({', '.join(_name(c) for c in partition_cols)})"
-    spark.sql(f"CREATE TABLE {full}{columns} USING parquet{partitions} LOCATION '{_q(path)}'"
+            partitioned = f" PARTITIONED BY ({', '.join(_name(c) for c in partition_cols)})"
+    spark.sql(f"CREATE TABLE {full}{columns} USING parquet{partitioned} LOCATION '{_q(path)}'"
               + (f" COMMENT '{_q(comment)}'" if comment else "")
               + (f" TBLPROPERTIES ({props})" if props else ""))
-    if partition_cols:
+    if partitions:
+        named = (", ".join(f"{_name(c)} = {v}" for c, v in p.items()) for p in partitions)
+        spark.sql(f"ALTER TABLE {full} ADD " + " ".join(f"PARTITION ({p})" for p in named))
+    elif partition_cols:
         spark.sql(f"ALTER TABLE {full} RECOVER PARTITIONS")
     return f"{namespace}.{name}"
 

@@ -2,12 +2,13 @@
 
 from dataclasses import replace
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.operators.scd import ChangeFeed, scd_type1, scd_type2
-from strata.streaming.scd_incremental import ScdMaintainer
+from strata.streaming.scd_incremental import ScdMaintainer, Type1Table, Type2Table
 from tests.helpers import rows
 from tests.test_scd import FEED, feed
 
@@ -110,3 +111,43 @@ def test_any_grouping_of_runs_gives_the_same_tables(spark, seed):
         m.process(df.where(F.col("batch").isin(g)))
     assert rows(m.type1.table()) == rows(scd_type1(df, spec))
     assert rows(m.type2.table()) == rows(scd_type2(df, spec))
+
+
+@pytest.mark.parametrize("stop_at", ["_write", "_switch"])
+def test_a_refresh_stopped_while_replacing_buckets_keeps_the_table(spark, scratch, monkeypatch, stop_at):
+    spec = ChangeFeed(keys=("k",), sequence="t", stored=("k", "v"), tie_breakers=("n",))
+    schema = "k long, v string, t long, n long"
+    first = spark.createDataFrame([(k, "old", 1, 0) for k in range(40)], schema)
+    second = spark.createDataFrame([(k, "new", 2, 0) for k in range(0, 60, 2)], schema)
+    for table in (Type1Table(spark, spec, f"{scratch}/one", 4, first.schema),
+                  Type2Table(spark, spec, f"{scratch}/two", 4, first.schema)):
+        table.process(first)
+        before = rows(table.table())
+        whole = getattr(type(table), stop_at)
+
+        def stopped(*args):
+            if stop_at == "_write":
+                whole(table, *args)          # all new files are there, but nothing uses them yet
+            raise KeyboardInterrupt
+
+        monkeypatch.setattr(table, stop_at, stopped)
+        with pytest.raises(KeyboardInterrupt):
+            table.process(second)
+        monkeypatch.undo()
+        assert rows(table.table()) == before and len(before) == 40
+        for _ in range(2):                   # the retry, and a repeat after it
+            table.process(second)
+            current = table.table()
+            current = current.where("valid_to IS NULL") if "valid_to" in current.columns else current
+            assert rows(current.select("k", "v")) == rows(spark.createDataFrame(
+                [(k, "new" if k % 2 == 0 else "old") for k in range(60) if k < 40 or k % 2 == 0], "k long, v string"))
+
+
+def test_a_history_that_vanishes_leaves_no_older_rows(spark, scratch):
+    schema = "k long, v string, t long, tie long"
+    spec = ChangeFeed(keys=("k",), sequence="t", stored=("k", "v"), tie_breakers=("tie",), delete_when="v = 'gone'")
+    df = lambda *r: spark.createDataFrame([*r], schema)
+    table = Type2Table(spark, spec, f"{scratch}/two", 1, df().schema)
+    for tie, value, versions in ((1, "a", 1), (2, "b", 1), (3, "gone", 0), (4, "c", 1)):
+        table.process(df((1, value, 5, tie)))
+        assert table.table().count() == versions
