@@ -7,10 +7,9 @@ written under a partition named after the micro-batch id with dynamic partition
 overwrite, so a retried micro-batch replaces its own earlier attempt instead of
 appending twice: the refresh is exactly-once.
 
-Dedup state is the stored table itself: the ids of earlier refreshes are
-scanned column-pruned, bounded by the micro-batch's id range (each refresh
-writes its ids sorted, so Parquet statistics skip files outside the range), and
-semi-joined to the micro-batch's cached ids. Spark broadcasts those while their
+Dedup state is the stored table itself. For every run the least and greatest id are
+kept. Only the runs whose range holds an id of the micro-batch are read, the id column
+alone, and semi-joined to the micro-batch's cached ids. Spark broadcasts those while their
 measured size is below its threshold and shuffles both sides beyond it. With a horizon
 (``dedup_horizon_seconds``), only state younger than the horizon is consulted,
 which bounds both state and work.
@@ -20,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.entities import ARRIVAL_ORDER
@@ -29,12 +28,17 @@ from strata.operators.dedup import first_arrival, null_safe_on, within_horizon
 from strata.sources.landing import BLOCK, number_lines, typed_lines
 from strata.streaming.refresh import store_run
 from strata.streaming.schema_growth import GrowingSchema
-from strata.streaming.tables import RUN_COLUMN, read_parquet_or_none
+from strata.streaming.tables import RUN_COLUMN, path_exists, read_parquet_or_none
 
 #: Column that names the landed file of a row.
 SOURCE_FILE = "_source_file"
 
 
+def _range_of(key: Column) -> list[Column]:
+    return [F.min(key).cast("long").alias("low"), F.max(key).cast("long").alias("high"),
+            F.coalesce(F.bool_or(key.isNull()), F.lit(False)).alias("has_null")]
+
+
 class RawIngest:
     """Incremental raw-table refresh for one landing folder.
 
@@ -57,6 +61,7 @@ class RawIngest:
         self.keys = tuple(dedup_keys)
         self.horizon = dedup_horizon_seconds
         self.state = f"{checkpoint}/dedup_state"
+        self.ranges = f"{checkpoint}/id_ranges"
         self._cached: list[DataFrame] = []
 
     @property
@@ -88,10 +93,20 @@ class RawIngest:
         (out.select(*self.columns).withColumn(RUN_COLUMN, F.lit(run)).sortWithinPartitions(*self.keys)
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(RUN_COLUMN).parquet(self.target))
+        if self.horizon is None and len(self.keys) == 1:
+            self._store_range(run)
         for df in self._cached:
             df.unpersist()
         self._cached.clear()
 
+    def _store_range(self, run: int) -> None:
+        """Keep the least and greatest id of the run just stored, from the Parquet statistics where Spark can."""
+        written = self.spark.read.parquet(f"{self.target}/{RUN_COLUMN}={run}") if path_exists(
+            self.spark, f"{self.target}/{RUN_COLUMN}={run}") else None
+        key = self.keys[0]
+        if written is not None and dict(written.dtypes)[key] in ("bigint", "int"):
+            store_run(written.agg(*_range_of(F.col(key))), self.ranges, run)
+
     def _first_time_seen(self, typed: DataFrame, run: int) -> DataFrame:
         first = first_arrival(typed, self.keys, ARRIVAL_ORDER).persist()
         self._cached.append(first)
@@ -99,19 +114,40 @@ class RawIngest:
         if stored is None or not self.keys:
             return first
         batch_keys = first.select(*self.keys)
-        earlier = stored.where(F.col(RUN_COLUMN) < run).select(*self.keys)
-        if len(self.keys) == 1 and dict(first.dtypes)[self.keys[0]] in ("bigint", "int"):
-            # Refreshes write their ids sorted, so Parquet min/max statistics let the
-            # scan skip every file and row group outside this micro-batch's id range.
-            k = F.col(self.keys[0])
-            lo, hi = first.agg(F.min(k), F.max(k)).first()
-            if lo is not None:
-                earlier = earlier.where(k.between(lo, hi) | k.isNull())
+        earlier = self._earlier_keys(stored, batch_keys, run)
+        if earlier is None:
+            return first
         seen = earlier.alias("s").join(
             batch_keys.alias("b"), null_safe_on(earlier.alias("s"), batch_keys.alias("b"), self.keys), "left_semi")
         return first.alias("f").join(seen.alias("s"), null_safe_on(first.alias("f"), seen.alias("s"), self.keys),
                                      "left_anti")
 
+    def _earlier_keys(self, stored: DataFrame, batch_keys: DataFrame, run: int) -> DataFrame | None:
+        """Stored keys of earlier runs among which the batch's keys may be.
+
+        Whole-number ids grow over time, so most ids of a batch lie beyond every stored
+        one. Only runs whose range of ids holds one of the others are read: a single old
+        id delivered again costs the runs around it, not everything stored since.
+        """
+        earlier = stored.where(F.col(RUN_COLUMN) < run).select(*self.keys, RUN_COLUMN)
+        if len(self.keys) > 1 or dict(batch_keys.dtypes)[self.keys[0]] not in ("bigint", "int"):
+            return earlier.select(*self.keys)
+        key = F.col(self.keys[0])
+        ranges = read_parquet_or_none(self.spark, self.ranges)
+        known = {} if ranges is None else {r[RUN_COLUMN]: r for r in ranges.where(F.col(RUN_COLUMN) < run).collect()}
+        missing = earlier.where(~F.col(RUN_COLUMN).isin(list(known))).groupBy(RUN_COLUMN).agg(*_range_of(key))
+        known |= {r[RUN_COLUMN]: r for r in missing.collect()}   # runs from before ranges were kept
+        if not known:
+            return None
+        highest = max((r.high for r in known.values() if r.high is not None), default=None)
+        old = batch_keys.where(key.isNull() | (key <= highest)) if highest is not None else batch_keys.where(key.isNull())
+        table = self.spark.createDataFrame([(n, r.low, r.high, r.has_null) for n, r in known.items()],
+                                           f"{RUN_COLUMN} LONG, low LONG, high LONG, has_null BOOLEAN")
+        # One row per earlier run, a few numbers each.
+        held = key.between(F.col("low"), F.col("high")) | (key.isNull() & F.col("has_null"))
+        runs = [n for (n,) in old.join(F.broadcast(table), held).select(RUN_COLUMN).distinct().collect()]
+        return earlier.where(F.col(RUN_COLUMN).isin(runs)).select(*self.keys) if runs else None
+
     def _outside_horizon(self, typed: DataFrame, run: int) -> DataFrame:
         typed = typed.persist()
         self._cached.append(typed)

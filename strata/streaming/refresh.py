@@ -98,13 +98,18 @@ def refresh_layer(spark: SparkSession, source_path: str, source_schema: StructTy
     micro-batch's rows are stored there, marked with ``refresh_label``.
     """
     def process(batch: DataFrame, run: int) -> None:
+        counted = metrics_path and any(r.enabled for r in rules)
+        if counted:
+            batch = batch.persist()          # counting reads the upstream files, storing the rows does not again
         rows = project(batch, select_columns)
-        if metrics_path and any(r.enabled for r in rules):
+        if counted:
             counts = violation_counts(rows, rules).withColumn("refresh", F.lit(refresh_label).cast("string"))
             store_run(counts, metrics_path, run)
         kept = rows.where(~quarantine_match(rules)) if quarantine else rows
         kept = cluster_for_partitions(apply_drop_rules(kept, rules), partition_cols)
         store_run(kept, target, run, partition_cols)
+        if counted:
+            batch.unpersist()
 
     run_batches(stream_table(spark, source_path, source_schema, max_bytes_per_trigger), process, checkpoint,
                 query_name)

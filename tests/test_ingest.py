@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from strata.entities import ORDERS
 from strata.sources.landing import stream_lines
@@ -55,3 +56,28 @@ def test_two_refreshes_equal_one(spark, scratch, horizon):
         # id 2: kept again at 30h; NULL id: kept at 1h and 40h; the unparsable line has a NULL id too.
         assert ids == [(False, 1), (False, 1), (False, 2), (False, 2), (False, 3), (False, 4),
                        (True, 0), (True, 0)]
+
+
+def test_an_old_id_delivered_again_reads_only_the_runs_around_it(spark, scratch):
+    ingest = RawIngest(spark, ORDERS.record_schema, f"{scratch}/raw", f"{scratch}/ck")
+
+    def batch(ids):
+        # Order lines made up for the test; a missing id stands for lines without one.
+        return spark.createDataFrame([("f", n, T0, "{}" if i is None else f'{{"id":{i}}}') for n, i in enumerate(ids)],
+                                     "file_path STRING, line_no INT, landed_at TIMESTAMP, body STRING")
+
+    def runs_read(ids, run):
+        stored, keys = spark.read.parquet(ingest.target), spark.createDataFrame([(i,) for i in ids], "id LONG")
+        earlier = ingest._earlier_keys(stored, keys, run)
+        files = [] if earlier is None else [f for (f,) in earlier.select(F.input_file_name()).distinct().collect()]
+        return sorted(f.split("ingest_run=")[1].split("/")[0] for f in files)
+
+    for run in range(4):
+        ingest.process(batch([*range(run * 10, run * 10 + 10), *([None] if run == 1 else [])]), run)
+    assert runs_read([40, 41], 4) == []
+    assert runs_read([3, 40, 41], 4) == ["0"]
+    assert runs_read([None, 25], 4) == ["1", "2"]
+    ingest.process(batch([25, 25, 40, None, 3]), 4)
+    ingest.process(batch([25, 40]), 5)
+    assert rows(ingest.table().groupBy("id").count().where("count > 1")) == []
+    assert ingest.table().count() == 42
