@@ -70,7 +70,7 @@ def test_an_old_id_delivered_again_reads_only_the_runs_around_it(spark, scratch)
         stored, keys = spark.read.parquet(ingest.target), spark.createDataFrame([(i,) for i in ids], "id LONG")
         earlier = ingest._earlier_keys(stored, keys, run)
         files = [] if earlier is None else [f for (f,) in earlier.select(F.input_file_name()).distinct().collect()]
-        return sorted(f.split("ingest_run=")[1].split("/")[0] for f in files)
+        return sorted({f.split("ingest_run=")[1].split("/")[0] for f in files})
 
     for run in range(4):
         ingest.process(batch([*range(run * 10, run * 10 + 10), *([None] if run == 1 else [])]), run)
