@@ -7,6 +7,7 @@ with A-Z lower-cased. Every word gets a 64-bit hash. A null text is an empty one
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled at once; the arrays built for them take about fifty times as much.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 BLANK = np.zeros(256, dtype=bool)
 BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -45,6 +46,18 @@ def string_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system.
+
+    Python workers live on after their tasks; what their allocators keep would stay
+    taken from an executor whose next stages may not use Python at all.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # where the C library is glibc
+    if trim is not None:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut batches into runs of rows holding about ``slice_bytes`` of text (one row at least)."""
@@ -59,6 +72,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             yield (batch.slice(start, stop - start), data[offsets[start]:offsets[stop]],
                    offsets[start:stop + 1] - offsets[start])
             start = stop
+    give_back_memory()
 
 
 @dataclass
@@ -129,3 +143,5 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table
         rest.append(batch.slice(cut))
     if rest:
         yield pa.Table.from_batches(rest)
+    rest.clear()
+    give_back_memory()

@@ -196,7 +196,8 @@ def read(manifest: DataFrame, *, chunk_bytes: int = CHUNK_BYTES, with_data: bool
                     if rows:
                         yield table(rows)
 
-    return manifest.select("file").repartition("file").mapInArrow(load, CHUNKS)
+    # A fixed number of partitions: adaptive execution would join the few rows, and one task read all archives.
+    return manifest.select("file").repartition(max(1, manifest.count()), "file").mapInArrow(load, CHUNKS)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,6 +71,8 @@ def test_archives_give_back_every_page(spark):
                                   "page_id long, url string, html string")
     manifest = warc.write(table, new_workspace(spark, "warc-test"), chunk_bytes=1000, file_bytes=2000)
     chunks = warc.read(manifest, chunk_bytes=700).collect()
+    readers = warc.read(manifest).select(F.spark_partition_id()).distinct().count()
+    assert manifest.count() > 3 and readers > 1
     last = {c.record_id: c for c in chunks if c.last}
     assert len(last) == len(pages)
     for i, html in pages.items():
