@@ -174,7 +174,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = END_ID, block_ids:
             kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 5]
             return pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds, strict=True)], names=names)
 
-        for batch, _, _ in slices(batches, slice_bytes=3 << 20):
+        for batch, _, _ in slices(batches, slice_bytes=6 << 20):
             found, sizes = encode(batch.column("text"))
             closed = np.insert(found, np.cumsum(sizes), end_id).astype(np.uint32)
             doc_ids += batch.column("doc_id").to_pylist()
