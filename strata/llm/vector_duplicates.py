@@ -1,17 +1,21 @@
 """Near-duplicate embeddings by randomly rotated binary codes.
 
-A unit vector is rotated at random and kept as the signs of its coordinates, with
-one correction factor: the inner product of the vector and its own code. Divided
-by that factor, the inner product of a code with another vector estimates the
-vectors' cosine without bias, and the factor also bounds the error. Pairs whose
-upper bound lies below the threshold are done with; all others are computed
-exactly.
+Every vector is brought to unit length, rotated at random and encoded once: the
+signs of its coordinates, one bit each, with a correction factor, the inner product
+of the vector and its own code. Divided by that factor, the inner product of a code
+with another vector estimates the vectors' cosine without bias, and the factor also
+bounds the error. For that other vector four bits a coordinate do, rounded up or
+down at random, so that an estimate takes a few counts of common bits.
 
 Which vectors are compared at all is decided by several hash tables: in each, a
 vector goes to the bucket named by the largest coordinates of further random
 rotations. The number of tables follows from the wanted recall for pairs right at
 the threshold; closer pairs are found more surely. A bucket too large for one
 task is cut into parts that are compared pair by pair of parts, so none is capped.
+
+Only codes travel to the buckets. Pairs whose upper bound lies below the threshold
+are done with. For the others the vectors themselves are fetched, into the first
+bucket that a pair shares, and compared exactly.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ SEED = 29
 #: Vectors that a bucket should hold on average, and those compared at once at most.
 BUCKET_VECTORS = 32
 PART_VECTORS = 1024
+#: Pairs whose codes or vectors are compared at once.
+PAIRS = 1 << 18
+#: Bits of a coordinate of the vector that a code is compared with.
+LEVEL_BITS = 4
 #: Half-width of the confidence interval in units of the estimate's deviation.
 CONFIDENCE = 5.0
 
@@ -64,23 +72,82 @@ class Codes:
         return 2 * at + (rotated[np.arange(len(at)), at] > 0)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
-        """The bucket of every vector in every table."""
+        """The bucket of every vector in every table, numbered within the table."""
         out = np.zeros((len(units), self.tables), np.int64)
         for t in range(self.tables):
             for k in range(self.depth):
                 out[:, t] = out[:, t] * (2 * self.dims) + self._corner(units @ self.rotation(1 + t * self.depth + k))
-            out[:, t] = out[:, t] * self.tables + t
         return out
 
-    def close(self, left: np.ndarray, right: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-        """Row pairs of unit vectors with at least the wanted cosine."""
-        turned_left, turned_right = left @ rotation, right @ rotation
-        signs = np.where(turned_right >= 0, 1.0, -1.0) / math.sqrt(self.dims)
-        factor = (signs * turned_right).sum(axis=1)
-        error = CONFIDENCE * np.sqrt(np.maximum(1 - factor**2, 0) / max(self.dims - 1, 1)) / factor
-        a, b = np.nonzero((turned_left @ signs.T) / factor + error >= self.cosine)
-        exact = np.einsum("ij,ij->i", left[a], right[b]) >= self.cosine
-        return np.column_stack([a[exact], b[exact]])
+    @property
+    def layout(self) -> np.dtype:
+        """What is stored of a vector besides its id."""
+        words = -(-self.dims // 64)
+        return np.dtype([("signs", "<u8", (words,)), ("levels", "<u8", (LEVEL_BITS, words)), ("factor", "<f4"),
+                         ("low", "<f4"), ("step", "<f4"), ("total", "<f4"),
+                         ("buckets", np.min_scalar_type((2 * self.dims) ** self.depth), (self.tables,))])
+
+    @staticmethod
+    def first_met(buckets: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """The first table in which rows ``a`` and ``b`` share a bucket."""
+        return (buckets[a] == buckets[b]).argmax(axis=1)
+
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        """The code of every unit vector, as records of ``layout``."""
+        turned = units @ self.rotation(0)
+        out = np.zeros(len(units), self.layout)
+        out["signs"] = self._packed(turned >= 0)
+        out["factor"] = np.abs(turned).sum(axis=1) / math.sqrt(self.dims)
+        low = turned.min(axis=1)
+        step = np.maximum(turned.max(axis=1) - low, 1e-9) / (2**LEVEL_BITS - 1)
+        dither = np.random.default_rng((self.seed, 0)).random(self.dims)  # rounds up as often as the rest asks for
+        levels = np.floor((turned - low[:, None]) / step[:, None] + dither).astype(np.int64)
+        levels = np.clip(levels, 0, 2**LEVEL_BITS - 1)
+        for k in range(LEVEL_BITS):
+            out["levels"][:, k] = self._packed(levels >> k & 1 > 0)
+        out["low"], out["step"], out["total"] = low, step, turned.sum(axis=1)
+        out["buckets"] = self.buckets(units)
+        return out
+
+    @staticmethod
+    def _packed(bits: np.ndarray) -> np.ndarray:
+        packed = np.packbits(bits, axis=1, bitorder="little")
+        return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view("<u8")
+
+    def bounds(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated cosines of encoded vectors, row by row, and how far off they may be."""
+        signs = left["signs"]
+        shared = sum(np.bitwise_count(signs & right["levels"][:, k]).sum(axis=1, dtype=np.int64) << k
+                     for k in range(LEVEL_BITS))
+        positive = right["low"] * np.bitwise_count(signs).sum(axis=1, dtype=np.int64) + right["step"] * shared
+        factor = left["factor"].astype(float)
+        estimate = (2 * positive - right["total"]) / (math.sqrt(self.dims) * factor)
+        spread = np.maximum(1 - factor**2, 0) / max(self.dims - 1, 1) + right["step"].astype(float) ** 2 / 4
+        return estimate, CONFIDENCE * np.sqrt(spread) / factor
+
+
+def row_pairs(block: np.ndarray, part: np.ndarray, low: np.ndarray, high: np.ndarray,
+              limit: int = PAIRS) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of all pairs to compare, about ``limit`` at a time.
+
+    Rows are sorted by block and part. A block holds one part, whose rows are paired
+    with each other, or two, whose rows are paired across.
+    """
+    n = len(block)
+    edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
+    stop = np.repeat(edges[1:], np.diff(edges))
+    across = low != high
+    lower = np.add.reduceat((part == low).astype(np.int64), edges[:-1])
+    begin = np.where(across, np.repeat(edges[:-1] + lower, np.diff(edges)), np.arange(1, n + 1))
+    count = np.where(across & (part == high), 0, stop - begin)
+    done = np.concatenate(([0], np.cumsum(count)))
+    row = 0
+    while row < n:
+        last = max(int(np.searchsorted(done, done[row] + limit, side="right")) - 1, row + 1)
+        a = np.repeat(np.arange(row, last), count[row:last])
+        if len(a):
+            yield a, begin[a] + np.arange(done[row], done[last]) - done[a]
+        row = last
 
 
 def roots(n: int, pairs: np.ndarray) -> np.ndarray:
@@ -101,69 +168,109 @@ def _units(column: pa.Array, dims: int) -> np.ndarray:
     return values / np.linalg.norm(values, axis=1, keepdims=True)
 
 
-def in_buckets(vectors: DataFrame, codes: Codes) -> DataFrame:
-    """One row per vector and table: ``(bucket, vec_id, copies, buckets, embedding)``."""
+def _records(column: pa.ChunkedArray, layout: np.dtype) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), layout)
+
+
+def encoded(vectors: DataFrame, codes: Codes) -> DataFrame:
+    """``(vec_id, code, buckets)``: one row per vector."""
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, whole.num_rows, 2048):
                 batch = whole.slice(at, 2048)
-                found = codes.buckets(_units(batch.column("embedding"), codes.dims))
-                every = pa.array(found.tolist(), pa.list_(pa.int64()))
-                for t in range(codes.tables):
-                    yield pa.record_batch({"bucket": pa.array(found[:, t]), "vec_id": batch.column("vec_id"),
-                                           "copies": batch.column("copies"), "buckets": every,
-                                           "embedding": batch.column("embedding")})
+                found = codes.encode(_units(batch.column("embedding"), codes.dims))
+                named = found["buckets"].astype(np.int64) * codes.tables + np.arange(codes.tables)
+                ends = np.arange(0, named.size + 1, codes.tables, dtype=np.int32)
+                yield pa.record_batch({"vec_id": batch.column("vec_id"),
+                                       "code": pa.array([r.tobytes() for r in found], pa.binary()),
+                                       "buckets": pa.ListArray.from_arrays(ends, named.ravel())})
 
-    return vectors.mapInArrow(
-        place, "bucket long, vec_id long, copies long, buckets array<long>, embedding array<double>")
+    return vectors.select("vec_id", "embedding").mapInArrow(encode, "vec_id long, code binary, buckets array<long>")
 
 
-def compared(placed: DataFrame, codes: Codes) -> DataFrame:
-    """``(vec_id, links, root)`` per vector and bucket in which it has links.
+def in_blocks(coded: DataFrame) -> DataFrame:
+    """Every code in each of its buckets: ``(block, part, low, high, hash_table, vec_id, code)``.
 
-    ``links`` counts linked vectors met here for the first time: a pair that
-    shares several buckets counts in the one with the lowest table number.
+    A block is a bucket, or two parts (``low``, ``high``) of a large one.
+    """
+    placed = coded.select("vec_id", "code", F.posexplode("buckets").alias("hash_table", "bucket"))
+    large = (coded.select(F.explode("buckets").alias("bucket")).groupBy("bucket").agg(F.count("*").alias("n"))
+             .where(F.col("n") > PART_VECTORS)
+             .select("bucket", F.ceil(F.col("n") / PART_VECTORS).cast("int").alias("parts")))
+    large = stored(large, new_workspace(coded.sparkSession, "vectors"), "large")
+    cut = placed.join(sized(large), "bucket", "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    return (cut.withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts").cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+            .select(F.xxhash64("bucket", "low", "high").alias("block"), "part", "low", "high", "hash_table",
+                    "vec_id", "code"))
+
+
+def _by_block(rows: DataFrame) -> DataFrame:
+    return rows.repartition("block").sortWithinPartitions("block", "part", "vec_id")
+
+
+def left_open(blocks: DataFrame, codes: Codes) -> DataFrame:
+    """The rows of ``blocks`` whose vectors have a pair there that the codes leave open.
+
+    A pair that shares several buckets counts in the one with the lowest table number.
+    """
+
+    def estimate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_runs(batches, "block"):
+            block, part, low, high, own = (table.column(c).to_numpy() for c in (
+                "block", "part", "low", "high", "hash_table"))
+            records = _records(table.column("code"), codes.layout)
+            wanted = np.zeros(len(block), bool)
+            for a, b in row_pairs(block, part, low, high):
+                cosine, error = codes.bounds(records[a], records[b])
+                near = cosine + error >= codes.cosine
+                a, b = a[near], b[near]
+                first = codes.first_met(records["buckets"], a, b) == own[a]
+                wanted[a[first]] = wanted[b[first]] = True
+            yield from table.filter(pa.array(wanted)).to_batches()
+
+    return _by_block(blocks).mapInArrow(estimate, blocks.schema)
+
+
+def compared(rows: DataFrame, codes: Codes) -> DataFrame:
+    """``(vec_id, links, root)`` per vector and block in which it has links.
+
+    ``rows`` are those of ``left_open`` with ``embedding`` and ``copies``. ``links``
+    counts the linked vectors that are met here for the first time.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rotation = codes.rotation(0)
         for table in whole_runs(batches, "block"):
-            block, ids, copies, part, low, high, own = (table.column(c).to_numpy() for c in (
-                "block", "vec_id", "copies", "part", "low", "high", "bucket"))
+            block, part, low, high, own, ids, copies = (table.column(c).to_numpy() for c in (
+                "block", "part", "low", "high", "hash_table", "vec_id", "copies"))
+            buckets = _records(table.column("code"), codes.layout)["buckets"]
+            units = _units(table.column("embedding").combine_chunks(), codes.dims)
             edges = np.flatnonzero(np.concatenate(([True], block[1:] != block[:-1], [True])))
+            found = [np.zeros((0, 2), np.int64)]
             for start, stop in zip(edges[:-1], edges[1:], strict=True):
-                if stop - start < 2:
-                    continue
-                rows = table.slice(start, stop - start)
-                units = _units(rows.column("embedding").combine_chunks(), codes.dims)
-                buckets = np.array(rows.column("buckets").to_pylist())
-                left = np.flatnonzero(part[start:stop] == low[start])
-                right = np.flatnonzero(part[start:stop] == high[start])
-                pairs = codes.close(units[left], units[right], rotation)
-                pairs = np.column_stack([left[pairs[:, 0]], right[pairs[:, 1]]])
                 if low[start] == high[start]:
-                    pairs = pairs[pairs[:, 0] < pairs[:, 1]]
-                if not len(pairs):
-                    continue
-                a, b = pairs.T
-                first = (buckets[a] == buckets[b]).argmax(axis=1) == own[start] % codes.tables
-                links = np.zeros(stop - start, np.int64)
-                np.add.at(links, a[first], copies[start + b[first]])
-                np.add.at(links, b[first], copies[start + a[first]])
-                root = roots(stop - start, pairs)
-                linked = np.unique(pairs)
-                yield pa.record_batch({"vec_id": pa.array(ids[start + linked]), "links": pa.array(links[linked]),
-                                       "root": pa.array(ids[start + root[linked]])})
-
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / PART_VECTORS).cast("int")
-    cut = placed.join(sizes, "bucket").withColumn("part", F.pmod(F.xxhash64("vec_id"), parts).cast("int"))
-    other = cut.select("*", F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    blocks = other.select("*", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"))
-    return (blocks.withColumn("block", F.xxhash64("bucket", "low", "high")).drop("other", "n")
-            .repartition("block").sortWithinPartitions("block", "bucket", "low", "high", "vec_id")
-            .mapInArrow(compare, "vec_id long, links long, root long"))
+                    pairs = np.argwhere(np.triu(units[start:stop] @ units[start:stop].T >= codes.cosine - 1e-9, 1)) + start
+                else:
+                    middle = start + int((part[start:stop] == low[start]).sum())
+                    pairs = np.argwhere(units[start:middle] @ units[middle:stop].T >= codes.cosine - 1e-9)
+                    pairs += [start, middle]
+                found.append(pairs)
+            a, b = np.concatenate(found).T
+            exact = np.concatenate([np.zeros(0, bool)] + [
+                np.einsum("ij,ij->i", units[a[i:i + PAIRS]], units[b[i:i + PAIRS]]) >= codes.cosine
+                for i in range(0, len(a), PAIRS)])
+            a, b = a[exact], b[exact]
+            first = codes.first_met(buckets, a, b) == own[a]
+            a, b = a[first], b[first]
+            links = np.bincount(a, copies[b], len(ids)) + np.bincount(b, copies[a], len(ids))
+            root = roots(len(ids), np.column_stack([a, b]))
+            linked = np.flatnonzero(links)
+            yield pa.record_batch({"vec_id": pa.array(ids[linked]), "links": pa.array(links[linked].astype(np.int64)),
+                                   "root": pa.array(ids[root[linked]])})
+
+    return _by_block(rows).mapInArrow(compare, "vec_id long, links long, root long")
 
 
 def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, recall: float = RECALL,
@@ -191,8 +298,9 @@ def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, recall: flo
         if count > 1:
             codes = Codes(dims, count, cosine, recall, seed)
             alike = kept.where(F.size("embedding") == dims)
-            placed = stored(in_buckets(alike, codes), workspace, f"buckets-{dims}")
-            found = found.union(stored(compared(placed, codes), workspace, f"found-{dims}"))
+            coded = stored(encoded(alike, codes), workspace, f"codes-{dims}")
+            near = stored(left_open(in_blocks(coded), codes), workspace, f"open-{dims}")
+            found = found.union(stored(compared(near.join(alike, "vec_id"), codes), workspace, f"found-{dims}"))
     parts = components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
     each = (kept.select("vec_id", "copies").join(links, "vec_id", "left")
