@@ -9,8 +9,8 @@ weights the segmentations into vocabulary pieces.
 
 What depends on a word alone is computed once per distinct word of the corpus. To
 bring it back, texts are cut into slices that fit in memory; each slice lists its
-distinct words, and its documents refer to that list. Only these lists are
-shuffled and joined with the corpus-wide word table, never every word of every
+distinct words by falling frequency, and its documents refer to that list in numbers
+of one to four bytes. Only these lists are shuffled and joined with the corpus-wide word table, never every word of every
 document, and no task needs the whole table.
 """
 
@@ -26,6 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm import byte_codes
 from strata.llm.lattice import Lattice
 from strata.llm.line_quality import held_out
 from strata.llm.stages import stored
@@ -40,7 +41,7 @@ PRIOR_PIECES = 10_000.0
 #: Share of the first probabilities given to single bytes, so that any text can be spelled.
 BYTE_SHARE = 0.01
 
-SLICES = ("slice long, docs binary, doc_words binary, codes binary, "
+SLICES = ("slice long, docs binary, doc_words binary, code_lengths binary, codes binary, "
           "code int, word string, uses long")
 
 
@@ -69,7 +70,7 @@ def vocabulary(path: str, ranked: bool = True) -> tuple[list[bytes], np.ndarray]
 def word_slices(documents: DataFrame) -> DataFrame:
     """Slices of ``documents(doc_id, text, learn)``: one row of packed documents, then one per distinct word."""
     names = [c.split()[0] for c in SLICES.split(", ")]
-    kinds = [pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.int32(), pa.string(), pa.int64()]
+    kinds = [pa.int64(), *[pa.binary()] * 4, pa.int32(), pa.string(), pa.int64()]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -85,6 +86,10 @@ def word_slices(documents: DataFrame) -> DataFrame:
                 counts.append(np.diff(found.first))
             starts, sizes, counts = np.concatenate(firsts), np.concatenate(lengths), np.concatenate(counts)
             _, first, codes = np.unique(np.concatenate(hashes), return_index=True, return_inverse=True)
+            order = np.argsort(-np.bincount(codes), kind="stable")
+            rank = np.empty_like(order)
+            rank[order] = np.arange(len(order))
+            first, codes = first[order], rank[codes]
             learn = np.repeat(batch.column("learn").to_numpy(zero_copy_only=False).astype(float), counts)
             uses = np.bincount(codes, learn, minlength=len(first)).astype(np.int64)
             begin, size = starts[first], sizes[first]
@@ -93,10 +98,10 @@ def word_slices(documents: DataFrame) -> DataFrame:
             spelled = pa.StringArray.from_buffers(len(first), pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(letters))
             owners = pa.record_batch({"doc_id": batch.column("doc_id"), "learn": batch.column("learn")})
             packed = [number, owners.serialize().to_pybytes(), counts.astype("<u4").tobytes(),
-                      codes.astype("<u4").tobytes(), None, None, None]
+                      *byte_codes.encode(codes), None, None, None]
             yield pa.record_batch([pa.array([v], k) for v, k in zip(packed, kinds, strict=True)], names=names)
             n = len(first)
-            yield pa.record_batch([pa.array([number] * n, pa.int64()), *[pa.nulls(n, pa.binary())] * 3,
+            yield pa.record_batch([pa.array([number] * n, pa.int64()), *[pa.nulls(n, pa.binary())] * 4,
                                    pa.array(np.arange(n, dtype=np.int32)), spelled, pa.array(uses)], names=names)
             number += 1
 
@@ -177,7 +182,7 @@ def document_scores(documents: DataFrame, pieces: list[bytes], logs: np.ndarray,
             owners = pa.ipc.read_record_batch(pa.py_buffer(row["docs"]), pa.schema(
                 {"doc_id": pa.int64(), "learn": pa.bool_()}))
             counts = np.frombuffer(row["doc_words"], "<u4").astype(np.int64)
-            codes = np.frombuffer(row["codes"], "<u4")
+            codes = byte_codes.decode(row["code_lengths"], row["codes"], int(counts.sum()))
             filled = np.flatnonzero(counts)
             at = (np.cumsum(counts) - counts)[filled]
 
@@ -194,7 +199,7 @@ def document_scores(documents: DataFrame, pieces: list[bytes], logs: np.ndarray,
                 "base_score": pa.array(sums(base, end_base)), "score": pa.array(sums(own, end_own))}))
         return pa.concat_tables(out)
 
-    return (sliced.where("code is null").select("slice", "docs", "doc_words", "codes").groupBy("slice")
+    return (sliced.where("code is null").select("slice", "docs", "doc_words", "code_lengths", "codes").groupBy("slice")
             .cogroup(values.groupBy("of_slice")).applyInArrow(
                 total, "doc_id long, learn boolean, n_tokens long, n_known long, train_tokens long, "
                        "base_score double, score double"))
