@@ -1,16 +1,19 @@
 """Find credentials in texts: known forms by pattern, unknown ones by how random they look.
 
 Three patterns find assignments of secrets, access keys and long hexadecimal
-strings. Every other long run of key characters is judged by two first-order
-character Markov models, one of random strings and one of ordinary identifiers:
-it holds a secret when the log-likelihood ratio of its best stretch is high enough,
-whatever ordinary text the run has around it, such as the folders of a path. Both
-models are counted from labelled samples. All steps are DataFrame operations.
+strings. What they leave of every long run of key characters is judged by two
+first-order character Markov models, one of random strings and one of ordinary
+identifiers: it holds a secret when the log-likelihood ratio of its best stretch is
+high enough, whatever ordinary text the run has around it, such as the folders of a
+path. The stretch is reported, made whole up to the next ``/`` or ``=``. Both models
+are counted from labelled samples. All steps are DataFrame operations whose time
+grows with a text's length, however many spans or how long a run it has.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +29,12 @@ KINDS = (
     ("hex", r"[0-9a-f]{24,}", 0, 24),
 )
 RANDOM = "random"
-_RUN = r"[A-Za-z0-9+/_=-]{16,}"
+_KEY = "[A-Za-z0-9+/_=-]"
+_KNOWN = "|".join([_ASSIGN.replace("([A-Za-z0-9+/_.=-]+)", "[A-Za-z0-9+/_.=-]+"), "AKIA[A-Z0-9]{16,}", "[0-9a-f]{24,}"])
+#: Known forms, to step over them, or (group 1) key characters up to where a known form begins.
+_RUN = f"{_KNOWN}|((?={_KEY}{{16}})(?:(?!{_KNOWN.replace(',}', '}')}){_KEY}){{16,}}+)"
+#: Matches listed at a time; appending to a list copies it.
+_CHUNK = 64
 #: Log-likelihood ratio (nats) from which a stretch counts as random: e to this power to one.
 RATIO = 15.0
 #: Strings of each label that the models are counted from at most.
@@ -38,6 +46,11 @@ _SIDE = 96  # characters from the blank on; code - 32 is the row or column of th
 _SPANS = "array<struct<start:int,kind:int,stop:int,value:string>>"
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: str, group: int, least: int, kind: int) -> Column:
     """Leftmost matches that do not overlap, as places in code points, with the group's value.
 
@@ -47,7 +60,6 @@ def spans(text: Column, pattern: str, group: int, least: int, kind: int) -> Colu
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("out"))
 
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.char_length(part["gap"])
@@ -58,7 +70,15 @@ def spans(text: Column, pattern: str, group: int, least: int, kind: int) -> Colu
         return F.struct(stop.alias("at"), F.when(keep, F.concat(done["out"], F.array(span)))
                         .otherwise(done["out"]).alias("out"))
 
-    found = F.aggregate(parts, none, step, lambda done: done["out"])
+    def chunk(parts: Column, done: Column, number: Column) -> Column:
+        none = F.struct(done["at"].alias("at"), F.array().cast(_SPANS).alias("out"))
+        return _with(F.aggregate(F.slice(parts, number * _CHUNK + 1, _CHUNK), none, step), lambda new: F.struct(
+            new["at"].alias("at"), F.concat(done["out"], F.array(new["out"])).alias("out")))
+
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPANS}>").alias("out"))
+    found = _with(parts, lambda parts: F.flatten(F.aggregate(
+        F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / _CHUNK).cast("int")), none,
+        lambda done, number: chunk(parts, done, number), lambda done: done["out"])))
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
 
 
@@ -68,10 +88,10 @@ def ratio_table(samples: DataFrame) -> list[float]:
     Counts are smoothed by one half. The result has one entry for each pair of
     printable ASCII characters, however many samples there are.
     """
-    at = F.explode(F.sequence(F.lit(1), F.length("value") - 1)).alias("at")
-    pairs = samples.where("length(value) > 1").select("value", "secret", at).select(
-        "secret", F.ascii(F.substring("value", F.col("at"), F.lit(1))).alias("a"),
-        F.ascii(F.substring("value", F.col("at") + 1, F.lit(1))).alias("b"))
+    letters = samples.where("length(value) > 1").select("secret", F.split("value", "").alias("all"))
+    pairs = letters.select("secret", F.explode(F.arrays_zip(
+        F.col("all").alias("a"), F.slice("all", F.lit(2), F.size("all")).alias("b"))).alias("pair")).select(
+        "secret", F.ascii("pair.a").alias("a"), F.ascii("pair.b").alias("b"))
     counts = [[[0.5] * _SIDE for _ in range(_SIDE)] for _ in range(2)]
     printable = F.col("a").between(32, 127) & F.col("b").between(32, 127)
     for secret, a, b, n in pairs.where(printable).groupBy("secret", "a", "b").count().collect():
@@ -80,19 +100,31 @@ def ratio_table(samples: DataFrame) -> list[float]:
     return [logs[1][a][b] - logs[0][a][b] for a in range(_SIDE) for b in range(_SIDE)]
 
 
-def log_ratio(value: Column, table: list[float]) -> Column:
-    """How much likelier the best stretch of a string is under the model of random strings (nats)."""
+def best_stretch(value: Column, table: list[float]) -> Column:
+    """The stretch of a string that the model of random strings favours most: ``ratio`` (nats), ``low`` and ``high``.
+
+    A stretch ends where it has lost all it gained. ``low`` and ``high`` take in the
+    rest of the parts, between ``/`` or ``=``, in which it begins and ends.
+    """
     pairs = F.split(F.lit(",".join(f"{x:.3f}" for x in table)), ",").cast("array<double>")
-    code = lambda i: F.ascii(F.substring(value, i, F.lit(1))) - 32
-    none = F.struct(F.lit(0.0).alias("here"), F.lit(0.0).alias("best"))
+    start = {"at": 0, "last": -_SIDE, "part": 0, "since": 0, "here": 0.0, "ratio": 0.0, "low": 0, "high": 0}
+
+    def step(done: Column, letter: Column) -> Column:
+        code, border = F.ascii(letter) - 32, letter.isin("/", "=")
+        gain = F.coalesce(F.get(pairs, done["last"] * _SIDE + code), F.lit(0.0))
+
+        def move(here: Column) -> Column:
+            since = F.when(done["here"] > 0, done["since"]).otherwise(done["part"])
+            better, after = here > done["ratio"], done["at"] + 1
+            return F.struct(
+                after.alias("at"), code.alias("last"), F.when(border, after).otherwise(done["part"]).alias("part"),
+                since.alias("since"), here.alias("here"), F.greatest(here, done["ratio"]).alias("ratio"),
+                F.when(better, since).otherwise(done["low"]).alias("low"),
+                F.when(better | ((done["high"] == done["at"]) & ~border), after).otherwise(done["high"]).alias("high"))
 
-    def step(done: Column, i: Column) -> Column:
-        # The stretch that ends here goes on from the one before, or starts anew where that one has lost all.
-        here = F.greatest(done["here"] + F.get(pairs, code(i) * _SIDE + code(i + 1)), F.lit(0.0))
-        return F.struct(here.alias("here"), F.greatest(done["best"], done["here"]).alias("best"))
+        return _with(F.greatest(done["here"] + gain, F.lit(0.0)), move)
 
-    return F.aggregate(F.sequence(F.lit(1), F.length(value) - 1), none, step,
-                       lambda done: F.greatest(done["best"], done["here"]))
+    return F.aggregate(F.split(value, ""), F.struct(*[F.lit(v).alias(k) for k, v in start.items()]), step)
 
 
 def training_samples(documents: DataFrame, found: DataFrame) -> DataFrame:
@@ -120,11 +152,14 @@ def scan(documents: DataFrame, table: list[float] | None = None, *, ratio: float
     text = F.coalesce("text", F.lit(""))
     base = [spans(text, pattern, group, least, k) for k, (_, pattern, group, least) in enumerate(KINDS)]
     found = stored(documents.select("doc_id", F.array_sort(F.concat(*base)).alias("base"),
-                                    spans(text, _RUN, 0, 16, len(KINDS)).alias("runs")), workspace, "found")
+                                    spans(text, _RUN, 1, 16, len(KINDS)).alias("runs")), workspace, "found")
     table = table or ratio_table(training_samples(documents.select("doc_id", "text"), found))
-    apart = lambda run: ~F.exists("base", lambda b: (b["start"] < run["stop"]) & (run["start"] < b["stop"]))
-    return found.select("doc_id", "base", F.filter(
-        "runs", lambda run: apart(run) & (log_ratio(run["value"], table) >= ratio)).alias("random"))
+    judged = F.transform("runs", lambda run: F.struct(run.alias("run"), best_stretch(run["value"], table).alias("best")))
+    random = F.transform(F.filter(judged, lambda j: j["best"]["ratio"] >= ratio), lambda j: F.struct(
+        (j["run"]["start"] + j["best"]["low"]).alias("start"), j["run"]["kind"].alias("kind"),
+        (j["run"]["start"] + j["best"]["high"]).alias("stop"),
+        F.substring(j["run"]["value"], j["best"]["low"] + 1, j["best"]["high"] - j["best"]["low"]).alias("value")))
+    return found.select("doc_id", "base", random.alias("random"))
 
 
 def listed(found: Column) -> Column:
