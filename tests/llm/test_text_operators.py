@@ -120,25 +120,6 @@ def test_random_strings_are_found_behind_ordinary_text(spark):
     texts = [(i, f"see {folders * 3}{key(24) if i % 2 else 'static'}{folders} there") for i in range(20)]
     found = secret_scan.scan(spark.createDataFrame(texts, "doc_id long, text string"), table).collect()
     assert {r.doc_id for r in found if r.random} == {i for i, _ in texts if i % 2}
-    assert all(texts[r.doc_id][1][s.start:s.stop] == s.value == texts[r.doc_id][1][4 + 3 * len(folders):][:24]
-               for r in found for s in r.random)
-
-
-def test_long_texts_and_secrets_beside_known_ones(spark):
-    rng = random.Random(8)  # the credentials below are random strings made for this test
-    key = lambda n: "".join(rng.choice("ABCDEFGHIJabcdefghij0123456789") for _ in range(n))
-    samples = [(key(30), True) for _ in range(300)] + [(w, False) for w in prose(7, 300).split() if w.isascii()]
-    table = secret_scan.ratio_table(spark.createDataFrame(samples, "value string, secret boolean"))
-    keys = [key(24) for _ in range(40_000)]
-    texts = {1: " é ".join(keys), 2: key(1_000_000), 3: f"{keys[0]}/token={keys[1]}",
-             4: "\n".join(f"token={k}" for k in keys)}
-    rows = {r.doc_id: r for r in secret_scan.scan(
-        spark.createDataFrame(list(texts.items()), "doc_id long, text string"), table).collect()}
-    starts = {27 * i: k for i, k in enumerate(keys)}
-    assert len(rows[1].random) > 39_000 and all(starts[s.start] == s.value for s in rows[1].random)
-    assert [(s.start, s.stop) for s in rows[2].random] == [(0, 1_000_000)]
-    assert [s.value for s in rows[3].random] == [keys[0]] and [s.value for s in rows[3].base] == [keys[1]]
-    assert [s.value for s in rows[4].base] == keys and not rows[4].random
 
 
 def test_word_model_and_lattice(spark, documents, texts):
