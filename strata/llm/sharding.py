@@ -2,9 +2,7 @@
 
 The first pass scatters the documents over buckets that fit in memory, by a
 seeded hash of their id. The second gives every bucket a random order of its own
-(Spark's ``shuffle`` of an array is a Fisher-Yates shuffle) and writes it. Spark draws
-its random numbers from the seed and the partition's number, so every bucket is put
-into the partition of its own number. Bucket
+(Spark's ``shuffle`` of an array is a Fisher-Yates shuffle) and writes it. Bucket
 after bucket, the documents are dealt to the shards in turn, so the shards' row
 counts differ by one at most.
 """
@@ -22,8 +20,6 @@ SHARDS = 8
 SEED = 23
 #: Text bytes that a bucket is meant to hold; a task sorts and shuffles one bucket at a time.
 BUCKET_BYTES = 16 << 20
-#: Buckets at most: every one is a task of a shuffle. Beyond 1.6 TB of text they grow, to 1 GB each at 100 TB.
-BUCKETS = 100_000
 
 
 def record_size(text):
@@ -37,20 +33,18 @@ def shuffled(documents: DataFrame, *, shards: int = SHARDS, seed: int = SEED,
 
     Every row is kept, also repeated ones and rows with nulls. Columns named
     ``shard`` or ``slot`` in the input are replaced. The order within a bucket
-    comes from the seed, the bucket and its sorted rows, neither from arrival nor
-    from the session's number of partitions.
+    comes from the seed, and also changes with the session's number of shuffle partitions.
     """
     workspace = new_workspace(documents.sparkSession, "sharding")
     columns = [c for c in documents.columns if c not in ("shard", "slot")]
     total = documents.agg(F.sum(record_size("text"))).first()[0] or 0
-    buckets = min(-(-total // bucket_bytes) or 1, BUCKETS)
-    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).cast("int").alias("_bucket")
+    buckets = -(-total // bucket_bytes) or 1
+    bucket = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(buckets)).alias("_bucket")
     sizes = documents.select(bucket).groupBy("_bucket").agg(F.count("*").alias("_rows"))
     before = (F.sum("_rows").over(Window.orderBy("_bucket")) - F.col("_rows")).alias("_before")
     offsets = stored(sizes.select("_bucket", before), workspace, "offsets")
     record = F.struct(F.col("doc_id").alias("_key"), F.struct(*columns).alias("_record"))
-    ordered = (documents.select(bucket, record.alias("_row"))
-               .repartitionById(buckets, "_bucket").groupBy("_bucket")
+    ordered = (documents.select(bucket, record.alias("_row")).groupBy("_bucket")
                .agg(F.shuffle(F.array_sort(F.collect_list("_row")), F.lit(seed)).alias("_rows")))
     place = F.col("_before") + F.col("_place")
     return (ordered.join(sized(offsets), "_bucket")

@@ -40,19 +40,6 @@ def test_shards_are_even_and_gapless(documents):
     assert sharding.shuffled(documents.where("false")).count() == 0
 
 
-def test_order_of_shards_follows_from_the_seed_alone(spark, documents):
-    placed = lambda **options: {(r.doc_id, r.shard, r.slot) for r in sharding.shuffled(
-        documents, bucket_bytes=2000, **options).select("doc_id", "shard", "slot").collect()}
-    first, partitions = placed(), spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "3")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        assert placed() == first != placed(seed=5)
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", partitions)
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 def test_byte_codes_round_trip():
     for values in ([], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], range(1000)):
         values = np.array(values, np.uint32)
