@@ -20,7 +20,7 @@ from strata.operators.joins import GOLD_COLUMNS
 from strata.operators.medians import exact_median
 from strata.operators.scd import as_of, feed_for, rejected_changes
 from strata.plans.feeds import ChangeFeedJob, FeedSource
-from strata.session import new_workspace, prepare, read_table
+from strata.session import new_workspace, prepare, read_table, table_source
 
 # The delete condition declared for the customer feed: rows numbered below 5 in their run.
 CUSTOMER_DELETE_WHEN = "id < 5"
@@ -31,8 +31,7 @@ AS_OF_INSTANT = "2026-03-15T00:00:00Z"
 def feed_job(spark: SparkSession, tables_dir: str, name: str, entities=ENTITIES, specs=None,
              **options) -> ChangeFeedJob:
     prepare(spark)
-    folder = tables_dir.rstrip("/")
-    sources = {e.name: FeedSource(folder, f"{e.feed_table}.parquet") for e in entities}
+    sources = {e.name: FeedSource(table_source(tables_dir, e.feed_table)) for e in entities}
     specs = {e.name: feed_for(e) for e in entities} | (specs or {})
     return ChangeFeedJob(spark, new_workspace(spark, name), sources, {e.name: e for e in entities},
                          specs, **options)
