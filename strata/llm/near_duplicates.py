@@ -8,7 +8,8 @@ texts is lost.
 2. Similar sets share one of their first few shingles in any common order
    (the longer the required overlap, the fewer), so classes meet under those
    shingles only. The order puts shingles that many documents hold last: a
-   passage copied everywhere brings nobody together.
+   passage copied everywhere brings nobody together. They show by repeating among
+   a few thousand neighbouring documents, so no count of every shingle is needed.
 3. Under each shingle every class is first compared with the smallest one there,
    then, where a large group is still in several components, with a few more:
    that links most near copies in two passes.
@@ -17,9 +18,10 @@ texts is lost.
 5. All found pairs are verified on the whole sets; components follow.
 
 Many classes can meet under one shingle without being similar, such as pages that
-are mostly one shared passage. Such a group is cut into parts, and every pair of
-parts is a task's work of bounded size: the tree's pairs are verified where they
-are found, and only as many links leave as it takes to connect the linked classes.
+are mostly one shared passage. Such groups are merged where they overlap, then cut
+into parts, and every pair of parts is a task's work of bounded size: the tree's
+pairs are verified where they are found, and only as many links leave as it takes
+to connect the linked classes.
 """
 
 from __future__ import annotations
@@ -40,9 +42,12 @@ from strata.session import new_workspace, read_table
 
 WORDS = 5
 PERCENT = 75
-#: Cells in which shingles are counted to tell common ones from rare ones.
-CELLS = 1 << 16
-_CELL_SHIFT = np.uint64(48)
+#: Shingles of neighbouring documents among which repeated ones are counted, to tell common ones from rare ones.
+STRETCH = 1 << 22
+#: Repeats from which a shingle is known as common, and how many of those are kept, the most frequent first.
+#: Both change the work done, not the result.
+COMMON_REPEATS = 4
+MOST_COMMON = 1 << 18
 #: Holders above which a shingle gets further hubs. It changes the work done, not the result.
 LARGE_GROUP = 8
 FURTHER_HUBS = 4
@@ -67,36 +72,60 @@ def _signed(hashes: np.ndarray) -> pa.Array:
 
 
 def set_summaries(documents: DataFrame, size: int) -> DataFrame:
-    """Per document the size and a 128-bit signature of its shingle set; per task the cell counts."""
+    """Per document the size and a 128-bit signature of its shingle set; per stretch the repeated shingles."""
+
+    def repeated(stretch: list[np.ndarray]) -> pa.RecordBatch:
+        shingle = np.concatenate([*stretch, np.zeros(0, np.uint64)])
+        shingle.sort()
+        first = np.flatnonzero(np.concatenate(([True], shingle[1:] != shingle[:-1]))[:len(shingle)])
+        held = np.diff(np.append(first, len(shingle)))
+        none = pa.nulls(int((held > 1).sum()), pa.int64())
+        return pa.record_batch({"doc_id": none, "n": none, "s1": none, "s2": none,
+                                "shingle": _signed(shingle[first[held > 1]]), "held": pa.array(held[held > 1])})
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        load = np.zeros(CELLS, np.int64)
+        stretch, length = [], 0
         for batch, sets in _sets(batches, size):
-            load += np.bincount(np.concatenate([*sets, np.zeros(0, np.uint64)]) >> _CELL_SHIFT, minlength=CELLS)
             one = np.array([s.sum(dtype=np.uint64) for s in sets], np.uint64)
             two = np.array([((s ^ (s >> np.uint64(23))) * (s | np.uint64(1))).sum(dtype=np.uint64) for s in sets],
                            np.uint64)
             none = pa.nulls(len(sets), pa.int64())
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "n": pa.array([len(s) for s in sets], pa.int64()),
-                                   "s1": _signed(one), "s2": _signed(two), "cell": none, "load": none})
-        cells = np.flatnonzero(load)
-        none = pa.nulls(len(cells), pa.int64())
-        yield pa.record_batch({"doc_id": none, "n": none, "s1": none, "s2": none,
-                               "cell": pa.array(cells), "load": pa.array(load[cells])})
+                                   "s1": _signed(one), "s2": _signed(two), "shingle": none, "held": none})
+            stretch += sets
+            length += sum(len(s) for s in sets)
+            if length >= STRETCH:
+                yield repeated(stretch)
+                stretch, length = [], 0
+        yield repeated(stretch)
 
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(summarise, "doc_id long, n long, s1 long, s2 long, cell long, load long"))
+            .mapInArrow(summarise, "doc_id long, n long, s1 long, s2 long, shingle long, held long"))
+
+
+def common_shingles(summaries: DataFrame) -> np.ndarray:
+    """The hashes of the most frequent shingles, from the rarest to the most common."""
+    most = (summaries.where("shingle is not null").groupBy("shingle").agg(F.sum("held").alias("held"))
+            .where(F.col("held") >= COMMON_REPEATS).orderBy(F.desc("held"), "shingle").limit(MOST_COMMON))
+    return most.select("shingle").toPandas()["shingle"].to_numpy(np.int64)[::-1].astype(np.uint64)
 
 
-def first_shingles(documents: DataFrame, load: np.ndarray, size: int, percent: int) -> DataFrame:
-    """``(shingle, doc_id, n)`` for the shingles under which a document can meet a similar one."""
+def first_shingles(documents: DataFrame, common: np.ndarray, size: int, percent: int) -> DataFrame:
+    """``(shingle, doc_id, n)`` for the shingles under which a document can meet a similar one.
+
+    Shingles come in the order of their hashes, those in ``common`` after all others and in its order.
+    """
+    by_hash = np.argsort(common)
+    # The last entry answers for shingles beyond all known ones; its place says that they are not common.
+    known, place = np.append(common[by_hash], np.uint64(0)), np.append(by_hash + 1, 0)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sets in _sets(batches, size):
             kept = []
             for s in sets:
                 count = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
-                kept.append(s[np.argsort(load[s >> _CELL_SHIFT], kind="stable")[:count]])
+                at = np.searchsorted(known[:-1], s)
+                kept.append(s[np.argsort(np.where(known[at] == s, place[at], 0), kind="stable")[:count]])
             lengths = np.array([len(k) for k in kept])
             yield pa.record_batch({
                 "shingle": _signed(np.concatenate(kept)),
@@ -270,6 +299,27 @@ def outermost(rows: DataFrame) -> DataFrame:
     return rows.join(inner, "shingle", "left_anti")
 
 
+def merged(rows: DataFrame, workspace: str) -> DataFrame:
+    """The stored groups ``(shingle, doc_id, n, component, holders, total)``, overlapping ones made into one.
+
+    Versions of one text meet under nearly every shingle they have. Merged, each of them
+    and its whole set is needed once instead of once for every such shingle. Groups that
+    overlap so little that their union has more pairs than they have together stay as they are.
+    """
+    first = rows.groupBy("shingle").agg(F.min("doc_id").alias("a"), F.first("holders").alias("holders"))
+    areas = components(rows.join(first.select("shingle", "a"), "shingle").select("a", F.col("doc_id").alias("b")))
+    areas = stored(areas.withColumnsRenamed({"node": "doc_id", "component": "area"}), workspace, "areas")
+    apart = (first.join(areas.withColumnRenamed("doc_id", "a"), "a").groupBy("area")
+             .agg(F.sum(F.col("holders").cast("double") * F.col("holders")).alias("pairs")))
+    whole = (areas.groupBy("area").agg(F.count("*").alias("holders")).join(apart, "area")
+             .where(F.col("holders").cast("double") * F.col("holders") <= F.col("pairs")).select("area"))
+    placed = stored(rows.join(areas, "doc_id").join(whole.withColumn("whole", F.lit(True)), "area", "left"),
+                    workspace, "placed")
+    one = placed.where("whole").select(F.xxhash64("area").alias("shingle"), "doc_id", "n", "component").distinct()
+    sizes = one.groupBy("shingle").agg(F.count("*").alias("holders"), F.sum("n").alias("total"))
+    return one.join(sizes, "shingle").unionByName(placed.where("whole is null").select(*rows.columns))
+
+
 def shared_members(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """How many members each set of ``left`` has in common with each set of ``right``."""
     sides = []
@@ -366,16 +416,14 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
     workspace = new_workspace(spark, "near-duplicates")
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     summaries = stored(set_summaries(documents, size), workspace, "summaries")
-    load = np.zeros(CELLS, np.int64)  # one number for each of the cells, however many documents
-    for cell, total in summaries.where("cell is not null").groupBy("cell").agg(F.sum("load")).collect():
-        load[cell] = total
-    rows = summaries.where("cell is null").select("doc_id", "n", "s1", "s2")
+    common = common_shingles(summaries)
+    rows = summaries.where("shingle is null").select("doc_id", "n", "s1", "s2")
     filled = rows.where("n > 0 and doc_id is not null")
     classes = filled.groupBy("n", "s1", "s2").agg(F.min("doc_id").alias("first"))
     copies = stored(filled.join(classes, ["n", "s1", "s2"]).where("doc_id != first").select("doc_id", "first"),
                     workspace, "copies")
     single = documents.where("doc_id is not null").join(sized(copies.select("doc_id")), "doc_id", "left_anti")
-    met = stored(meetings(first_shingles(single, load, size, percent)), workspace, "meetings")
+    met = stored(meetings(first_shingles(single, common, size, percent)), workspace, "meetings")
     involved = stored(met.select("doc_id").distinct(), workspace, "involved")
     points = stored(per_set(documents.join(sized(involved), "doc_id", "left_semi"), size, "point", count_tree.point),
                     workspace, "points")
@@ -393,6 +441,7 @@ def near_duplicate_groups(documents: DataFrame, *, size: int = WORDS, percent: i
     near = stored(tree_pairs(small.join(points, "doc_id"), percent), workspace, "tree_pairs")
     more = stored(verified(near, documents, size, percent, f"{workspace}/tree"), workspace, "tree_links")
     wide = stored(outermost(apart.join(sized(large), "shingle")), workspace, "wide")
+    wide = stored(merged(wide, workspace), workspace, "merged")
     ids = stored(wide.select("doc_id").distinct(), workspace, "wide_ids")
     members = per_set(documents.join(sized(ids), "doc_id", "left_semi"), size, "members", lambda s: s)
     far = stored(links_between_parts(wide.join(members, "doc_id"), percent), workspace, "part_links")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import decontamination, likelihood, line_quality, near_duplicates, secret_scan
 from strata.llm.components import components
+from strata.llm.stages import stored
 from tests.llm import brute
 
 TEXTS = "doc_id long, text string, source string, component int"
@@ -66,6 +67,26 @@ def test_large_groups_are_compared_in_parts_without_losing_links(spark, monkeypa
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in whole} == expected
 
 
+def test_overlapping_groups_need_each_document_once(spark, scratch):
+    groups = {s: range(s, s + 20) for s in range(5)} | {100: range(100, 120), 101: range(119, 139)}
+    rows = spark.createDataFrame([(s, d, 7, d, len(g), 7 * len(g)) for s, g in groups.items() for d in g],
+                                 "shingle long, doc_id long, n long, component long, holders long, total long")
+    found = near_duplicates.merged(stored(rows, scratch, "rows"), scratch).select(rows.columns).collect()
+    assert sorted(r.doc_id for r in found) == [*range(24), *range(100, 120), *range(119, 139)]
+    assert {(r.holders, r.total) for r in found if r.doc_id < 24} == {(24, 168)}
+    assert {(r.shingle, r.holders) for r in found if r.doc_id >= 100} == {(100, 20), (101, 20)}
+
+
+def test_shingles_that_repeat_everywhere_bring_nobody_together(spark):
+    passage = " ".join(f"shared{k}" for k in range(30))
+    texts = [(d, passage + "".join(f" own{d}x{k}" for k in range(30))) for d in range(40)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").coalesce(1)
+    common = near_duplicates.common_shingles(near_duplicates.set_summaries(documents, 5))
+    assert len(common) == 26
+    emitted = near_duplicates.first_shingles(documents, common, 5, 75)
+    assert near_duplicates.meetings(emitted).count() == 0
+
+
 @pytest.mark.parametrize("columns", [7, 2048])
 def test_shared_members_equal_set_intersections(monkeypatch, columns):
     monkeypatch.setattr(near_duplicates, "COLUMNS", columns)
