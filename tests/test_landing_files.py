@@ -3,8 +3,10 @@
 import os
 from dataclasses import replace
 
+from pyspark.sql import functions as F
+
 from strata.plans.layers import LandingSource, LayerJob
-from strata.sources.landing import read_json_files, stream_json_files
+from strata.sources.landing import BLOCK, read_json_files, stream_json_files
 from strata.streaming.ingest import SOURCE_FILE, RawIngest
 from tests.helpers import rows
 from tests.test_layers import specs
@@ -59,3 +61,20 @@ def test_files_are_accounted_for_up_to_silver(spark, scratch):
     assert name(job.rows_per_file("products_raw_view")) == [("d1", 2), ("d3", 1)]
     assert name(job.rows_per_file("products_silver")) == [("d1", 1), ("d3", 1)]
     assert job.read("orders_silver").count() == 0 and job.read("gold_view").count() == 0
+
+
+def test_a_micro_batch_reads_its_landed_lines_once(spark, scratch):
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def path(_):
+        reads.add(1)
+        return "drop.json"
+
+    lines = spark.range(0, 20, 1, 1).select(
+        path("id").alias("file_path"), F.lit(0).alias(BLOCK), F.lit("2026-03-01").cast("timestamp").alias("landed_at"),
+        F.format_string('{"id":%d}', "id").alias("body"))
+    ingest = RawIngest(spark, (("id", "BIGINT"),), f"{scratch}/raw", f"{scratch}/progress", track_files=True)
+    ingest.process(lines, 0)
+    assert reads.value == 20
+    assert sorted(r.id for r in ingest.table().collect()) == list(range(20))
