@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from strata.llm import byte_codes
 from strata.llm.stages import sized
-from strata.llm.text_arrays import slices
+from strata.llm.text_arrays import give_back_memory, slices
 from strata.session import new_workspace, read_table
 
 END_ID = 2
@@ -39,17 +39,13 @@ BLOCKS = ("part int, seq int, n_ids long, doc_ids binary, lengths binary, ids_by
 _WHITE = "\t-\r \x85\xa0  -     　"
 # Texts in which a blank, full stop or comma does not simply follow a letter or digit are cut by _PIECES.
 _UNEVEN = f"[{_WHITE}][{_WHITE}]|[^\\pL\\pN][.,]|\\x00"
+# Pieces that give the same ids alone and as a line of a longer text.
+_LINE = f"^ ?[^{_WHITE}]+$"
+#: Lines that are encoded as one text.
+_LINES = 200
 _PIECES = re.compile(f" ?[^{_WHITE}]+|[{_WHITE}]+(?![^{_WHITE}])|[{_WHITE}]+")
 
 
-class _Codes(dict):
-    """Numbers pieces in the order in which they are first asked for."""
-
-    def __missing__(self, piece: str) -> int:
-        self[piece] = code = len(self)
-        return code
-
-
 class PieceEncoder:
     """Token ids of texts under a byte-level tokenizer, each distinct piece encoded once.
 
@@ -63,69 +59,83 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
         described = json.loads(tokenizer_json)
         pre = described.get("pre_tokenizer") or {}
         self.by_piece = (pre.get("type") == "ByteLevel" and not pre.get("add_prefix_space")
                          and pre.get("use_regex", True) and not described.get("normalizer"))
         self.special = [t["content"] for t in described.get("added_tokens", [])]
+        # A line break is a piece of its own; its id ends a line unless other text may give that id, too.
+        self.line_end = self.tokenizer.token_to_id("\u010a")
+        self.by_line = self._whole(["\n"]) == [[self.line_end]] and not any("\n" in s for s in self.special)
         self.remembered = remembered
         self._forget()
 
     def _forget(self) -> None:
-        self.codes = _Codes()
-        self.ids = np.zeros(1 << 16, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+        self.pieces = pa.array([], pa.string())
+        self.ids = np.zeros(0, np.uint32)
+        self.starts = self.lengths = np.zeros(0, np.int64)
 
     def _whole(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self) -> None:
-        known = len(self.ends) - 1
-        new = list(self.codes)[known:] if known < len(self.codes) else []
-        for at in range(0, len(new), 20_000):
-            encoded = self._whole(new[at:at + 20_000])
-            ends = self.ends[-1] + np.cumsum([len(e) for e in encoded])
-            while ends[-1] > len(self.ids):
-                self.ids = np.concatenate((self.ids, np.zeros_like(self.ids)))
-            self.ids[self.ends[-1]:ends[-1]] = [i for e in encoded for i in e]
-            self.ends = np.concatenate((self.ends, ends))
-
-    def _pieces(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers of the pieces of all texts, and how many pieces each text has."""
-        for mark, cut in ((" ", "\0 "), (".", "\0."), (",", "\0,"), ("\n", "\0\n\0")):
-            texts = pc.replace_substring(texts, mark, cut)
-        cut = pc.split_pattern(texts, "\0")
-        counts = pc.list_value_length(cut).to_numpy(zero_copy_only=False)
-        found = cut.flatten().dictionary_encode()
-        return self._numbers(found.dictionary.to_pylist())[found.indices.to_numpy()], counts
-
-    def _numbers(self, pieces: list[str]) -> np.ndarray:
-        return np.fromiter(map(self.codes.__getitem__, pieces), np.int64, len(pieces))
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode pieces not met before, most of them as lines of longer texts."""
+        line = pc.match_substring_regex(pieces, _LINE).to_numpy(zero_copy_only=False) & self.by_line
+        lines = pieces.filter(pa.array(line)).to_numpy(zero_copy_only=False).tolist()
+        texts = ["\n".join([*lines[at:at + _LINES], ""]) for at in range(0, len(lines), _LINES)]
+        found = [np.array(ids, np.uint32) for at in range(0, len(texts), 50) for ids in self._whole(texts[at:at + 50])]
+        found = np.concatenate([np.zeros(0, np.uint32), *found])
+        others = self._whole(pieces.filter(pa.array(~line)).to_pylist())
+        sizes = np.array([len(ids) for ids in others], np.int64)
+        ends = np.flatnonzero(found == self.line_end) if len(lines) else np.zeros(0, np.int64)
+        starts, lengths = np.zeros(len(pieces), np.int64), np.zeros(len(pieces), np.int64)
+        lengths[line], lengths[~line] = np.diff(ends, prepend=-1) - 1, sizes
+        starts[line], starts[~line] = ends - lengths[line], len(found) + np.cumsum(sizes) - sizes
+        self.starts = np.concatenate((self.starts, len(self.ids) + starts))
+        self.lengths = np.concatenate((self.lengths, lengths))
+        self.ids = np.concatenate((self.ids, found, np.array([i for ids in others for i in ids], np.uint32)))
+
+    def _numbers(self, pieces: pa.Array) -> np.ndarray:
+        """The number of each piece, in the order in which distinct pieces were first met."""
+        known = len(self.pieces)
+        found = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
+        self.pieces = found.dictionary
+        self._learn(self.pieces.slice(known))
+        return found.indices.to_numpy()[known:]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the number of ids of each; nulls are empty."""
         texts = texts.fill_null("")
-        if len(self.codes) > self.remembered:
+        if len(self.pieces) > self.remembered:
             self._forget()
         whole = np.full(len(texts), not self.by_piece)
         for special in self.special:
             whole |= pc.match_substring(texts, special).to_numpy(zero_copy_only=False)
         uneven = ~whole & pc.match_substring_regex(texts, _UNEVEN).to_numpy(zero_copy_only=False)
+        even = ~whole & ~uneven
+        cut = texts.filter(pa.array(even))
+        for mark, parts in ((" ", "\0 "), (".", "\0."), (",", "\0,"), ("\n", "\0\n\0")):
+            cut = pc.replace_substring(cut, mark, parts)
+        cut = pc.split_pattern(cut, "\0")
+        matched = [pa.array(_PIECES.findall(t.as_py()), pa.string()) for t in texts.filter(pa.array(uneven))]
+        counts = np.append(pc.list_value_length(cut).to_numpy(zero_copy_only=False), [len(m) for m in matched])
+        numbers = self._numbers(pa.concat_arrays([cut.flatten().cast(pa.string()), *matched]))
+        del cut, matched
+        lengths = self.lengths[numbers]
+        ends = np.cumsum(lengths)
+        at = np.repeat(self.starts[numbers] - ends + lengths, lengths)
+        at += np.arange(len(at))
+        found = self.ids[at]
+        stops = np.append(0, ends)[np.cumsum(counts.astype(np.int64))]
         ids: list = [None] * len(texts)
-        even = np.flatnonzero(~whole & ~uneven)
-        numbers, counts = self._pieces(texts.take(pa.array(even)))
-        odd = [(i, self._numbers(_PIECES.findall(texts[i].as_py()))) for i in np.flatnonzero(uneven).tolist()]
-        self._learn()
-        for rows, codes, sizes in ((even, numbers, counts), *(([i], c, [len(c)]) for i, c in odd)):
-            starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
-            out_at = np.concatenate(([0], np.cumsum(lengths)))
-            flat = self.ids[np.repeat(starts - out_at[:-1], lengths) + np.arange(out_at[-1])]
-            ends = out_at[np.cumsum(sizes)].tolist() if len(sizes) else []
-            for row, start, stop in zip(rows, [0, *ends], ends, strict=False):
-                ids[row] = flat[start:stop]
+        rows = np.append(np.flatnonzero(even), np.flatnonzero(uneven)).tolist()
+        for row, start, stop in zip(rows, [0, *stops[:-1].tolist()], stops.tolist(), strict=False):
+            ids[row] = found[start:stop]
         rows = np.flatnonzero(whole).tolist()
-        for row, found in zip(rows, self._whole([texts[i].as_py() for i in rows]) if rows else [], strict=True):
-            ids[row] = np.array(found, np.uint32)
+        for row, own in zip(rows, self._whole([texts[i].as_py() for i in rows]) if rows else [], strict=True):
+            ids[row] = np.array(own, np.uint32)
         return np.concatenate([*ids, np.zeros(0, np.uint32)]), np.array([len(i) for i in ids], np.int64)
 
 
@@ -162,8 +172,8 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = END_ID, block_ids:
 
         def block() -> pa.RecordBatch:
             every = np.concatenate(ids)
-            by_rank = np.argsort(-np.bincount(every), kind="stable").astype("<u4")
-            by_rank = by_rank[:len(np.unique(every))]
+            uses = np.bincount(every)
+            by_rank = np.argsort(-uses, kind="stable")[:np.count_nonzero(uses)].astype("<u4")
             rank = np.zeros(int(by_rank.max()) + 1, np.uint32)
             rank[by_rank] = np.arange(len(by_rank))
             control, data = byte_codes.encode(rank[every])
@@ -184,6 +194,7 @@ def pack(documents: DataFrame, tokenizer: str, end_id: int = END_ID, block_ids:
             if held >= block_ids:
                 yield block()
                 seq, held, doc_ids, lengths, ids = seq + 1, 0, [], [], []
+            give_back_memory()
         if held:
             yield block()
 

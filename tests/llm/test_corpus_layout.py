@@ -6,6 +6,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -58,6 +59,20 @@ def test_token_ids_read_back_as_the_tokenizer_gives_them(documents):
         start += len(ids)
 
 
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = token_ids.PieceEncoder(file.read(), remembered=1000)
+    whole, given = encoder._whole, []
+    monkeypatch.setattr(encoder, "_whole", lambda texts: given.extend(texts) or whole(texts))
+    for first in (0, 4000):
+        texts = [f"wörd{n} it's{n}, n{n}.\n\n ({n})  'll\u3000x " for n in range(first, first + 4000)] + [None, "", "\n"]
+        ids, sizes = encoder.encode(pa.array(texts))
+        expected = whole([t or "" for t in texts])
+        assert sizes.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+    assert len(given) < 500
+
+
 def test_packed_corpus_stands_in_the_reading_order_of_the_mixture(spark, documents):
     assert "mix_block" in corpus_pipeline.mixed_sources(spark, documents, "").columns
     mixed = mixing.mix(documents, evenness=1.0, repetitions=3.0, block_tokens=500)
