@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from strata.operators.scd import ChangeFeed, scd_type1, scd_type2
+from strata.streaming import scd_incremental
 from strata.streaming.scd_incremental import ScdMaintainer, Type1Table, Type2Table
 from tests.helpers import rows
 from tests.test_scd import FEED, feed
@@ -86,6 +87,20 @@ def test_one_bucket_is_written_by_several_tasks(spark, scratch):
         assert min(r["count"] for r in files.groupBy("__bucket").count().collect()) > 1
 
 
+def test_growing_tables_get_more_buckets(spark, scratch, monkeypatch):
+    monkeypatch.setattr(scd_incremental, "ROWS_PER_BUCKET", 10)
+    df = feed(spark, "\n".join(f"{b},{k},n{b % 2},x,{b},{'D' if k == b else 'U'}" for b in (1, 2, 3, 4) for k in range(4 * b)))
+    m = ScdMaintainer(spark, SPEC, df.schema, scratch, "growing", buckets=6)
+    numbers = []
+    for b in (1, 2, 3, 3, 4):
+        m.process(df.where(F.col("batch") == b))
+        so_far = df.where(F.col("batch") <= b)
+        assert rows(m.type1.table()) == rows(scd_type1(so_far, SPEC))
+        assert rows(m.type2.table()) == rows(scd_type2(so_far, SPEC))
+        numbers.append(len(m.type2.slots_in_use()))
+    assert numbers == [1, 2, 3, 6, 6]
+
+
 @settings(max_examples=2, deadline=None)
 @given(st.integers(min_value=0, max_value=10_000))
 def test_any_grouping_of_runs_gives_the_same_tables(spark, seed):
