@@ -87,6 +87,18 @@ def test_one_bucket_is_written_by_several_tasks(spark, scratch):
         assert min(r["count"] for r in files.groupBy("__bucket").count().collect()) > 1
 
 
+def test_a_small_refresh_writes_few_files(spark, scratch):
+    df = feed(spark, "\n".join(f"{b},{k},n{b},x,{b},U" for b in (1, 2) for k in range(200)))
+    m = ScdMaintainer(spark, SPEC, df.schema, scratch, "small", buckets=64)
+    for b in (1, 2):
+        df.where(F.col("batch") == b).write.parquet(f"{scratch}/feed/run={b}")
+        m.refresh(spark.readStream.schema(df.schema).parquet(f"{scratch}/feed"))
+    assert rows(m.type1.table()) == rows(scd_type1(df, SPEC))
+    assert rows(m.type2.table()) == rows(scd_type2(df, SPEC))
+    for path in (m.type1.path, m.type2.path, m.type2.log_path):
+        assert spark.read.parquet(path).select("_metadata.file_path").distinct().count() <= 4
+
+
 def test_growing_tables_get_more_buckets(spark, scratch, monkeypatch):
     monkeypatch.setattr(scd_incremental, "ROWS_PER_BUCKET", 10)
     df = feed(spark, "\n".join(f"{b},{k},n{b % 2},x,{b},{'D' if k == b else 'U'}" for b in (1, 2, 3, 4) for k in range(4 * b)))
